@@ -19,7 +19,11 @@ EDGE_WS = r"(?U)^[" + WS_CLASS + r"]+|[" + WS_CLASS + r"]+$"
 # Characters stripped from both ends of a title token before lexicon lookup.
 TOKEN_EDGE_PUNCT = r"""^[!?.,;:'"()]+|[!?.,;:'"()]+$"""
 
-EMPTY_STRINGS = F.array().cast("array<string>")
+
+
+def empty_strings() -> Column:
+    """An empty ``array<string>`` literal."""
+    return F.array().cast("array<string>")
 
 
 def trim_ws(col: Column) -> Column:
@@ -41,7 +45,7 @@ def ingredient_tokens(col: Column) -> Column:
     items = F.transform(F.split(spaced, ","), lambda s: F.trim(s))
     kept = F.filter(items, lambda s: s != "")
     cleaned = F.transform(kept, lambda s: F.regexp_replace(s, "[^a-z0-9 ]", ""))
-    return F.when(col.isNull(), EMPTY_STRINGS).otherwise(cleaned)
+    return F.when(col.isNull(), empty_strings()).otherwise(cleaned)
 
 
 def clean_title(col: Column) -> Column:
@@ -69,7 +73,7 @@ def normalize_terms(col: Column) -> Column:
     """
     cleaned = F.transform(col, lambda s: F.lower(trim_ws(s)))
     kept = F.filter(cleaned, lambda s: s.isNotNull() & (s != ""))
-    return F.coalesce(kept, EMPTY_STRINGS)
+    return F.coalesce(kept, empty_strings())
 
 
 def python_repr_list(col: Column) -> Column:
