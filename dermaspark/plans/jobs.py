@@ -286,3 +286,143 @@ def multi_ingredient_search(spark: SparkSession, folder: str) -> DataFrame:
 def ingredient_term_demand(spark: SparkSession, folder: str) -> DataFrame:
     asked = _request_terms(normalize_requests(spark, folder))
     return search.term_demand(saved_catalog(spark, folder), asked)
+
+
+# ---------------------------------------------------------------- review words
+
+def clean_review_text(spark: SparkSession, folder: str) -> DataFrame:
+    return words.clean_titles(Inputs(spark, folder).reviews())
+
+
+def polar_words(spark: SparkSession, folder: str) -> DataFrame:
+    return words.polar_words(saved_catalog(spark, folder), Inputs(spark, folder).lexicon())
+
+
+def polar_word_counts(spark: SparkSession, folder: str, top_n: int = words.DEFAULT_TOP_N) -> DataFrame:
+    lex = Inputs(spark, folder).lexicon()
+    return words.polar_word_counts(words.polar_words(saved_catalog(spark, folder), lex), lex, top_n)
+
+
+# ---------------------------------------------------------------- model answers
+
+def parse_model_answers(spark: SparkSession, folder: str) -> DataFrame:
+    return answer_ops.parse_answers(Inputs(spark, folder).model_answers())
+
+
+def flatten_model_answers(spark: SparkSession, folder: str) -> DataFrame:
+    return answer_ops.flatten_answers(parse_model_answers(spark, folder))
+
+
+def answer_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    reqs = normalize_requests(spark, folder).select("channel", "request_id")
+    return answer_ops.answer_outcomes(reqs, parse_model_answers(spark, folder))
+
+
+# ---------------------------------------------------------------- prompts
+
+def seeded_sample(spark: SparkSession, folder: str) -> DataFrame:
+    return generation.seeded_sample(saved_catalog(spark, folder))
+
+
+def fewshot_examples(spark: SparkSession, folder: str) -> DataFrame:
+    return generation.fewshot_examples(seeded_sample(spark, folder))
+
+
+def build_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    return generation.build_prompts(_api(spark, folder), fewshot_examples(spark, folder))
+
+
+# ---------------------------------------------------------------- responses
+
+GROUNDED_FIELDS = ("product_name", "brand_name", "concerns", "ingredient_list", "sim_score", "total_score")
+NO_MATCH_MESSAGE = "No products found matching your criteria."
+
+
+def _grouped(rows: DataFrame, keys: list[str], fields, out: str) -> DataFrame:
+    """Collect at most a few ranked rows per key into an array of structs in rank order."""
+    packed = F.array_sort(F.collect_list(F.struct("rank", *fields)))
+    return rows.groupBy(*keys).agg(packed.alias("_p")).select(
+        *keys, F.transform("_p", lambda s: F.struct(*[s[f].alias(f) for f in fields])).alias(out))
+
+
+def records_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Each JSON request's ranked recommendations as one JSON array, published as JSON lines."""
+    i = Inputs(spark, folder)
+    recs = _grouped(_recommend(spark, folder), ["request_id"], GROUNDED_FIELDS, "recs")
+    out = (
+        i.requests().select("request_id").distinct().join(recs, "request_id", "left")
+        .select("request_id", F.coalesce(F.to_json("recs"), F.lit("[]")).alias("records"))
+    )
+    path = storage.publish(spark, out, _results(spark, i, "records_export"), fmt="json")
+    return spark.read.schema("request_id bigint, records string").json(path)
+
+
+RESPONSE_SCHEMA = (
+    "request_id bigint, ai_result string, "
+    "grounded_result array<struct<product_name:string,brand_name:string,concerns:array<string>,"
+    "ingredient_list:array<string>,sim_score:double,total_score:double>>, "
+    "ingredient_results map<string,array<struct<product_name:string,brand_name:string,skin_type:string,"
+    "concerns:array<string>,ingredients:string,price_usd:double>>>, no_match_message string"
+)
+
+
+def recommend_api_response(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole API answer per JSON request, published as JSON lines."""
+    i = Inputs(spark, folder)
+    api = _api(spark, folder)
+    parsed = answer_ops.parse_answers(i.model_answers().join(api.select("request_id"), "request_id", "left_semi"))
+    raw = i.model_answers().dropDuplicates(["request_id"]).select("request_id", "response_text")
+    failure = F.to_json(F.array(F.struct(F.col("error"), F.col("response_text").alias("raw"))),
+                        {"ignoreNullFields": "false"})
+    ai = parsed.join(raw, "request_id").select(
+        "request_id", F.when(F.col("ok"), F.col("answer")).otherwise(failure).alias("ai_result"))
+
+    grounded = _grouped(_recommend(spark, folder), ["request_id"], GROUNDED_FIELDS, "grounded_result")
+
+    found = search.multi_ingredient_search(saved_catalog(spark, folder), _request_terms(api))
+    per_term = (
+        found.groupBy("request_id", "term")
+        .agg(F.array_sort(F.collect_list(F.when(F.col("rank").isNotNull(),
+                                                F.struct("rank", *search.SEARCH_COLUMNS)))).alias("_p"))
+        .select("request_id", "term", F.transform("_p", lambda s: F.struct(
+            *[s[c].alias(c) for c in search.SEARCH_COLUMNS])).alias("hits"))
+    )
+    by_request = per_term.groupBy("request_id").agg(
+        F.map_from_entries(F.collect_list(F.struct("term", "hits"))).alias("ingredient_results"))
+
+    empty_map = F.create_map().cast("map<string,array<struct<product_name:string,brand_name:string,"
+                                    "skin_type:string,concerns:array<string>,ingredients:string,"
+                                    "price_usd:double>>>")
+    empty_grounded = F.array().cast("array<struct<product_name:string,brand_name:string,concerns:array<string>,"
+                                    "ingredient_list:array<string>,sim_score:double,total_score:double>>")
+    out = (
+        api.select("request_id")
+        .join(ai, "request_id", "left").join(grounded, "request_id", "left").join(by_request, "request_id", "left")
+        .select(
+            "request_id", "ai_result",
+            F.coalesce("grounded_result", empty_grounded).alias("grounded_result"),
+            F.coalesce("ingredient_results", empty_map).alias("ingredient_results"),
+            F.when(F.col("grounded_result").isNull(), F.lit(NO_MATCH_MESSAGE)).alias("no_match_message"),
+        )
+    )
+    path = storage.publish(spark, out, _results(spark, i, "api_responses"), fmt="json")
+    return spark.read.schema(RESPONSE_SCHEMA).json(path)
+
+
+def form_recommend(spark: SparkSession, folder: str) -> DataFrame:
+    """Form job: rejected requests go to their own table; accepted ones get the top 3."""
+    i = Inputs(spark, folder)
+    checked = request_ops.validate_forms(_forms(spark, folder))
+    storage.publish(spark, checked.where(~F.col("accepted")).select("request_id", "skin_type", "error"),
+                    _results(spark, i, "form_rejected"))
+    accepted = checked.where("accepted")
+    ranked = retrieval.recommend_rows(request_ops.ranking_requests(accepted), saved_catalog(spark, folder))
+    rows = ranked.select("request_id", "rank", "product_name", "concerns", "ingredient_list",
+                         F.lit(False).alias("no_match"))
+    empty = (
+        accepted.select("request_id").join(ranked.select("request_id").distinct(), "request_id", "left_anti")
+        .select("request_id", F.lit(None).cast("int").alias("rank"), F.lit(None).cast("string").alias("product_name"),
+                F.lit(None).cast("array<string>").alias("concerns"),
+                F.lit(None).cast("array<string>").alias("ingredient_list"), F.lit(True).alias("no_match"))
+    )
+    return rows.unionByName(empty)
