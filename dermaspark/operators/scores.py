@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dermaspark.operators.common import sized_broadcast, with_one_row
+from dermaspark.operators.common import with_one_row
 
 MEANS = (("avg_sentiment", "sentiment_score_norm"),
          ("avg_rating", "rating_norm"),
@@ -44,10 +44,14 @@ def product_scores(rows: DataFrame) -> DataFrame:
     return min_max_norms(product_means(rows)).select("product_id", *NORM_COLUMNS)
 
 
-def attach_norms(rows: DataFrame, scores: DataFrame, max_broadcast_rows: int = 5_000_000) -> DataFrame:
-    """Left join each row to its product's norms; the product table is broadcast if small."""
-    return rows.join(sized_broadcast(scores.select("product_id", *NORM_COLUMNS), max_broadcast_rows),
-                     "product_id", "left")
+def attach_norms(rows: DataFrame, scores: DataFrame) -> DataFrame:
+    """Left join each row to its product's norms.
+
+    The per-product table comes out of an aggregation exchange, so adaptive
+    execution knows its real size at run time and broadcasts it when small;
+    otherwise the join stays a shuffle join.
+    """
+    return rows.join(scores.select("product_id", *NORM_COLUMNS), "product_id", "left")
 
 
 def first_attributes(rows: DataFrame) -> DataFrame:

@@ -16,7 +16,6 @@ from pyspark.sql import functions as F
 
 from dermaspark.functions.hashing import DEFAULT_DIM, dense_embedding
 from dermaspark.operators.catalog import BASE_COLUMNS, DEFAULT_CATEGORY, base_catalog
-from dermaspark.operators.common import sized_broadcast
 from dermaspark.operators.concerns import concern_text, tag_concerns, tokenize_ingredients
 from dermaspark.operators.scores import NORM_COLUMNS, attach_norms, product_scores
 from dermaspark.operators.sentiment import attach_sentiment
@@ -46,21 +45,27 @@ def enrich_ingredients(rows: DataFrame, products: DataFrame, dictionary: DataFra
     """Add ingredient_list, concerns and embedding to rows carrying ``ingredients``."""
     tags = ingredient_tags(products, dictionary)
     emb = concern_embeddings(tags, dim)
-    tagged = rows.join(sized_broadcast(tags, 2_000_000), "ingredients", "left")
-    return tagged.join(sized_broadcast(emb.select("concerns", "embedding"), 100_000), "concerns", "left")
+    tagged = rows.join(tags, "ingredients", "left")
+    return tagged.join(emb.select("concerns", "embedding"), "concerns", "left")
 
 
 def catalog_frame(reviews: DataFrame, products: DataFrame, dictionary_lines: DataFrame,
-                  lexicon: DataFrame, category: str = DEFAULT_CATEGORY, dim: int = DEFAULT_DIM) -> DataFrame:
-    """The full catalog as a lazy DataFrame (see the module docstring)."""
-    dictionary = parse_dictionary(dictionary_lines)
+                  lexicon: DataFrame, category: str = DEFAULT_CATEGORY, dim: int = DEFAULT_DIM,
+                  dictionary: DataFrame | None = None) -> DataFrame:
+    """The full catalog as a lazy DataFrame (see the module docstring).
+
+    ``dictionary`` may pass an already parsed (and persisted) term table.
+    """
+    if dictionary is None:
+        dictionary = parse_dictionary(dictionary_lines)
     tags = ingredient_tags(products, dictionary)
     emb = concern_embeddings(tags, dim)
     product_side = products.join(tags, "ingredients", "left")
     base = base_catalog(reviews, product_side, category, extra=("ingredient_list", "concerns"))
     scored = attach_sentiment(base, lexicon)
     normed = attach_norms(scored, product_scores(scored))
-    with_emb = normed.join(sized_broadcast(emb.select("concerns", "embedding"), 100_000), "concerns", "left")
+    # One row per distinct concern set: adaptive execution broadcasts it at run time.
+    with_emb = normed.join(emb.select("concerns", "embedding"), "concerns", "left")
     return with_emb.select(*CATALOG_COLUMNS)
 
 
@@ -77,12 +82,26 @@ def catalog_location(spark: SparkSession, inputs: Inputs, root: str | None = Non
     return f"{base}/catalog/{fp}"
 
 
-def build_catalog(inputs: Inputs, location: str, category: str = DEFAULT_CATEGORY) -> DataFrame:
-    """Build the catalog, publish it as a new version at ``location``, return the saved rows."""
+def build_catalog(inputs: Inputs, location: str, category: str = DEFAULT_CATEGORY,
+                  shards: list[int] | None = None) -> DataFrame:
+    """Build the catalog, publish it as a new version at ``location``, return the saved rows.
+
+    ``shards`` restricts the build to those review shards (default: all). The
+    shards applied are recorded with the published version.
+    """
     spark = inputs.spark
-    shards = [r[0] for r in inputs.reviews().select("shard").distinct().collect()]
-    path = storage.publish(spark, catalog_from_inputs(inputs, category), location,
-                           {"kind": "catalog", "shards": sorted(int(s) for s in shards if s is not None)})
+    reviews = inputs.reviews()
+    if shards is not None:
+        reviews = reviews.where(F.col("shard").isin(list(shards)))
+    else:
+        shards = [r[0] for r in reviews.select("shard").distinct().collect() if r[0] is not None]
+    dictionary = parse_dictionary(inputs.dictionary_lines()).persist()
+    try:
+        frame = catalog_frame(reviews, inputs.products(), inputs.dictionary_lines(), inputs.lexicon(), category,
+                              dictionary=dictionary)
+        path = storage.publish(spark, frame, location, {"kind": "catalog", "shards": sorted(int(s) for s in shards)})
+    finally:
+        dictionary.unpersist()
     return spark.read.parquet(path)
 
 

@@ -103,7 +103,8 @@ def refresh_catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
-    reviews = i.reviews().select("review_seq", "review_title").dropDuplicates(["review_seq"])
+    # Rows equal in review_seq are copies, so a plain distinct de-duplicates them.
+    reviews = i.reviews().select("review_seq", "review_title").distinct()
     return attach_sentiment(reviews, i.lexicon()).select("review_seq", "review_sentiment")
 
 
