@@ -118,3 +118,37 @@ def refresh_catalog_snapshot(inputs: Inputs, location: str, refresh: bool = Fals
         if found is not None:
             return spark.read.parquet(found[0])
     return build_catalog(inputs, location, category)
+
+
+def append_review_shard(inputs: Inputs, location: str, shard: int, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Add one review shard to the published catalog at ``location``.
+
+    Only the new shard's rows are joined, scored and tagged; the saved rows are
+    reused as they are. Product means and min-max norms are recomputed over all
+    rows, because a new shard can move any product's mean and the global range.
+    The new version records the applied shards; applying a shard again returns
+    the current catalog unchanged.
+    """
+    spark = inputs.spark
+    found = storage.latest(spark, location)
+    if found is None:
+        raise FileNotFoundError(f"no catalog published at {location}")
+    path, meta = found
+    applied = {int(s) for s in meta.get("shards", [])}
+    if int(shard) in applied:
+        return spark.read.parquet(path)
+
+    dictionary = parse_dictionary(inputs.dictionary_lines())
+    products = inputs.products()
+    tags = ingredient_tags(products, dictionary)
+    emb = concern_embeddings(tags)
+    new_reviews = inputs.reviews().where(F.col("shard") == F.lit(int(shard)))
+    new_base = base_catalog(new_reviews, products.join(tags, "ingredients", "left"), category,
+                            extra=("ingredient_list", "concerns"))
+    new_rows = attach_sentiment(new_base, inputs.lexicon()).join(emb.select("concerns", "embedding"), "concerns", "left")
+
+    unnormed = [c for c in CATALOG_COLUMNS if c not in NORM_COLUMNS]
+    rows = spark.read.parquet(path).select(*unnormed).unionByName(new_rows.select(*unnormed))
+    normed = attach_norms(rows, product_scores(rows)).select(*CATALOG_COLUMNS)
+    new_path = storage.publish(spark, normed, location, {"kind": "catalog", "shards": sorted(applied | {int(shard)})})
+    return spark.read.parquet(new_path)

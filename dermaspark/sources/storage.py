@@ -102,6 +102,32 @@ def latest(spark: SparkSession, location: str):
     return None
 
 
+def published(spark: SparkSession, location: str) -> list[tuple[str, dict]]:
+    """Every complete published version at ``location``, oldest first."""
+    out = []
+    names = [n for n in list_names(spark, f"{location}/{MARKERS}") if n.endswith(".json") and not n.startswith(".")]
+    for name in sorted(names):
+        meta = json.loads(read_text(spark, f"{location}/{MARKERS}/{name}"))
+        if exists(spark, f"{meta['path']}/_SUCCESS"):
+            out.append((meta["path"], meta))
+    return out
+
+
+def publish_batch(spark: SparkSession, df: DataFrame, location: str, batch_id: int) -> None:
+    """Publish the output of one stream micro-batch exactly once.
+
+    The marker name is derived from the batch id, so a batch that Spark replays
+    after a failure is skipped when its output is already published; output of
+    an attempt that died before publishing stays invisible.
+    """
+    marker = f"{location.rstrip('/')}/{MARKERS}/batch-{batch_id:012d}.json"
+    if exists(spark, marker):
+        return
+    data = f"{location.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
+    df.write.mode("errorifexists").parquet(data)
+    write_text(spark, marker, json.dumps({"batch_id": batch_id, "path": data}, sort_keys=True))
+
+
 def publish(spark: SparkSession, df: DataFrame, location: str, metadata: dict | None = None,
             partition_by: str | None = None, partitions: int | None = None, fmt: str = "parquet") -> str:
     """Write ``df`` as a new version under ``location`` and publish it atomically.
