@@ -15,12 +15,16 @@ ITEM_FIELDS = ("product_name", "brand_name", "skin_type", "concerns", "ingredien
 
 
 def parse_answers(answers: DataFrame) -> DataFrame:
-    """``(request_id, ok, answer, raw, error)`` per distinct request_id."""
+    """``(request_id, ok, answer, raw, error)`` per distinct request_id.
+
+    Rows repeating a request_id are re-delivered copies; a distinct over the
+    two used columns removes them.
+    """
     text = F.col("response_text")
     cleaned = strip_fences(text)
     ok = single_value_ok(cleaned)
     return (
-        answers.dropDuplicates(["request_id"])
+        answers.select("request_id", "response_text").distinct()
         .select("request_id", "response_text", ok.alias("ok"), parsed_value(cleaned).alias("_v"))
         .select(
             "request_id",

@@ -40,3 +40,17 @@ def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     is always bounded.
     """
     return df.crossJoin(F.broadcast(one_row))
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    Used for small derived tables that several branches of a plan read (for
+    example the distinct request combinations): the input is scanned once and
+    the result lives in the cluster's shared checkpoint folder, so it survives
+    the loss of an executor. Without a checkpoint folder the frame is returned
+    unchanged.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir() is None:
+        return df
+    return df.checkpoint(eager=True)

@@ -16,8 +16,12 @@ def _skin(col) -> F.Column:
 
 
 def normalize_api(requests: DataFrame) -> DataFrame:
-    """``(channel='api', request_id, skin_type, concerns, ingredients)``, one row per id."""
-    return requests.dropDuplicates(["request_id"]).select(
+    """``(channel='api', request_id, skin_type, concerns, ingredients)``, one row per id.
+
+    Rows repeating a request_id are re-delivered copies, so a plain distinct
+    over the used columns removes them.
+    """
+    return requests.select("request_id", "skin_type", "concerns", "ingredients").distinct().select(
         F.lit("api").alias("channel"),
         "request_id",
         _skin(F.col("skin_type")).alias("skin_type"),
@@ -27,8 +31,8 @@ def normalize_api(requests: DataFrame) -> DataFrame:
 
 
 def normalize_form(forms: DataFrame) -> DataFrame:
-    """Form strings split on commas, then normalised like API arrays."""
-    return forms.dropDuplicates(["request_id"]).select(
+    """Form strings split on commas, then normalised like API arrays (ids are unique)."""
+    return forms.select(
         F.lit("form").alias("channel"),
         "request_id",
         _skin(F.col("skin_type")).alias("skin_type"),

@@ -21,12 +21,14 @@ finished pools by query text.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dermaspark.functions.hashing import DEFAULT_DIM, dense_to_sparse, sparse_entries
 from dermaspark.functions.text import contains_any, python_repr_list
-from dermaspark.operators.common import CATALOG_ORDER, catalog_order_cols
+from dermaspark.operators.common import CATALOG_ORDER, catalog_order_cols, materialize
 
 POOL_SIZE = 100
 TOP_K = 3
@@ -61,6 +63,31 @@ def set_heads(catalog: DataFrame, pool: int = POOL_SIZE) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class RetrievalIndex:
+    """Everything exact retrieval reads from a catalog, bounded by sets x pool rows.
+
+    ``sets``: (set_key, n_rows, embedding) per concern set; ``heads``: the first
+    ``pool`` rows of each set; ``first_rows``: the first ``2 x pool`` rows of the
+    catalog. Built once per catalog version, it lets ranking avoid scanning
+    the whole catalog.
+    """
+
+    sets: DataFrame
+    heads: DataFrame
+    first_rows: DataFrame
+    pool: int
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {"sets": self.sets, "heads": self.heads, "first_rows": self.first_rows}
+
+
+def index_of(catalog: DataFrame, pool: int = POOL_SIZE) -> RetrievalIndex:
+    """The retrieval index of a catalog, as lazy DataFrames."""
+    first_rows = with_set_key(catalog).select("set_key", *ROW_FIELDS).orderBy(*catalog_order_cols()).limit(2 * pool)
+    return RetrievalIndex(set_vectors(catalog), set_heads(catalog, pool), first_rows, pool)
+
+
 def cosine_pairs(query_entries: DataFrame, set_entries: DataFrame) -> DataFrame:
     """``(query_text, set_key, sim)`` for every pair with a positive dot product.
 
@@ -79,18 +106,22 @@ def cosine_pairs(query_entries: DataFrame, set_entries: DataFrame) -> DataFrame:
     )
 
 
-def exact_pools(queries: DataFrame, catalog: DataFrame, pool: int = POOL_SIZE, dim: int = DEFAULT_DIM,
-                query_entries: DataFrame | None = None) -> DataFrame:
+def exact_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool: int = POOL_SIZE,
+                dim: int = DEFAULT_DIM, query_entries: DataFrame | None = None) -> DataFrame:
     """Top ``pool`` catalog rows per distinct ``query_text`` by (sim desc, catalog order).
 
-    ``query_entries`` gives sparse query vectors; by default the query text is
-    encoded with the hashed encoder of ``dim`` buckets.
+    ``catalog`` is the catalog or its retrieval index (built for a pool at
+    least as large). ``query_entries`` gives sparse query vectors; by default
+    the query text is encoded with the hashed encoder of ``dim`` buckets.
     Returns ``(query_text, pool_rank, sim_score, *ROW_FIELDS)``.
     """
+    index = catalog if isinstance(catalog, RetrievalIndex) else index_of(catalog, pool)
+    if index.pool < pool:
+        raise ValueError(f"index built for pool {index.pool}, asked for {pool}")
     texts = queries.select("query_text").distinct()
     if query_entries is None:
         query_entries = sparse_entries(texts, "query_text", "query_text", dim)
-    sets = set_vectors(catalog)
+    sets = index.sets
     pairs = cosine_pairs(query_entries, dense_to_sparse(sets, "set_key", "embedding"))
 
     sized = pairs.join(sets.select("set_key", "n_rows"), "set_key")
@@ -101,7 +132,10 @@ def exact_pools(queries: DataFrame, catalog: DataFrame, pool: int = POOL_SIZE, d
         .where(F.col("_better") < pool)
         .select("query_text", "set_key", "sim")
     )
-    heads = set_heads(catalog, pool)
+    w_head = Window.partitionBy("set_key").orderBy(*catalog_order_cols())
+    heads = index.heads
+    if index.pool > pool:
+        heads = heads.withColumn("_n", F.row_number().over(w_head)).where(F.col("_n") <= pool).drop("_n")
     positive = kept.join(heads, "set_key")
 
     totals = sized.groupBy("query_text").agg(F.sum("n_rows").alias("_positive_rows"))
@@ -111,7 +145,7 @@ def exact_pools(queries: DataFrame, catalog: DataFrame, pool: int = POOL_SIZE, d
         .select("query_text")
     )
     # At most 2 x pool rows: a proven bound, safe to broadcast.
-    first_rows = with_set_key(catalog).select("set_key", *ROW_FIELDS).orderBy(*catalog_order_cols()).limit(2 * pool)
+    first_rows = index.first_rows.orderBy(*catalog_order_cols()).limit(2 * pool)
     zero = (
         needy.crossJoin(F.broadcast(first_rows))
         .join(pairs.select("query_text", "set_key"), ["query_text", "set_key"], "left_anti")
@@ -164,23 +198,31 @@ def rerank(flagged: DataFrame, top_k: int = TOP_K, strict: bool = False) -> Data
 
 def combos_of(requests: DataFrame) -> DataFrame:
     """Distinct (query_text, terms) combinations; equal combinations rank alike."""
-    return requests.withColumn("terms_key", F.to_json("terms")).select("query_text", "terms", "terms_key").distinct()
+    if "terms_key" not in requests.columns:
+        requests = requests.withColumn("terms_key", F.to_json("terms"))
+    return requests.select("query_text", "terms", "terms_key").distinct()
 
 
-def recommend_rows(requests: DataFrame, catalog: DataFrame, pool: int = POOL_SIZE, top_k: int = TOP_K,
+def recommend_rows(requests: DataFrame, catalog: DataFrame | RetrievalIndex, pool: int = POOL_SIZE, top_k: int = TOP_K,
                    strict: bool = False, pools: DataFrame | None = None) -> DataFrame:
     """Ranked rows per request: ``request_id, rank`` plus the row's fields,
-    ``sim_score``, ``total_score``, ``used_fallback`` and ``pool_rank``."""
+    ``sim_score``, ``total_score``, ``used_fallback`` and ``pool_rank``.
+
+    Ranking runs once per distinct (query_text, terms) combination; every
+    branch of the plan reads the same de-duplicated combination table, so its
+    shuffle is computed once and reused.
+    """
     reqs = requests.withColumn("terms_key", F.to_json("terms"))
+    combos = materialize(combos_of(reqs))
     if pools is None:
-        pools = exact_pools(reqs, catalog, pool)
-    ranked = rerank(filter_pool(pools, combos_of(reqs)), top_k, strict)
+        pools = exact_pools(combos, catalog, pool)
+    ranked = rerank(filter_pool(pools, combos), top_k, strict)
     return reqs.select("request_id", "query_text", "terms_key").join(ranked.drop("terms"), ["query_text", "terms_key"])
 
 
-def request_pools(requests: DataFrame, catalog: DataFrame, pool: int = POOL_SIZE) -> DataFrame:
+def request_pools(requests: DataFrame, catalog: DataFrame | RetrievalIndex, pool: int = POOL_SIZE) -> DataFrame:
     """Per request: its query's pool rows with ``pool_rank``."""
-    pools = exact_pools(requests, catalog, pool)
+    pools = exact_pools(materialize(requests.select("query_text").distinct()), catalog, pool)
     return requests.select("request_id", "query_text").join(pools, "query_text")
 
 

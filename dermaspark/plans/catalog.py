@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from dermaspark.functions.hashing import DEFAULT_DIM, dense_embedding
 from dermaspark.operators.catalog import BASE_COLUMNS, DEFAULT_CATEGORY, base_catalog
+from dermaspark.operators import retrieval
 from dermaspark.operators.concerns import concern_text, tag_concerns, tokenize_ingredients
+from dermaspark.operators.retrieval import POOL_SIZE
 from dermaspark.operators.scores import NORM_COLUMNS, attach_norms, product_scores
 from dermaspark.operators.sentiment import attach_sentiment
 from dermaspark.sources import storage
@@ -152,3 +154,25 @@ def append_review_shard(inputs: Inputs, location: str, shard: int, category: str
     normed = attach_norms(rows, product_scores(rows)).select(*CATALOG_COLUMNS)
     new_path = storage.publish(spark, normed, location, {"kind": "catalog", "shards": sorted(applied | {int(shard)})})
     return spark.read.parquet(new_path)
+
+
+def saved_index(spark: SparkSession, catalog_location: str, pool: int = POOL_SIZE):
+    """The retrieval index of the newest catalog version, built and published once.
+
+    The index lives beside the catalog version it was built from, so a new
+    catalog version gets a new index.
+    """
+    found = storage.latest(spark, catalog_location)
+    if found is None:
+        raise FileNotFoundError(f"no catalog published at {catalog_location}")
+    cat_path, meta = found
+    loc = f"{catalog_location}/index/{meta['version']}/pool-{pool}"
+    got = storage.latest(spark, loc)
+    if got is None:
+        idx = retrieval.index_of(spark.read.parquet(cat_path), pool)
+        path = storage.publish_tables(spark, idx.tables(), loc, {"kind": "retrieval_index", "pool": pool})
+    else:
+        path = got[0]
+    return retrieval.RetrievalIndex(
+        spark.read.parquet(f"{path}/sets"), spark.read.parquet(f"{path}/heads"),
+        spark.read.parquet(f"{path}/first_rows"), pool)

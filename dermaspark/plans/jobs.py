@@ -15,10 +15,11 @@ from dermaspark.operators import catalog as catalog_ops
 from dermaspark.operators import concerns as concern_ops
 from dermaspark.operators import generation, retrieval, search, words
 from dermaspark.operators import requests as request_ops
-from dermaspark.operators.scores import first_attributes, product_means, product_profiles, product_scores
+from dermaspark.operators.common import materialize
+from dermaspark.operators.scores import (attach_norms, first_attributes, product_means, product_profiles,
+                                         product_scores)
 from dermaspark.operators.sentiment import attach_sentiment
 from dermaspark.functions.hashing import dense_embedding
-from dermaspark.functions.text import clean_title
 from dermaspark.plans import catalog as catalog_plan
 from dermaspark.sources import dictionary as dictionary_ops
 from dermaspark.sources import storage
@@ -40,6 +41,14 @@ def saved_catalog(spark: SparkSession, folder: str) -> DataFrame:
     return catalog_plan.refresh_catalog_snapshot(inputs, catalog_plan.catalog_location(spark, inputs))
 
 
+def saved_index(spark: SparkSession, folder: str) -> retrieval.RetrievalIndex:
+    """Retrieval index of the saved catalog for these inputs (built once per catalog version)."""
+    inputs = Inputs(spark, folder)
+    location = catalog_plan.catalog_location(spark, inputs)
+    catalog_plan.refresh_catalog_snapshot(inputs, location)
+    return catalog_plan.saved_index(spark, location)
+
+
 def _base(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return catalog_ops.base_catalog(i.reviews(), i.products())
@@ -122,7 +131,6 @@ def product_first_attributes(spark: SparkSession, folder: str) -> DataFrame:
 
 def enrich_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     rows = _base_with_sentiment(spark, folder)
-    from dermaspark.operators.scores import attach_norms
     return attach_norms(rows, product_scores(rows)).select(
         "review_seq", "product_id", "review_title", "rating", "is_recommended", "review_sentiment",
         "sentiment_score_norm", "rating_norm", "recommend_norm")
@@ -217,14 +225,15 @@ def _api_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_pool(spark: SparkSession, folder: str) -> DataFrame:
-    pools = retrieval.request_pools(_api_ranking(spark, folder), saved_catalog(spark, folder))
+    pools = retrieval.request_pools(_api_ranking(spark, folder), saved_index(spark, folder))
     return pools.select("request_id", "pool_rank", "review_seq", "product_id", "product_name", "sim_score")
 
 
 def ingredient_filter(spark: SparkSession, folder: str) -> DataFrame:
     reqs = _api_ranking(spark, folder).withColumn("terms_key", F.to_json("terms"))
-    pools = retrieval.exact_pools(reqs, saved_catalog(spark, folder))
-    flagged = retrieval.filter_pool(pools, retrieval.combos_of(reqs))
+    combos = materialize(retrieval.combos_of(reqs))
+    pools = retrieval.exact_pools(combos, saved_index(spark, folder))
+    flagged = retrieval.filter_pool(pools, combos)
     per_combo = flagged.groupBy("query_text", "terms_key").agg(
         F.count(F.lit(1)).alias("pool_rows"),
         F.count(F.when(F.col("matched"), 1)).alias("matched_rows"),
@@ -239,7 +248,7 @@ def ingredient_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _recommend(spark: SparkSession, folder: str, strict: bool = False) -> DataFrame:
-    return retrieval.recommend_rows(_api_ranking(spark, folder), saved_catalog(spark, folder), strict=strict)
+    return retrieval.recommend_rows(_api_ranking(spark, folder), saved_index(spark, folder), strict=strict)
 
 
 def recommend(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,7 +381,7 @@ def recommend_api_response(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     api = _api(spark, folder)
     parsed = answer_ops.parse_answers(i.model_answers().join(api.select("request_id"), "request_id", "left_semi"))
-    raw = i.model_answers().dropDuplicates(["request_id"]).select("request_id", "response_text")
+    raw = i.model_answers().select("request_id", "response_text").distinct()
     failure = F.to_json(F.array(F.struct(F.col("error"), F.col("response_text").alias("raw"))),
                         {"ignoreNullFields": "false"})
     ai = parsed.join(raw, "request_id").select(
@@ -417,7 +426,7 @@ def form_recommend(spark: SparkSession, folder: str) -> DataFrame:
     storage.publish(spark, checked.where(~F.col("accepted")).select("request_id", "skin_type", "error"),
                     _results(spark, i, "form_rejected"))
     accepted = checked.where("accepted")
-    ranked = retrieval.recommend_rows(request_ops.ranking_requests(accepted), saved_catalog(spark, folder))
+    ranked = retrieval.recommend_rows(request_ops.ranking_requests(accepted), saved_index(spark, folder))
     rows = ranked.select("request_id", "rank", "product_name", "concerns", "ingredient_list",
                          F.lit(False).alias("no_match"))
     empty = (

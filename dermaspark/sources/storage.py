@@ -158,6 +158,20 @@ def read_latest(spark: SparkSession, location: str, fmt: str = "parquet", schema
     return reader.load(found[0])
 
 
+def publish_tables(spark: SparkSession, tables: dict[str, DataFrame], location: str,
+                   metadata: dict | None = None) -> str:
+    """Write several tables as one version (one sub-folder each) and publish them together."""
+    version = new_version_id()
+    data = f"{location.rstrip('/')}/version-{version}"
+    for name, df in tables.items():
+        df.write.mode("errorifexists").parquet(f"{data}/{name}")
+    write_text(spark, f"{data}/_SUCCESS", "")
+    meta = dict(metadata or {})
+    meta.update({"version": version, "path": data, "tables": sorted(tables)})
+    write_text(spark, f"{location.rstrip('/')}/{MARKERS}/{version}.json", json.dumps(meta, sort_keys=True))
+    return data
+
+
 def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 

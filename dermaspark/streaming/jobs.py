@@ -98,11 +98,15 @@ RECOMMEND_SCHEMA = ("request_id bigint, rank int, review_seq bigint, product_id
                     "total_score double, used_fallback boolean")
 
 
-def streaming_recommend(spark: SparkSession, folder: str, catalog: DataFrame | None = None) -> DataFrame:
-    """Answer JSON requests as they arrive against the saved catalog; each request once."""
+def streaming_recommend(spark: SparkSession, folder: str, catalog=None) -> DataFrame:
+    """Answer JSON requests as they arrive against the saved catalog; each request once.
+
+    ``catalog`` is the catalog or its retrieval index; by default the saved
+    index of the catalog built from ``folder``.
+    """
     if catalog is None:
-        from dermaspark.plans.jobs import saved_catalog
-        catalog = saved_catalog(spark, folder)
+        from dermaspark.plans.jobs import saved_index
+        catalog = saved_index(spark, folder)
     loc = stream_location(spark, folder, "recommend")
     requests = stream_table(spark, folder, "requests").dropDuplicates(["request_id"])
 
