@@ -59,7 +59,7 @@ def set_heads(catalog: DataFrame, pool: int = POOL_SIZE) -> DataFrame:
     w = Window.partitionBy("set_key").orderBy(*catalog_order_cols())
     return (
         with_set_key(catalog).select("set_key", *ROW_FIELDS)
-        .withColumn("_n", F.row_number().over(w)).where(F.col("_n") <= pool).drop("_n")
+        .withColumn("set_rank", F.row_number().over(w)).where(F.col("set_rank") <= pool)
     )
 
 
@@ -122,7 +122,9 @@ def exact_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool: i
     if query_entries is None:
         query_entries = sparse_entries(texts, "query_text", "query_text", dim)
     sets = index.sets
-    pairs = cosine_pairs(query_entries, dense_to_sparse(sets, "set_key", "embedding"))
+    # Read by three branches below (kept sets, pool totals, zero-score fill):
+    # computed once, bounded by distinct queries x concern sets.
+    pairs = materialize(cosine_pairs(query_entries, dense_to_sparse(sets, "set_key", "embedding")))
 
     sized = pairs.join(sets.select("set_key", "n_rows"), "set_key")
     by_sim = Window.partitionBy("query_text").orderBy(F.col("sim").desc()).rangeBetween(Window.unboundedPreceding, 0)
@@ -130,13 +132,14 @@ def exact_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool: i
     kept = (
         sized.withColumn("_better", F.sum("n_rows").over(by_sim) - F.sum("n_rows").over(ties))
         .where(F.col("_better") < pool)
-        .select("query_text", "set_key", "sim")
+        .select("query_text", "set_key", "sim", "_better")
+    )
+    # A set can only place its first (pool - rows in strictly better sets) rows.
+    positive = (
+        kept.join(index.heads, "set_key")
+        .where(F.col("set_rank") <= F.lit(pool) - F.col("_better"))
+        .drop("_better", "set_rank")
     )
-    w_head = Window.partitionBy("set_key").orderBy(*catalog_order_cols())
-    heads = index.heads
-    if index.pool > pool:
-        heads = heads.withColumn("_n", F.row_number().over(w_head)).where(F.col("_n") <= pool).drop("_n")
-    positive = kept.join(heads, "set_key")
 
     totals = sized.groupBy("query_text").agg(F.sum("n_rows").alias("_positive_rows"))
     needy = (
@@ -145,7 +148,7 @@ def exact_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool: i
         .select("query_text")
     )
     # At most 2 x pool rows: a proven bound, safe to broadcast.
-    first_rows = index.first_rows.orderBy(*catalog_order_cols()).limit(2 * pool)
+    first_rows = index.first_rows.drop("set_rank").orderBy(*catalog_order_cols()).limit(2 * pool)
     zero = (
         needy.crossJoin(F.broadcast(first_rows))
         .join(pairs.select("query_text", "set_key"), ["query_text", "set_key"], "left_anti")

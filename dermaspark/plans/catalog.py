@@ -28,6 +28,8 @@ from dermaspark.sources.tables import Inputs
 CATALOG_COLUMNS = ("review_seq", *BASE_COLUMNS, "review_sentiment", *NORM_COLUMNS,
                    "ingredient_list", "concerns", "embedding")
 CATALOG_INPUTS = ("reviews", "products", "dictionary_lines", "lexicon")
+# Layout version of the published retrieval index; bump when its columns change.
+INDEX_FORMAT = 2
 
 
 def ingredient_tags(products: DataFrame, dictionary: DataFrame) -> DataFrame:
@@ -166,7 +168,7 @@ def saved_index(spark: SparkSession, catalog_location: str, pool: int = POOL_SIZ
     if found is None:
         raise FileNotFoundError(f"no catalog published at {catalog_location}")
     cat_path, meta = found
-    loc = f"{catalog_location}/index/{meta['version']}/pool-{pool}"
+    loc = f"{catalog_location}/index/{meta['version']}/pool-{pool}-format-{INDEX_FORMAT}"
     got = storage.latest(spark, loc)
     if got is None:
         idx = retrieval.index_of(spark.read.parquet(cat_path), pool)
