@@ -5,29 +5,45 @@ from __future__ import annotations
 import math
 
 
-def _norm(v, digits=9):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, digits)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x, digits) for x in v)
+def _plain(v):
     if hasattr(v, "tolist"):
-        return _norm(v.tolist(), digits)
+        v = v.tolist()
+    if isinstance(v, (list, tuple)):
+        return tuple(_plain(x) for x in v)
     return v
 
 
-def as_multiset(rows, columns, digits=9):
+def _sort_key(v, digits):
+    if isinstance(v, float):
+        return ("f", "nan" if math.isnan(v) else round(v, digits))
+    if isinstance(v, tuple):
+        return ("t", tuple(_sort_key(x, digits) for x in v))
+    return ("v", repr(v))
+
+
+def _close(a, b, tol):
+    if isinstance(a, float) or isinstance(b, float):
+        if a is None or b is None:
+            return a is b
+        return math.isclose(a, b, rel_tol=tol, abs_tol=tol)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, tol) for x, y in zip(a, b))
+    return a == b
+
+
+def as_multiset(rows, columns, digits=6):
     out = []
     for r in rows:
         get = (lambda c: r[c]) if isinstance(r, dict) else (lambda c: getattr(r, c))
-        out.append(tuple(_norm(get(c), digits) for c in columns))
-    return sorted(out, key=repr)
+        out.append(tuple(_plain(get(c)) for c in columns))
+    return sorted(out, key=lambda t: tuple(_sort_key(v, digits) for v in t))
 
 
 def assert_same_rows(actual_rows, expected_rows, columns, digits=9):
-    a = as_multiset(actual_rows, columns, digits)
-    e = as_multiset(expected_rows, columns, digits)
+    """Same rows as multisets; floats equal to a relative/absolute 10**-digits."""
+    tol = 10.0 ** -digits
+    a = as_multiset(actual_rows, columns)
+    e = as_multiset(expected_rows, columns)
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for x, y in zip(a, e):
-        assert x == y, f"\nactual   {x}\nexpected {y}"
+        assert _close(x, y, tol), f"\nactual   {x}\nexpected {y}"
