@@ -127,19 +127,7 @@ def exact_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool: i
     pairs = materialize(cosine_pairs(query_entries, dense_to_sparse(sets, "set_key", "embedding")))
 
     sized = pairs.join(sets.select("set_key", "n_rows"), "set_key")
-    by_sim = Window.partitionBy("query_text").orderBy(F.col("sim").desc()).rangeBetween(Window.unboundedPreceding, 0)
-    ties = Window.partitionBy("query_text", "sim")
-    kept = (
-        sized.withColumn("_better", F.sum("n_rows").over(by_sim) - F.sum("n_rows").over(ties))
-        .where(F.col("_better") < pool)
-        .select("query_text", "set_key", "sim", "_better")
-    )
-    # A set can only place its first (pool - rows in strictly better sets) rows.
-    positive = (
-        kept.join(index.heads, "set_key")
-        .where(F.col("set_rank") <= F.lit(pool) - F.col("_better"))
-        .drop("_better", "set_rank")
-    )
+    positive = candidate_rows(sized, index, pool)
 
     totals = sized.groupBy("query_text").agg(F.sum("n_rows").alias("_positive_rows"))
     needy = (
@@ -155,7 +143,32 @@ def exact_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool: i
         .withColumn("sim", F.lit(0.0))
     )
 
-    cands = positive.unionByName(zero)
+    return rank_pool(positive.unionByName(zero), pool)
+
+
+def candidate_rows(sized: DataFrame, index: RetrievalIndex, pool: int) -> DataFrame:
+    """Rows of scored sets that can still enter each query's pool.
+
+    ``sized`` holds ``(query_text, set_key, sim, n_rows)``. A set is kept only
+    if strictly better sets hold fewer than ``pool`` rows (tied sets all stay),
+    and it contributes only its first ``pool - rows in better sets`` rows.
+    """
+    by_sim = Window.partitionBy("query_text").orderBy(F.col("sim").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    ties = Window.partitionBy("query_text", "sim")
+    kept = (
+        sized.withColumn("_better", F.sum("n_rows").over(by_sim) - F.sum("n_rows").over(ties))
+        .where(F.col("_better") < pool)
+        .select("query_text", "set_key", "sim", "_better")
+    )
+    return (
+        kept.join(index.heads, "set_key")
+        .where(F.col("set_rank") <= F.lit(pool) - F.col("_better"))
+        .drop("_better", "set_rank")
+    )
+
+
+def rank_pool(cands: DataFrame, pool: int) -> DataFrame:
+    """Number candidates per query by (sim desc, catalog order) and keep ``pool``."""
     w = Window.partitionBy("query_text").orderBy(F.col("sim").desc(), *catalog_order_cols())
     return (
         cands.withColumn("pool_rank", F.row_number().over(w))

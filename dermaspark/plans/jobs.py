@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dermaspark.operators import answers as answer_ops
+from dermaspark.operators import approximate
 from dermaspark.operators import catalog as catalog_ops
 from dermaspark.operators import concerns as concern_ops
 from dermaspark.operators import generation, retrieval, search, words
@@ -229,6 +230,14 @@ def candidate_pool(spark: SparkSession, folder: str) -> DataFrame:
     return pools.select("request_id", "pool_rank", "review_seq", "product_id", "product_name", "sim_score")
 
 
+def approx_candidate_pool(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate pools from a clustered vector index; exact cosines, bounded recall loss."""
+    reqs = _api_ranking(spark, folder)
+    pools = approximate.approx_pools(reqs.select("query_text").distinct(), saved_index(spark, folder))
+    return reqs.select("request_id", "query_text").join(pools, "query_text").select(
+        "request_id", "pool_rank", "review_seq", "product_id", "product_name", "sim_score")
+
+
 def ingredient_filter(spark: SparkSession, folder: str) -> DataFrame:
     reqs = _api_ranking(spark, folder).withColumn("terms_key", F.to_json("terms"))
     combos = materialize(retrieval.combos_of(reqs))
