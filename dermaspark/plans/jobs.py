@@ -273,7 +273,8 @@ def recommend_strict(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
-    firsts = retrieval.first_row_per_product(saved_catalog(spark, folder))
+    # Product-sized and read by every branch of the retrieval index: computed once.
+    firsts = materialize(retrieval.first_row_per_product(saved_catalog(spark, folder)))
     rows = retrieval.recommend_rows(_api_ranking(spark, folder), firsts)
     return rows.select("request_id", "rank", "review_seq", "product_id", "product_name", "brand_name",
                        "sim_score", "total_score", "used_fallback")
