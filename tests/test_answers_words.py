@@ -155,3 +155,18 @@ def test_build_prompts(spark, data_dir):
             assert ", ".join(req["ingredients"]) in r.prompt
         for field in ("product_name", "brand_name", "skin_type", "concerns", "ingredients", "price", "justification"):
             assert field in r.prompt
+
+
+def test_polar_word_counts(spark, data_dir):
+    f = folder(data_dir, "sf0.01")
+    words, _, _, stops = bf.lexicon(f)
+    counts = {}
+    for r in jobs.polar_words(spark, f).collect():
+        if r.word not in stops:
+            counts[(r.polarity, r.word)] = counts.get((r.polarity, r.word), 0) + 1
+    exp = []
+    for pol in ("positive", "negative"):
+        items = sorted(((w, n) for (p, w), n in counts.items() if p == pol), key=lambda x: (-x[1], x[0]))
+        for rank, (w, n) in enumerate(items[:200], start=1):
+            exp.append({"polarity": pol, "word": w, "occurrences": n, "rank": rank})
+    assert_same_rows(jobs.polar_word_counts(spark, f).collect(), exp, ["polarity", "word", "occurrences", "rank"])
