@@ -52,23 +52,26 @@ def complete() -> Column:
     return cond
 
 
-def joined_reviews(reviews: DataFrame, products: DataFrame, extra: tuple[str, ...] = ()) -> DataFrame:
+def joined_reviews(reviews: DataFrame, products: DataFrame, extra: tuple[str, ...] = (),
+                   review_extra: tuple[str, ...] = ()) -> DataFrame:
     """Inner join of reviews and products with shared columns filled.
 
     ``reviews`` and ``products`` must already have NaN turned into NULL.
-    ``extra`` names product-side columns carried along unchanged.
+    ``extra`` names product-side and ``review_extra`` review-side columns
+    carried along unchanged.
     """
     r = reviews.select("review_seq", "product_id", "product_name", "price_usd", "skin_type",
-                       "review_title", "is_recommended", "rating").alias("r")
+                       "review_title", "is_recommended", "rating", *review_extra).alias("r")
     p = products.select(*PRODUCT_COLUMNS, *extra).alias("p")
     joined = r.join(p, F.col("r.product_id") == F.col("p.product_id"), "inner")
-    return joined.select(*_filled("r", "p"), *[F.col(f"p.{c}").alias(c) for c in extra])
+    return joined.select(*_filled("r", "p"), *[F.col(f"p.{c}").alias(c) for c in extra],
+                         *[F.col(f"r.{c}").alias(c) for c in review_extra])
 
 
 def base_catalog(reviews: DataFrame, products: DataFrame, category: str = DEFAULT_CATEGORY,
-                 extra: tuple[str, ...] = ()) -> DataFrame:
+                 extra: tuple[str, ...] = (), review_extra: tuple[str, ...] = ()) -> DataFrame:
     """``review_seq`` plus the eleven base columns, skincare and complete rows only."""
-    return joined_reviews(reviews, products, extra).where(in_category(category) & complete())
+    return joined_reviews(reviews, products, extra, review_extra).where(in_category(category) & complete())
 
 
 def drop_report(reviews: DataFrame, products: DataFrame, category: str = DEFAULT_CATEGORY) -> DataFrame:

@@ -3,10 +3,11 @@
 Plan shape. Ingredient tokens and concern tags are computed once per distinct
 ingredient text (product-sized) and ride along the single review x product
 join; embeddings are keyed by concern set, a table with one row per distinct
-set, and attached by a broadcast join whose size is checked. Sentiment is
-scored once per distinct title. Product means use partial aggregation, the
-min/max bounds are a one-row aggregate, and the per-product norms are joined
-back (broadcast when the product table is small, shuffled otherwise).
+set, attached by a join that adaptive execution broadcasts after measuring
+it. Sentiment is scored once per distinct title, on the review side before the
+product join. Product means use partial aggregation, the min/max bounds are a
+one-row aggregate, and the per-product norms are joined back on the product
+partitioning (broadcast when the product table is small).
 """
 
 from __future__ import annotations
@@ -65,8 +66,12 @@ def catalog_frame(reviews: DataFrame, products: DataFrame, dictionary_lines: Dat
     tags = ingredient_tags(products, dictionary)
     emb = concern_embeddings(tags, dim)
     product_side = products.join(tags, "ingredients", "left")
-    base = base_catalog(reviews, product_side, category, extra=("ingredient_list", "concerns"))
-    scored = attach_sentiment(base, lexicon)
+    # Titles are scored on the review side first, so the review rows are
+    # shuffled by title once and then by product id once: the product join,
+    # the per-product aggregate and the norms join share that partitioning.
+    titled = attach_sentiment(reviews.where(F.col("review_title").isNotNull()), lexicon)
+    scored = base_catalog(titled, product_side, category, extra=("ingredient_list", "concerns"),
+                          review_extra=("review_sentiment",))
     normed = attach_norms(scored, product_scores(scored))
     # One row per distinct concern set: adaptive execution broadcasts it at run time.
     with_emb = normed.join(emb.select("concerns", "embedding"), "concerns", "left")
@@ -147,9 +152,10 @@ def append_review_shard(inputs: Inputs, location: str, shard: int, category: str
     tags = ingredient_tags(products, dictionary)
     emb = concern_embeddings(tags)
     new_reviews = inputs.reviews().where(F.col("shard") == F.lit(int(shard)))
-    new_base = base_catalog(new_reviews, products.join(tags, "ingredients", "left"), category,
-                            extra=("ingredient_list", "concerns"))
-    new_rows = attach_sentiment(new_base, inputs.lexicon()).join(emb.select("concerns", "embedding"), "concerns", "left")
+    titled = attach_sentiment(new_reviews.where(F.col("review_title").isNotNull()), inputs.lexicon())
+    new_base = base_catalog(titled, products.join(tags, "ingredients", "left"), category,
+                            extra=("ingredient_list", "concerns"), review_extra=("review_sentiment",))
+    new_rows = new_base.join(emb.select("concerns", "embedding"), "concerns", "left")
 
     unnormed = [c for c in CATALOG_COLUMNS if c not in NORM_COLUMNS]
     rows = spark.read.parquet(path).select(*unnormed).unionByName(new_rows.select(*unnormed))
