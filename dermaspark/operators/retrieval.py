@@ -9,14 +9,17 @@ catalog embedding of a row depends only on its concern set, so:
    inverted-index join), giving the cosine of every (query, set) pair that is
    not 0. Pairs sharing no bucket have cosine 0 and are never materialised.
 3. Per query, a set is kept only if strictly better sets hold fewer than
-   ``pool`` rows (ties all stay), and the kept sets' head rows compete.
+   ``pool`` rows (ties all stay), and a kept set offers only its first
+   ``pool - rows in better sets`` rows to the final ranking.
 4. When the positive sets hold fewer than ``pool`` rows, the rest of the pool
    has cosine 0 and comes first in catalog order; those rows always lie within
    the first ``2 x pool`` catalog rows, a fixed-size table.
 
 The result equals scoring every row and sorting by (sim desc, catalog order).
 All work is per distinct query text and per concern set; requests join the
-finished pools by query text.
+finished pools by query text. The per-set tables of steps 1 and 4 form a
+``RetrievalIndex`` that is published once per catalog version, so ranking
+never rescans the catalog.
 """
 
 from __future__ import annotations
