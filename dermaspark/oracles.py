@@ -17,6 +17,12 @@ STATEMENTS = {
     "catalog_drop_report": ("dermaspark.operators", ()),
     "product_first_attributes": ("dermaspark.operators", ("base_catalog",)),
     "parse_dictionary": ("dermaspark.sources", ()),
+    "dictionary_term_lines": ("dermaspark.sources", ()),
+    "dictionary_conflicts": ("dermaspark.sources", ("dictionary_term_lines",)),
+    "dictionary_lint": ("dermaspark.sources", ("dictionary_term_lines",)),
+    "normalize_requests": ("dermaspark.operators", ()),
+    "query_text": ("dermaspark.operators", ("normalize_requests",)),
+    "clean_review_text": ("dermaspark.operators", ()),
 }
 
 

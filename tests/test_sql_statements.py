@@ -16,6 +16,11 @@ CASES = {
     "catalog_drop_report": jobs.catalog_drop_report,
     "product_first_attributes": jobs.product_first_attributes,
     "parse_dictionary": jobs.parse_dictionary,
+    "dictionary_conflicts": jobs.dictionary_conflicts,
+    "dictionary_lint": jobs.dictionary_lint,
+    "normalize_requests": jobs.normalize_requests,
+    "query_text": jobs.query_text,
+    "clean_review_text": jobs.clean_review_text,
 }
 
 
