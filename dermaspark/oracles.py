@@ -23,6 +23,11 @@ STATEMENTS = {
     "normalize_requests": ("dermaspark.operators", ()),
     "query_text": ("dermaspark.operators", ("normalize_requests",)),
     "clean_review_text": ("dermaspark.operators", ()),
+    "tokenize_ingredients": ("dermaspark.operators", ()),
+    "tag_concerns": ("dermaspark.operators", ("tokenize_ingredients", "parse_dictionary")),
+    "concern_text": ("dermaspark.operators", ("tag_concerns",)),
+    "embed_concerns": ("dermaspark.operators", ("concern_text",)),
+    "ingredient_search": ("dermaspark.operators", ("base_catalog", "tokenize_ingredients", "tag_concerns")),
 }
 
 
@@ -36,11 +41,25 @@ def _body(text: str) -> str:
     return "\n".join(lines).strip().rstrip(";")
 
 
+def _order(name: str, seen: list[str]) -> list[str]:
+    for dep in STATEMENTS[name][1]:
+        if dep not in seen:
+            _order(dep, seen)
+            seen.append(dep)
+    return seen
+
+
 def statement(name: str) -> str:
-    """The SQL of ``name`` reading only input tables."""
-    _, deps = STATEMENTS[name]
+    """The SQL of ``name`` reading only input tables.
+
+    Views it reads (directly or through other views) become common table
+    expressions, each defined once and before its first use.
+    """
+    views = _order(name, [])
     body = _body(_text(name))
-    if not deps:
+    if not views:
         return body
-    ctes = ",\n".join(f"{d} AS (\n{statement(d)}\n)" for d in deps)
+    ctes = ",\n".join(f"{v} AS (\n{_body(_text(v))}\n)" for v in views)
+    if body.upper().startswith("WITH "):
+        return f"WITH {ctes},\n{body[5:]}"
     return f"WITH {ctes}\n{body}"

@@ -21,6 +21,11 @@ CASES = {
     "normalize_requests": jobs.normalize_requests,
     "query_text": jobs.query_text,
     "clean_review_text": jobs.clean_review_text,
+    "tokenize_ingredients": jobs.tokenize_ingredients,
+    "tag_concerns": jobs.tag_concerns,
+    "concern_text": jobs.concern_text,
+    "embed_concerns": jobs.embed_concerns,
+    "ingredient_search": jobs.ingredient_search,
 }
 
 
