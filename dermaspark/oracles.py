@@ -28,6 +28,17 @@ STATEMENTS = {
     "concern_text": ("dermaspark.operators", ("tag_concerns",)),
     "embed_concerns": ("dermaspark.operators", ("concern_text",)),
     "ingredient_search": ("dermaspark.operators", ("base_catalog", "tokenize_ingredients", "tag_concerns")),
+    "review_sentiment": ("dermaspark.operators", ()),
+    "product_means": ("dermaspark.operators", ("base_catalog", "review_sentiment")),
+    "product_scores": ("dermaspark.operators", ("product_means",)),
+    "embed_queries": ("dermaspark.operators", ("query_text",)),
+    "catalog_rows": ("dermaspark.operators", ("base_catalog", "review_sentiment", "product_scores",
+                                              "tokenize_ingredients", "tag_concerns", "concern_text",
+                                              "embed_concerns")),
+    "pool_rows": ("dermaspark.operators", ("query_text", "embed_queries", "catalog_rows")),
+    "candidate_pool": ("dermaspark.operators", ("pool_rows",)),
+    "recommend": ("dermaspark.operators", ("normalize_requests", "pool_rows")),
+    "min_rating_filter": ("dermaspark.operators", ("base_catalog",)),
 }
 
 

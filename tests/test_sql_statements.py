@@ -26,6 +26,13 @@ CASES = {
     "concern_text": jobs.concern_text,
     "embed_concerns": jobs.embed_concerns,
     "ingredient_search": jobs.ingredient_search,
+    "review_sentiment": jobs.review_sentiment,
+    "product_means": jobs.product_means_job,
+    "product_scores": jobs.product_scores_job,
+    "embed_queries": jobs.embed_queries,
+    "candidate_pool": jobs.candidate_pool,
+    "recommend": jobs.recommend,
+    "min_rating_filter": jobs.min_rating_filter,
 }
 
 
