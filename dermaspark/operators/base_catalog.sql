@@ -2,16 +2,16 @@
 -- from the product, skincare and complete rows only.
 WITH p AS (
     SELECT product_id, product_name, brand_name, ingredients,
-           CASE WHEN isnan(price_usd) THEN NULL ELSE price_usd END AS price_usd,
+           CASE WHEN (price_usd::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE price_usd END AS price_usd,
            primary_category, highlights,
-           CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating
+           CASE WHEN (rating::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE rating END AS rating
     FROM products
 ), r AS (
     SELECT review_seq, product_id, product_name,
-           CASE WHEN isnan(price_usd) THEN NULL ELSE price_usd END AS price_usd,
+           CASE WHEN (price_usd::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE price_usd END AS price_usd,
            skin_type, review_title,
-           CASE WHEN isnan(is_recommended) THEN NULL ELSE is_recommended END AS is_recommended,
-           CASE WHEN isnan(rating) THEN NULL ELSE rating END AS rating
+           CASE WHEN (is_recommended::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE is_recommended END AS is_recommended,
+           CASE WHEN (rating::VARCHAR IN ('nan', '-nan')) THEN NULL ELSE rating END AS rating
     FROM reviews
 ), j AS (
     SELECT r.review_seq, r.product_id,

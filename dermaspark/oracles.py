@@ -39,6 +39,24 @@ STATEMENTS = {
     "candidate_pool": ("dermaspark.operators", ("pool_rows",)),
     "recommend": ("dermaspark.operators", ("normalize_requests", "pool_rows")),
     "min_rating_filter": ("dermaspark.operators", ("base_catalog",)),
+    "recommend_strict": ("dermaspark.operators", ("normalize_requests", "pool_rows")),
+    "ingredient_filter": ("dermaspark.operators", ("normalize_requests", "pool_rows")),
+    "build_catalog": ("dermaspark.operators", ("catalog_rows",)),
+    "enrich_sentiment": ("dermaspark.operators", ("catalog_rows",)),
+    "enrich_ingredients": ("dermaspark.operators", ("catalog_rows",)),
+    "concern_coverage": ("dermaspark.operators", ("catalog_rows",)),
+    "product_profiles": ("dermaspark.operators", ("catalog_rows", "product_first_attributes", "product_means",
+                                                  "product_scores")),
+    "dead_dictionary_terms": ("dermaspark.operators", ("base_catalog", "tokenize_ingredients", "parse_dictionary")),
+    "multi_ingredient_search": ("dermaspark.operators", ("normalize_requests", "catalog_rows")),
+    "ingredient_term_demand": ("dermaspark.operators", ("normalize_requests", "catalog_rows")),
+    "recommended_product_counts": ("dermaspark.operators", ("recommend",)),
+    "seeded_sample": ("dermaspark.operators", ("catalog_rows",)),
+    "polar_words": ("dermaspark.operators", ("catalog_rows",)),
+    "polar_word_counts": ("dermaspark.operators", ("polar_words",)),
+    "ingest_reviews": ("dermaspark.operators", ()),
+    "ingest_products": ("dermaspark.operators", ()),
+    "append_review_shard": ("dermaspark.operators", ("catalog_rows",)),
 }
 
 

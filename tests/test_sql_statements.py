@@ -33,6 +33,22 @@ CASES = {
     "candidate_pool": jobs.candidate_pool,
     "recommend": jobs.recommend,
     "min_rating_filter": jobs.min_rating_filter,
+    "recommend_strict": jobs.recommend_strict,
+    "ingredient_filter": jobs.ingredient_filter,
+    "build_catalog": jobs.refresh_catalog_snapshot,
+    "enrich_sentiment": jobs.enrich_sentiment,
+    "enrich_ingredients": jobs.enrich_ingredients,
+    "concern_coverage": jobs.concern_coverage,
+    "product_profiles": jobs.product_profiles_job,
+    "dead_dictionary_terms": jobs.dead_dictionary_terms,
+    "multi_ingredient_search": jobs.multi_ingredient_search,
+    "ingredient_term_demand": jobs.ingredient_term_demand,
+    "recommended_product_counts": jobs.recommended_product_counts,
+    "seeded_sample": jobs.seeded_sample,
+    "polar_words": jobs.polar_words,
+    "polar_word_counts": jobs.polar_word_counts,
+    "ingest_reviews": jobs.ingest_reviews,
+    "ingest_products": jobs.ingest_products,
 }
 
 
