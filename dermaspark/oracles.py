@@ -57,6 +57,7 @@ STATEMENTS = {
     "ingest_reviews": ("dermaspark.operators", ()),
     "ingest_products": ("dermaspark.operators", ()),
     "append_review_shard": ("dermaspark.operators", ("catalog_rows",)),
+    "form_recommend": ("dermaspark.operators", ("normalize_requests", "catalog_rows")),
 }
 
 

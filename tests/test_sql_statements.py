@@ -49,6 +49,7 @@ CASES = {
     "polar_word_counts": jobs.polar_word_counts,
     "ingest_reviews": jobs.ingest_reviews,
     "ingest_products": jobs.ingest_products,
+    "form_recommend": jobs.form_recommend,
 }
 
 
