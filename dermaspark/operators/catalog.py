@@ -42,10 +42,12 @@ def _filled(r: str, p: str) -> list[Column]:
 
 
 def in_category(category: str = DEFAULT_CATEGORY) -> Column:
+    """Case-insensitive substring test on primary_category; NULL fails."""
     return F.coalesce(F.lower(F.col("primary_category")).contains(category.lower()), F.lit(False))
 
 
 def complete() -> Column:
+    """None of the eleven base columns is NULL (empty strings count as present)."""
     cond = F.lit(True)
     for c in BASE_COLUMNS:
         cond = cond & F.col(c).isNotNull()

@@ -14,6 +14,7 @@ DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def catalog_order_cols(prefix: str | None = None) -> list[Column]:
+    """Ascending sort columns of the catalog order."""
     return [F.col(f"{prefix}.{c}" if prefix else c).asc() for c in CATALOG_ORDER]
 
 

@@ -42,6 +42,7 @@ def normalize_form(forms: DataFrame) -> DataFrame:
 
 
 def normalize_requests(requests: DataFrame, forms: DataFrame) -> DataFrame:
+    """Both channels in one table, one row per (channel, request_id)."""
     return normalize_api(requests).unionByName(normalize_form(forms))
 
 

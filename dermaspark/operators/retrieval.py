@@ -44,6 +44,7 @@ ROW_FIELDS = ("review_seq", "product_id", "product_name", "brand_name", "price_u
 
 
 def with_set_key(catalog: DataFrame) -> DataFrame:
+    """Add ``set_key``: the concern set rendered as text, the key of a catalog vector."""
     return catalog.withColumn("set_key", python_repr_list(F.col("concerns")))
 
 
@@ -181,6 +182,7 @@ def rank_pool(cands: DataFrame, pool: int) -> DataFrame:
 
 
 def total_score():
+    """Weighted score: similarity, sentiment norm, rating norm and recommend norm."""
     w_sim, w_sent, w_rate, w_rec = WEIGHTS
     return (F.lit(w_sim) * F.col("sim_score") + F.lit(w_sent) * F.col("sentiment_score_norm")
             + F.lit(w_rate) * F.col("rating_norm") + F.lit(w_rec) * F.col("recommend_norm"))

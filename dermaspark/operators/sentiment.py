@@ -45,6 +45,7 @@ def _count_char(text: Column, ch: str) -> Column:
 
 
 def compound(s: Column) -> Column:
+    """Squash a summed valence into -1..1 and round half away from zero to 4 places."""
     return F.round(s / F.sqrt(s * s + F.lit(ALPHA)), 4)
 
 

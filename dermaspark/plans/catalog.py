@@ -79,6 +79,7 @@ def catalog_frame(reviews: DataFrame, products: DataFrame, dictionary_lines: Dat
 
 
 def catalog_from_inputs(inputs: Inputs, category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """The catalog of one input folder as a lazy DataFrame."""
     return catalog_frame(inputs.reviews(), inputs.products(), inputs.dictionary_lines(), inputs.lexicon(), category)
 
 

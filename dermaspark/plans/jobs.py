@@ -38,6 +38,7 @@ def _results(spark: SparkSession, inputs: Inputs, name: str) -> str:
 
 
 def saved_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """The saved catalog for these inputs, built and published first when none exists."""
     inputs = Inputs(spark, folder)
     return catalog_plan.refresh_catalog_snapshot(inputs, catalog_plan.catalog_location(spark, inputs))
 
@@ -70,6 +71,7 @@ def ingest_reviews(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingest_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed product table (NaN as NULL), published as Parquet."""
     i = Inputs(spark, folder)
     path = storage.publish(spark, i.products(), _results(spark, i, "products_typed"))
     return spark.read.parquet(path)
@@ -78,24 +80,29 @@ def ingest_products(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- dictionary
 
 def parse_dictionary(spark: SparkSession, folder: str) -> DataFrame:
+    """Term -> concern table from the dictionary lines; a repeated term keeps its last concern."""
     return dictionary_ops.parse_dictionary(Inputs(spark, folder).dictionary_lines())
 
 
 def dictionary_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Terms filed under more than one concern, with the concern that wins."""
     return dictionary_ops.dictionary_conflicts(Inputs(spark, folder).dictionary_lines())
 
 
 def dictionary_lint(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary lines the parser ignores, with the reason an editor should fix."""
     return dictionary_ops.dictionary_lint(Inputs(spark, folder).dictionary_lines())
 
 
 # ---------------------------------------------------------------- catalog
 
 def base_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews joined to products, filled, skincare and complete rows only (eleven base columns)."""
     return _base(spark, folder)
 
 
 def catalog_drop_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Review rows lost at each cleaning stage, and the rows kept, for auditing a build."""
     i = Inputs(spark, folder)
     return catalog_ops.drop_report(i.reviews(), i.products())
 
@@ -112,6 +119,7 @@ def refresh_catalog_snapshot(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Lexicon compound sentiment of every distinct review's title."""
     i = Inputs(spark, folder)
     # Rows equal in review_seq are copies, so a plain distinct de-duplicates them.
     reviews = i.reviews().select("review_seq", "review_title").distinct()
@@ -119,18 +127,22 @@ def review_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def product_means_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog product: mean title sentiment, rating and recommend ratio, and row count."""
     return product_means(_base_with_sentiment(spark, folder))
 
 
 def product_scores_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per catalog product: the three means min-max scaled to 0..1 across products."""
     return product_scores(_base_with_sentiment(spark, folder))
 
 
 def product_first_attributes(spark: SparkSession, folder: str) -> DataFrame:
+    """Name, brand and skin type of each catalog product's first row in review order."""
     return first_attributes(_base(spark, folder))
 
 
 def enrich_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows with their title sentiment and their product's three norms."""
     rows = _base_with_sentiment(spark, folder)
     return attach_norms(rows, product_scores(rows)).select(
         "review_seq", "product_id", "review_title", "rating", "is_recommended", "review_sentiment",
@@ -138,6 +150,7 @@ def enrich_sentiment(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tokenize_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    """Cleaned, ordered ingredient tokens per distinct raw ingredient text."""
     return concern_ops.tokenize_ingredients(Inputs(spark, folder).products())
 
 
@@ -147,19 +160,23 @@ def _tags(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def tag_concerns(spark: SparkSession, folder: str) -> DataFrame:
+    """Sorted skin-concern tags per distinct ingredient text (['unknown'] when none matches)."""
     return _tags(spark, folder).select("ingredients", "concerns")
 
 
 def concern_text(spark: SparkSession, folder: str) -> DataFrame:
+    """The text embedded for each distinct concern set."""
     sets = _tags(spark, folder).select("concerns").distinct()
     return sets.select("concerns", concern_ops.concern_text(F.col("concerns")).alias("concern_text"))
 
 
 def embed_concerns(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed 512-bucket embedding of each distinct concern text."""
     return catalog_plan.concern_embeddings(_tags(spark, folder)).select("concern_text", "embedding")
 
 
 def enrich_ingredients(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows with ingredient tokens, concern tags and concern embedding."""
     i = Inputs(spark, folder)
     rows = _base(spark, folder).select("review_seq", "product_id", "ingredients")
     return catalog_plan.enrich_ingredients(rows, i.products(), dictionary_ops.parse_dictionary(i.dictionary_lines())) \
@@ -167,6 +184,7 @@ def enrich_ingredients(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def dead_dictionary_terms(spark: SparkSession, folder: str) -> DataFrame:
+    """Dictionary terms that match no ingredient token of any catalog product."""
     i = Inputs(spark, folder)
     dictionary = dictionary_ops.parse_dictionary(i.dictionary_lines())
     texts = _base(spark, folder).select("ingredients")
@@ -174,15 +192,18 @@ def dead_dictionary_terms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def concern_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per concern: distinct catalog products and catalog rows it tags."""
     return concern_ops.coverage(saved_catalog(spark, folder))
 
 
 def min_rating_filter(spark: SparkSession, folder: str, min_rating: float = 4.0) -> DataFrame:
+    """Catalog rows whose review rating is at least ``min_rating``."""
     cat = saved_catalog(spark, folder)
     return cat.where(F.col("rating") >= F.lit(min_rating)).select("review_seq", "product_id", "product_name", "rating")
 
 
 def product_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    """One browsing row per catalog product: first attributes, concern tags, means and norms."""
     return product_profiles(saved_catalog(spark, folder))
 
 
@@ -197,6 +218,7 @@ def _forms(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def normalize_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """JSON and form requests in one clean shape (trimmed skin type, lists of terms)."""
     return _api(spark, folder).unionByName(_forms(spark, folder))
 
 
@@ -211,10 +233,12 @@ def validate_form_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def query_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Retrieval text of each JSON request from its skin type and concerns."""
     return request_ops.query_text(_api(spark, folder)).select("request_id", "query_text")
 
 
 def embed_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """Hashed 512-bucket embedding of each distinct request query text."""
     texts = query_text(spark, folder).select("query_text").distinct()
     return texts.select("query_text", dense_embedding(F.col("query_text")).alias("embedding"))
 
@@ -226,6 +250,7 @@ def _api_ranking(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def candidate_pool(spark: SparkSession, folder: str) -> DataFrame:
+    """The 100 catalog rows most similar to each JSON request's query (exact)."""
     pools = retrieval.request_pools(_api_ranking(spark, folder), saved_index(spark, folder))
     return pools.select("request_id", "pool_rank", "review_seq", "product_id", "product_name", "sim_score")
 
@@ -239,6 +264,7 @@ def approx_candidate_pool(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ingredient_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Per JSON request: pool rows, rows matching its ingredient terms, and whether ranking falls back."""
     reqs = _api_ranking(spark, folder).withColumn("terms_key", F.to_json("terms"))
     combos = materialize(retrieval.combos_of(reqs))
     pools = retrieval.exact_pools(combos, saved_index(spark, folder))
@@ -269,10 +295,12 @@ def recommend(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommend_strict(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 per JSON request, returning nothing when its terms match no pool row."""
     return _recommend(spark, folder, strict=True).select(*RECOMMEND_COLUMNS[:-1])
 
 
 def recommend_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 per JSON request ranking products (each product's first row) instead of review rows."""
     # Product-sized and read by every branch of the retrieval index: computed once.
     firsts = materialize(retrieval.first_row_per_product(saved_catalog(spark, folder)))
     rows = retrieval.recommend_rows(_api_ranking(spark, folder), firsts)
@@ -281,6 +309,7 @@ def recommend_distinct_products(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def recommended_product_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product: requests it is recommended to, times ranked first, and result rows."""
     rows = _recommend(spark, folder)
     return rows.groupBy("product_id").agg(
         F.countDistinct("request_id").alias("requests"),
@@ -292,6 +321,7 @@ def recommended_product_counts(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- search
 
 def ingredient_search(spark: SparkSession, folder: str, term: str = "niacinamide", k: int = 3) -> DataFrame:
+    """The first ``k`` catalog rows with an ingredient token containing ``term``."""
     return search.ingredient_search(saved_catalog(spark, folder), term, k)
 
 
@@ -300,10 +330,12 @@ def _request_terms(normalized: DataFrame) -> DataFrame:
 
 
 def multi_ingredient_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Per JSON request and distinct ingredient term: up to three matching catalog rows."""
     return search.multi_ingredient_search(saved_catalog(spark, folder), _request_terms(_api(spark, folder)))
 
 
 def ingredient_term_demand(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested ingredient term: requests asking for it, catalog rows and products containing it."""
     asked = _request_terms(normalize_requests(spark, folder))
     return search.term_demand(saved_catalog(spark, folder), asked)
 
@@ -311,14 +343,17 @@ def ingredient_term_demand(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- review words
 
 def clean_review_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Review titles as lowercase ASCII words for word analysis, with the raw title kept."""
     return words.clean_titles(Inputs(spark, folder).reviews())
 
 
 def polar_words(spark: SparkSession, folder: str) -> DataFrame:
+    """Positive words of recommended reviews' titles and negative words of the others."""
     return words.polar_words(saved_catalog(spark, folder), Inputs(spark, folder).lexicon())
 
 
 def polar_word_counts(spark: SparkSession, folder: str, top_n: int = words.DEFAULT_TOP_N) -> DataFrame:
+    """Top polar words per polarity without stop words: the word-cloud table."""
     lex = Inputs(spark, folder).lexicon()
     return words.polar_word_counts(words.polar_words(saved_catalog(spark, folder), lex), lex, top_n)
 
@@ -326,14 +361,17 @@ def polar_word_counts(spark: SparkSession, folder: str, top_n: int = words.DEFAU
 # ---------------------------------------------------------------- model answers
 
 def parse_model_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored model answers parsed as strict JSON after removing code fences; failures flagged."""
     return answer_ops.parse_answers(Inputs(spark, folder).model_answers())
 
 
 def flatten_model_answers(spark: SparkSession, folder: str) -> DataFrame:
+    """One row per suggested product of each parsed answer; one failure row otherwise."""
     return answer_ops.flatten_answers(parse_model_answers(spark, folder))
 
 
 def answer_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests per channel by what their model answer became."""
     reqs = normalize_requests(spark, folder).select("channel", "request_id")
     return answer_ops.answer_outcomes(reqs, parse_model_answers(spark, folder))
 
@@ -341,14 +379,17 @@ def answer_outcomes(spark: SparkSession, folder: str) -> DataFrame:
 # ---------------------------------------------------------------- prompts
 
 def seeded_sample(spark: SparkSession, folder: str) -> DataFrame:
+    """The three fixed few-shot example rows, chosen by a seeded hash order."""
     return generation.seeded_sample(saved_catalog(spark, folder))
 
 
 def fewshot_examples(spark: SparkSession, folder: str) -> DataFrame:
+    """The example rows rendered as numbered JSON-object lines for prompts."""
     return generation.fewshot_examples(seeded_sample(spark, folder))
 
 
 def build_prompts(spark: SparkSession, folder: str) -> DataFrame:
+    """One few-shot prompt per JSON request."""
     return generation.build_prompts(_api(spark, folder), fewshot_examples(spark, folder))
 
 

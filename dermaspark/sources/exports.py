@@ -55,6 +55,7 @@ def read_export_csv(spark: SparkSession, path: str, schema: T.StructType) -> Dat
 
 
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The product export CSV as a typed product table."""
     return read_export_csv(spark, path, schemas.PRODUCTS)
 
 

@@ -31,6 +31,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists on its file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 
@@ -50,6 +51,7 @@ def write_text(spark: SparkSession, path: str, text: str) -> None:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """Contents of a small text file."""
     jvm = _jvm(spark)
     fs, p = _fs(spark, path)
     stream = fs.open(p)
@@ -66,6 +68,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries of a folder (empty when it does not exist)."""
     fs, p = _fs(spark, path)
     if not fs.exists(p):
         return []
@@ -88,6 +91,7 @@ def input_fingerprint(spark: SparkSession, paths: list[str]) -> str:
 
 
 def new_version_id() -> str:
+    """A sortable, unique version name: milliseconds since the epoch and a random suffix."""
     return f"{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
 
 
