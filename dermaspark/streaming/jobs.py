@@ -54,15 +54,18 @@ def streaming_parse_answers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{loc}/table")
 
 
-PARTIAL_SCHEMA = ("product_id string, sum_sentiment double, sum_rating double, sum_recommend double, "
-                  "n_rows bigint")
+TOTALS_SCHEMA = ("product_id string, sum_sentiment double, sum_rating double, sum_recommend double, "
+                 "n_rows bigint")
 
 
 def streaming_product_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Product norms kept current as reviews arrive; products and lexicon are static.
 
-    Each micro-batch adds per-product partial sums; means and min-max norms are
-    recomputed from all partial sums, which are product-sized.
+    Each micro-batch folds its per-product partial sums into the running
+    totals (one row per product) and publishes the new totals together with
+    the current means and min-max norms, under a marker named by the batch id.
+    A batch therefore reads only the previous totals, never the whole history,
+    and a replayed batch is skipped.
     """
     inputs = Inputs(spark, folder)
     loc = stream_location(spark, folder, "product_scores")
@@ -70,26 +73,38 @@ def streaming_product_scores(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = inputs.lexicon()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        typed = nan_to_null(batch, schemas.NAN_COLUMNS["reviews"])
-        rows = attach_sentiment(catalog_ops.base_catalog(typed, products), lexicon)
-        partial = rows.groupBy("product_id").agg(
-            F.sum("review_sentiment").alias("sum_sentiment"), F.sum("rating").alias("sum_rating"),
-            F.sum("is_recommended").alias("sum_recommend"), F.count(F.lit(1)).alias("n_rows"))
-        storage.publish_batch(spark, partial, f"{loc}/partials", batch_id)
+        marker = f"{storage.MARKERS}/batch-{batch_id:012d}.json"
+        if not storage.exists(spark, f"{loc}/totals/{marker}"):
+            typed = nan_to_null(batch, schemas.NAN_COLUMNS["reviews"])
+            rows = attach_sentiment(catalog_ops.base_catalog(typed, products), lexicon)
+            partial = rows.groupBy("product_id").agg(
+                F.sum("review_sentiment").alias("sum_sentiment"), F.sum("rating").alias("sum_rating"),
+                F.sum("is_recommended").alias("sum_recommend"), F.count(F.lit(1)).alias("n_rows"))
+            earlier = [p for p, m in storage.published(spark, f"{loc}/totals") if m["batch_id"] < batch_id]
+            if earlier:
+                partial = spark.read.schema(TOTALS_SCHEMA).parquet(earlier[-1]).unionByName(partial)
+            totals = partial.groupBy("product_id").agg(
+                *[F.sum(c).alias(c) for c in ("sum_sentiment", "sum_rating", "sum_recommend", "n_rows")])
+            storage.publish_batch(spark, totals, f"{loc}/totals", batch_id)
+        if not storage.exists(spark, f"{loc}/scores/{marker}"):
+            mine = [p for p, m in storage.published(spark, f"{loc}/totals") if m["batch_id"] == batch_id][0]
+            storage.publish_batch(spark, current_scores(spark.read.schema(TOTALS_SCHEMA).parquet(mine)),
+                                  f"{loc}/scores", batch_id)
 
     run_until_caught_up(stream_table(spark, folder, "reviews").writeStream.foreachBatch(per_batch),
                         f"{loc}/checkpoint")
-    return current_scores(_union_published(spark, f"{loc}/partials", PARTIAL_SCHEMA))
-
-
-def current_scores(partials: DataFrame) -> DataFrame:
-    """Norms from accumulated per-product partial sums."""
-    sums = partials.groupBy("product_id").agg(
-        F.sum("sum_sentiment").alias("s"), F.sum("sum_rating").alias("r"), F.sum("sum_recommend").alias("c"),
-        F.sum("n_rows").alias("n_rows"))
-    means = sums.select("product_id", (F.col("s") / F.col("n_rows")).alias("avg_sentiment"),
-                        (F.col("r") / F.col("n_rows")).alias("avg_rating"),
-                        (F.col("c") / F.col("n_rows")).alias("recommend_ratio"), "n_rows")
+    done = storage.published(spark, f"{loc}/totals")
+    if not done:
+        return spark.createDataFrame([], "product_id string, sentiment_score_norm double, rating_norm double, "
+                                         "recommend_norm double")
+    return current_scores(spark.read.schema(TOTALS_SCHEMA).parquet(done[-1][0]))
+
+
+def current_scores(totals: DataFrame) -> DataFrame:
+    """Norms from running per-product totals."""
+    means = totals.select("product_id", (F.col("sum_sentiment") / F.col("n_rows")).alias("avg_sentiment"),
+                          (F.col("sum_rating") / F.col("n_rows")).alias("avg_rating"),
+                          (F.col("sum_recommend") / F.col("n_rows")).alias("recommend_ratio"), "n_rows")
     return min_max_norms(means).select("product_id", *NORM_COLUMNS)
 
 
