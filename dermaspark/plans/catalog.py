@@ -29,7 +29,9 @@ from dermaspark.sources.tables import Inputs
 CATALOG_COLUMNS = ("review_seq", *BASE_COLUMNS, "review_sentiment", *NORM_COLUMNS,
                    "ingredient_list", "concerns", "embedding")
 CATALOG_INPUTS = ("reviews", "products", "dictionary_lines", "lexicon")
-# Layout version of the published retrieval index; bump when its columns change.
+# Layout versions of the saved catalog and of its retrieval index; bump when
+# their columns or build rules change, so older snapshots are never reused.
+CATALOG_FORMAT = 2
 INDEX_FORMAT = 2
 
 
@@ -89,7 +91,7 @@ def catalog_location(spark: SparkSession, inputs: Inputs, root: str | None = Non
     never reuse an old snapshot."""
     base = root or storage.work_root(spark)
     fp = storage.input_fingerprint(spark, [inputs.path(n) for n in CATALOG_INPUTS])
-    return f"{base}/catalog/{fp}"
+    return f"{base}/catalog/format-{CATALOG_FORMAT}-{fp}"
 
 
 def build_catalog(inputs: Inputs, location: str, category: str = DEFAULT_CATEGORY,

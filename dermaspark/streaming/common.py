@@ -25,6 +25,11 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
     )
 
 
+# Layout version of stream checkpoints and outputs; bump when a streaming
+# plan changes in a way its old checkpoint cannot resume (stateful operators).
+STREAM_FORMAT = 3
+
+
 def stream_location(spark: SparkSession, folder: str, job: str) -> str:
     """Folder of a streaming job below the shared work folder.
 
@@ -32,7 +37,7 @@ def stream_location(spark: SparkSession, folder: str, job: str) -> str:
     restart after new files arrive resumes from the same checkpoint.
     """
     key = hashlib.md5(folder.rstrip("/").encode("utf-8")).hexdigest()[:16]
-    return f"{storage.work_root(spark)}/streams/{key}/{job}"
+    return f"{storage.work_root(spark)}/streams/{key}/{job}-format-{STREAM_FORMAT}"
 
 
 def run_until_caught_up(writer: DataStreamWriter, checkpoint: str, path: str | None = None) -> None:
