@@ -55,3 +55,53 @@ def test_title_scores(spark, title, score):
     texts = spark.createDataFrame([(title,)], "t string")
     got = {r.t: r.s for r in score_texts(texts, "t", lex, "s").collect()}
     assert got.get(title, 0.0) == pytest.approx(score, abs=1e-4)
+
+
+@pytest.mark.parametrize("text,tokens", [
+    ("Water (Aqua, Eau), Glycerin*, Zinc Oxide 10%.", ["water", "glycerin", "zinc oxide 10"]),
+    ("a, ,*,b", ["a", "", "b"]),
+    ("A (b (c) d), E", ["a d", "e"]),
+    ("Ceramide - NP", ["ceramide  np"]),
+    ("Crème, Retinol *", ["crme", "retinol "]),
+    ("1,2-Hexanediol", ["1", "2hexanediol"]),
+    ("Shea Butter", ["shea butter"]),
+    ("x (a\rb) y", ["x y"]),
+    ("x (a\nb) y", ["x a b y"]),
+    ("", []),
+    (None, []),
+])
+def test_ingredient_tokens(spark, text, tokens):
+    from dermaspark.functions.text import ingredient_tokens
+    from pyspark.sql import functions as F
+
+    df = spark.createDataFrame([(text,)], "t string")
+    assert df.select(ingredient_tokens(F.col("t")).alias("x")).first().x == tokens
+
+
+@pytest.mark.parametrize("text,ok,value", [
+    ('[{"concerns":["a","b"]}]', True, [{"concerns": ["a", "b"]}]),
+    ('```json\n[{"concerns":"a"}]\n```', True, [{"concerns": "a"}]),
+    ("[]", True, []),
+    ('{"concerns":"a"}', True, {"concerns": "a"}),
+    ("42", True, 42),
+    ("null", True, None),
+    ('[{"concerns":"a"}] tail', False, None),
+    ("[{'concerns':'a'}]", False, None),
+    ("oops", False, None),
+    ("", False, None),
+    (None, False, None),
+    ('{"a":1,"a":2}', False, None),
+])
+def test_answer_parsing(spark, text, ok, value):
+    import json
+
+    from dermaspark.operators.answers import parse_answers
+
+    # Made-up model answers for the test.
+    df = spark.createDataFrame([(1, text)], "request_id long, response_text string")
+    r = parse_answers(df).first()
+    assert r.ok == ok
+    if ok:
+        assert json.loads(r.answer) == value and r.raw is None and r.error is None
+    else:
+        assert r.answer is None and r.raw == text and r.error
