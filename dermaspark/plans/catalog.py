@@ -90,8 +90,7 @@ def catalog_location(spark: SparkSession, inputs: Inputs, root: str | None = Non
     folder), keyed by a fingerprint of the input files so that changed inputs
     never reuse an old snapshot."""
     base = root or storage.work_root(spark)
-    fp = storage.input_fingerprint(spark, [inputs.path(n) for n in CATALOG_INPUTS])
-    return f"{base}/catalog/format-{CATALOG_FORMAT}-{fp}"
+    return f"{base}/catalog/format-{CATALOG_FORMAT}-{inputs.fingerprint(CATALOG_INPUTS)}"
 
 
 def build_catalog(inputs: Inputs, location: str, category: str = DEFAULT_CATEGORY,

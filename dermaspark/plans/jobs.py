@@ -31,9 +31,8 @@ RECOMMEND_COLUMNS = ("request_id", "rank", "review_seq", "product_id", "product_
 
 
 def _results(spark: SparkSession, inputs: Inputs, name: str) -> str:
-    fp = storage.input_fingerprint(spark, [inputs.path(n) for n in ("reviews", "products", "dictionary_lines",
-                                                                   "lexicon", "requests", "form_requests",
-                                                                   "model_answers")])
+    fp = inputs.fingerprint(("reviews", "products", "dictionary_lines", "lexicon", "requests", "form_requests",
+                             "model_answers"))
     return f"{storage.work_root(spark)}/results/{fp}/{name}"
 
 

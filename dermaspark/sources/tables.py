@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,10 +22,24 @@ def nan_to_null(df: DataFrame, columns) -> DataFrame:
 
 @dataclass(frozen=True)
 class Inputs:
-    """The raw tables of one data set, stored as ``<folder>/<name>.parquet``."""
+    """The raw tables of one data set, stored as ``<folder>/<name>.parquet``.
+
+    ``version`` optionally names the data set's version (for example an export
+    date). When given, derived snapshots are keyed by it instead of by a listing
+    of the input files, which is slow on object stores holding many files.
+    """
 
     spark: SparkSession
     folder: str
+    version: str | None = None
+
+    def fingerprint(self, names) -> str:
+        """Key of derived tables: the caller's version, else a hash of the files' listing."""
+        from dermaspark.sources import storage
+
+        if self.version is not None:
+            return hashlib.md5(f"{self.folder.rstrip('/')}@{self.version}".encode("utf-8")).hexdigest()[:16]
+        return storage.input_fingerprint(self.spark, [self.path(n) for n in names])
 
     def path(self, name: str) -> str:
         return f"{self.folder.rstrip('/')}/{name}.parquet"

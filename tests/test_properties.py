@@ -105,3 +105,17 @@ def test_answer_parsing(spark, text, ok, value):
         assert json.loads(r.answer) == value and r.raw is None and r.error is None
     else:
         assert r.answer is None and r.raw == text and r.error
+
+
+def test_named_input_version_keys_snapshots(spark, data_dir):
+    import os
+
+    from dermaspark.plans import catalog as catalog_plan
+    from dermaspark.sources.tables import Inputs
+
+    folder = os.path.join(data_dir, "sf0.001")
+    a = catalog_plan.catalog_location(spark, Inputs(spark, folder, version="2024-06-01"))
+    b = catalog_plan.catalog_location(spark, Inputs(spark, folder, version="2024-07-01"))
+    c = catalog_plan.catalog_location(spark, Inputs(spark, folder))
+    assert len({a, b, c}) == 3
+    assert a == catalog_plan.catalog_location(spark, Inputs(spark, folder, version="2024-06-01"))
