@@ -8,6 +8,8 @@ equi-join, then taking the first rows of each matching ingredient text.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,26 +29,59 @@ def ingredient_search(catalog: DataFrame, term: str, k: int = DEFAULT_K) -> Data
     return top.select(F.row_number().over(w).alias("rank"), "review_seq", *SEARCH_COLUMNS)
 
 
-def term_texts(catalog: DataFrame, terms: DataFrame) -> DataFrame:
-    """Distinct ``(term, ingredients)``: the ingredient texts with a token containing the term."""
+@dataclass(frozen=True)
+class SearchIndex:
+    """What term search reads from a catalog, all sized by distinct ingredient texts.
+
+    ``text_tokens``: distinct (ingredients, token); ``text_heads``: the first
+    ``k`` catalog rows of each ingredient text; ``text_products``:
+    (ingredients, product_id, rows). Published once per catalog version, it
+    lets search jobs avoid scanning the catalog.
+    """
+
+    text_tokens: DataFrame
+    text_heads: DataFrame
+    text_products: DataFrame
+    k: int
+
+    def tables(self) -> dict[str, DataFrame]:
+        return {"text_tokens": self.text_tokens, "text_heads": self.text_heads, "text_products": self.text_products}
+
+
+def search_index_of(catalog: DataFrame, k: int = DEFAULT_K) -> SearchIndex:
+    """The search index of a catalog, as lazy DataFrames."""
     texts = catalog.select("ingredients", "ingredient_list").distinct()
     tokens = texts.select("ingredients", F.explode("ingredient_list").alias("token")).distinct()
+    per_text = Window.partitionBy("ingredients").orderBy(*catalog_order_cols())
+    heads = (
+        catalog.select("review_seq", *SEARCH_COLUMNS)
+        .withColumn("_n", F.row_number().over(per_text)).where(F.col("_n") <= k).drop("_n")
+    )
+    products = catalog.groupBy("ingredients", "product_id").agg(F.count(F.lit(1)).alias("rows"))
+    return SearchIndex(tokens, heads, products, k)
+
+
+def _index(source: DataFrame | SearchIndex, k: int = DEFAULT_K) -> SearchIndex:
+    return source if isinstance(source, SearchIndex) else search_index_of(source, k)
+
+
+def term_texts(catalog: DataFrame | SearchIndex, terms: DataFrame) -> DataFrame:
+    """Distinct ``(term, ingredients)``: the ingredient texts with a token containing the term."""
+    tokens = _index(catalog).text_tokens
     pairs = contained_pairs(tokens.select("token").distinct(), "token", terms, "term")
     return pairs.join(tokens, "token").select("term", "ingredients").distinct()
 
 
-def search_terms(catalog: DataFrame, terms: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def search_terms(catalog: DataFrame | SearchIndex, terms: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """First ``k`` matching rows per distinct term: ``(term, rank, review_seq, *SEARCH_COLUMNS)``.
 
     Only the first ``k`` rows of each ingredient text can be among a term's
     first ``k``, so each text contributes at most ``k`` candidates.
     """
-    per_text = Window.partitionBy("ingredients").orderBy(*catalog_order_cols())
-    heads = (
-        catalog.select("review_seq", *SEARCH_COLUMNS)
-        .withColumn("_n", F.row_number().over(per_text)).where(F.col("_n") <= k).drop("_n")
-    )
-    matches = term_texts(catalog, terms.select("term").distinct()).join(heads, "ingredients")
+    index = _index(catalog, k)
+    if index.k < k:
+        raise ValueError(f"search index built for k={index.k}, asked for {k}")
+    matches = term_texts(index, terms.select("term").distinct()).join(index.text_heads, "ingredients")
     per_term = Window.partitionBy("term").orderBy(*catalog_order_cols())
     return (
         matches.withColumn("rank", F.row_number().over(per_term)).where(F.col("rank") <= k)
@@ -54,7 +89,8 @@ def search_terms(catalog: DataFrame, terms: DataFrame, k: int = DEFAULT_K) -> Da
     )
 
 
-def multi_ingredient_search(catalog: DataFrame, request_terms: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+def multi_ingredient_search(catalog: DataFrame | SearchIndex, request_terms: DataFrame,
+                            k: int = DEFAULT_K) -> DataFrame:
     """Per (request_id, term): its search rows; a term with no match gives one
     row with NULL rank and fields. ``request_terms`` holds (request_id, term)."""
     rt = request_terms.select("request_id", "term").distinct()
@@ -62,19 +98,18 @@ def multi_ingredient_search(catalog: DataFrame, request_terms: DataFrame, k: int
     return rt.join(found, "term", "left").select("request_id", "term", "rank", "review_seq", *SEARCH_COLUMNS)
 
 
-def term_demand(catalog: DataFrame, asked: DataFrame) -> DataFrame:
+def term_demand(catalog: DataFrame | SearchIndex, asked: DataFrame) -> DataFrame:
     """Per term: requests asking for it and catalog rows/products that satisfy it.
 
     ``asked`` holds (channel, request_id, term).
     """
+    index = _index(catalog)
     demand = asked.select("channel", "request_id", "term").distinct().groupBy("term").agg(
         F.count(F.lit(1)).alias("requests"))
-    tt = term_texts(catalog, demand.select("term"))
-    rows_per_text = catalog.groupBy("ingredients").agg(F.count(F.lit(1)).alias("_rows"))
-    products_per_text = catalog.select("ingredients", "product_id").distinct()
-    rows = tt.join(rows_per_text, "ingredients").groupBy("term").agg(F.sum("_rows").alias("catalog_rows"))
-    prods = tt.join(products_per_text, "ingredients").groupBy("term").agg(
-        F.countDistinct("product_id").alias("products"))
+    tt = term_texts(index, demand.select("term"))
+    per_text = tt.join(index.text_products, "ingredients")
+    rows = per_text.groupBy("term").agg(F.sum("rows").alias("catalog_rows"))
+    prods = per_text.groupBy("term").agg(F.countDistinct("product_id").alias("products"))
     return (
         demand.join(rows, "term", "left").join(prods, "term", "left")
         .select("term", "requests",

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from dermaspark.functions.hashing import DEFAULT_DIM, dense_embedding
 from dermaspark.operators.catalog import BASE_COLUMNS, DEFAULT_CATEGORY, base_catalog
-from dermaspark.operators import retrieval
+from dermaspark.operators import retrieval, search
 from dermaspark.operators.concerns import concern_text, tag_concerns, tokenize_ingredients
 from dermaspark.operators.retrieval import POOL_SIZE
 from dermaspark.operators.scores import NORM_COLUMNS, attach_norms, product_scores
@@ -186,3 +186,20 @@ def saved_index(spark: SparkSession, catalog_location: str, pool: int = POOL_SIZ
     return retrieval.RetrievalIndex(
         spark.read.parquet(f"{path}/sets"), spark.read.parquet(f"{path}/heads"),
         spark.read.parquet(f"{path}/first_rows"), pool)
+
+
+def saved_search_index(spark: SparkSession, catalog_location: str, k: int = search.DEFAULT_K):
+    """The search index of the newest catalog version, built and published once."""
+    found = storage.latest(spark, catalog_location)
+    if found is None:
+        raise FileNotFoundError(f"no catalog published at {catalog_location}")
+    cat_path, meta = found
+    loc = f"{catalog_location}/search/{meta['version']}/k-{k}-format-{INDEX_FORMAT}"
+    got = storage.latest(spark, loc)
+    if got is None:
+        idx = search.search_index_of(spark.read.parquet(cat_path), k)
+        path = storage.publish_tables(spark, idx.tables(), loc, {"kind": "search_index", "k": k})
+    else:
+        path = got[0]
+    return search.SearchIndex(spark.read.parquet(f"{path}/text_tokens"), spark.read.parquet(f"{path}/text_heads"),
+                              spark.read.parquet(f"{path}/text_products"), k)

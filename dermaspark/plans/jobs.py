@@ -50,6 +50,14 @@ def saved_index(spark: SparkSession, folder: str) -> retrieval.RetrievalIndex:
     return catalog_plan.saved_index(spark, location)
 
 
+def saved_search_index(spark: SparkSession, folder: str) -> search.SearchIndex:
+    """Search index of the saved catalog for these inputs (built once per catalog version)."""
+    inputs = Inputs(spark, folder)
+    location = catalog_plan.catalog_location(spark, inputs)
+    catalog_plan.refresh_catalog_snapshot(inputs, location)
+    return catalog_plan.saved_search_index(spark, location)
+
+
 def _base(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     return catalog_ops.base_catalog(i.reviews(), i.products())
@@ -330,13 +338,13 @@ def _request_terms(normalized: DataFrame) -> DataFrame:
 
 def multi_ingredient_search(spark: SparkSession, folder: str) -> DataFrame:
     """Per JSON request and distinct ingredient term: up to three matching catalog rows."""
-    return search.multi_ingredient_search(saved_catalog(spark, folder), _request_terms(_api(spark, folder)))
+    return search.multi_ingredient_search(saved_search_index(spark, folder), _request_terms(_api(spark, folder)))
 
 
 def ingredient_term_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Per requested ingredient term: requests asking for it, catalog rows and products containing it."""
     asked = _request_terms(normalize_requests(spark, folder))
-    return search.term_demand(saved_catalog(spark, folder), asked)
+    return search.term_demand(saved_search_index(spark, folder), asked)
 
 
 # ---------------------------------------------------------------- review words
@@ -439,7 +447,7 @@ def recommend_api_response(spark: SparkSession, folder: str) -> DataFrame:
 
     grounded = _grouped(_recommend(spark, folder), ["request_id"], GROUNDED_FIELDS, "grounded_result")
 
-    found = search.multi_ingredient_search(saved_catalog(spark, folder), _request_terms(api))
+    found = search.multi_ingredient_search(saved_search_index(spark, folder), _request_terms(api))
     per_term = (
         found.groupBy("request_id", "term")
         .agg(F.array_sort(F.collect_list(F.when(F.col("rank").isNotNull(),
