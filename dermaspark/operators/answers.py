@@ -14,18 +14,13 @@ from dermaspark.functions.jsonparse import NULL_ERROR, PARSE_ERROR, parsed_value
 ITEM_FIELDS = ("product_name", "brand_name", "skin_type", "concerns", "ingredients", "price", "justification")
 
 
-def parse_answers(answers: DataFrame) -> DataFrame:
-    """``(request_id, ok, answer, raw, error)`` per distinct request_id.
-
-    Rows repeating a request_id are re-delivered copies; a distinct over the
-    two used columns removes them.
-    """
+def parsed_columns(answers: DataFrame) -> DataFrame:
+    """``(request_id, ok, answer, raw, error)`` for each input row (no de-duplication)."""
     text = F.col("response_text")
     cleaned = strip_fences(text)
     ok = single_value_ok(cleaned)
     return (
-        answers.select("request_id", "response_text").distinct()
-        .select("request_id", "response_text", ok.alias("ok"), parsed_value(cleaned).alias("_v"))
+        answers.select("request_id", "response_text", ok.alias("ok"), parsed_value(cleaned).alias("_v"))
         .select(
             "request_id",
             "ok",
@@ -36,6 +31,15 @@ def parse_answers(answers: DataFrame) -> DataFrame:
     )
 
 
+def parse_answers(answers: DataFrame) -> DataFrame:
+    """``(request_id, ok, answer, raw, error)`` per distinct request_id.
+
+    Rows repeating a request_id are re-delivered copies; a distinct over the
+    two used columns removes them.
+    """
+    return parsed_columns(answers.select("request_id", "response_text").distinct())
+
+
 def _field_text(item, name: str):
     """A field as text: strings as they are, other JSON values as JSON text."""
     return F.try_variant_get(item, f"$.{name}", "string")

@@ -27,7 +27,7 @@ def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trig
 
 # Layout version of stream checkpoints and outputs; bump when a streaming
 # plan changes in a way its old checkpoint cannot resume (stateful operators).
-STREAM_FORMAT = 3
+STREAM_FORMAT = 4
 
 
 def stream_location(spark: SparkSession, folder: str, job: str) -> str:

@@ -47,8 +47,9 @@ def streaming_review_ingest(spark: SparkSession, folder: str) -> DataFrame:
 def streaming_parse_answers(spark: SparkSession, folder: str) -> DataFrame:
     """Parsed or flagged model answers, one row per request across all batches."""
     loc = stream_location(spark, folder, "parse_answers")
+    # One stateful de-duplication on the key; re-delivered copies are dropped.
     answers = stream_table(spark, folder, "model_answers").dropDuplicates(["request_id"])
-    parsed = answer_ops.parse_answers(answers)
+    parsed = answer_ops.parsed_columns(answers)
     run_until_caught_up(parsed.writeStream.format("parquet").outputMode("append"), f"{loc}/checkpoint",
                         f"{loc}/table")
     return spark.read.parquet(f"{loc}/table")
