@@ -58,6 +58,7 @@ STATEMENTS = {
     "ingest_products": ("dermaspark.operators", ()),
     "append_review_shard": ("dermaspark.operators", ("catalog_rows",)),
     "form_recommend": ("dermaspark.operators", ("normalize_requests", "catalog_rows")),
+    "validate_form_requests": ("dermaspark.operators", ("normalize_requests",)),
 }
 
 

@@ -50,6 +50,7 @@ CASES = {
     "ingest_reviews": jobs.ingest_reviews,
     "ingest_products": jobs.ingest_products,
     "form_recommend": jobs.form_recommend,
+    "validate_form_requests": jobs.validate_form_requests,
 }
 
 
