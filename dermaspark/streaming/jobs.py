@@ -7,6 +7,8 @@
   joins to the saved catalog, global min/max), so they run per micro-batch in
   ``foreachBatch`` and publish each batch's output under a marker named by the
   batch id; a replayed batch is skipped, an unpublished attempt stays unseen.
+  Product scores fold each batch into running per-product totals, so a batch
+  reads only the previous totals, never the whole history.
 """
 
 from __future__ import annotations
