@@ -439,11 +439,9 @@ def recommend_api_response(spark: SparkSession, folder: str) -> DataFrame:
     i = Inputs(spark, folder)
     api = _api(spark, folder)
     parsed = answer_ops.parse_answers(i.model_answers().join(api.select("request_id"), "request_id", "left_semi"))
-    raw = i.model_answers().select("request_id", "response_text").distinct()
-    failure = F.to_json(F.array(F.struct(F.col("error"), F.col("response_text").alias("raw"))),
-                        {"ignoreNullFields": "false"})
-    ai = parsed.join(raw, "request_id").select(
-        "request_id", F.when(F.col("ok"), F.col("answer")).otherwise(failure).alias("ai_result"))
+    # A failed answer keeps its original text in ``raw``.
+    failure = F.to_json(F.array(F.struct(F.col("error"), F.col("raw"))), {"ignoreNullFields": "false"})
+    ai = parsed.select("request_id", F.when(F.col("ok"), F.col("answer")).otherwise(failure).alias("ai_result"))
 
     grounded = _grouped(_recommend(spark, folder), ["request_id"], GROUNDED_FIELDS, "grounded_result")
 
