@@ -67,8 +67,9 @@ def test_flatten_model_answers(spark, data_dir, sf):
     assert_same_rows(got, exp, ["request_id", "status", "item_no", "concerns", "price"])
 
 
-def test_answer_outcomes(spark, data_dir):
-    f = folder(data_dir, "sf0.01")
+@pytest.mark.parametrize("sf", FOLDERS)
+def test_answer_outcomes(spark, data_dir, sf):
+    f = folder(data_dir, sf)
     ans = bf.load(f, "model_answers").drop_duplicates("request_id")
     by_id = dict(zip(ans.request_id, ans.response_text))
     counts = {}
@@ -102,8 +103,9 @@ def test_clean_review_text(spark, data_dir, sf):
     assert all(re.fullmatch(r"([a-z]+( [a-z]+)*)?", r.clean_title) for r in got)
 
 
-def test_polar_words(spark, data_dir):
-    f = folder(data_dir, "sf0.01")
+@pytest.mark.parametrize("sf", FOLDERS)
+def test_polar_words(spark, data_dir, sf):
+    f = folder(data_dir, sf)
     words, _, _, _ = bf.lexicon(f)
     cat = bf.catalog(f)
     exp = []
@@ -157,8 +159,9 @@ def test_build_prompts(spark, data_dir):
             assert field in r.prompt
 
 
-def test_polar_word_counts(spark, data_dir):
-    f = folder(data_dir, "sf0.01")
+@pytest.mark.parametrize("sf", FOLDERS)
+def test_polar_word_counts(spark, data_dir, sf):
+    f = folder(data_dir, sf)
     words, _, _, stops = bf.lexicon(f)
     counts = {}
     for r in jobs.polar_words(spark, f).collect():
