@@ -6,25 +6,87 @@ table, reads whole tables and returns the full result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dermaspark.llm import decontamination, near_duplicates
+from dermaspark.llm import bpe, decontamination, near_duplicates, sharding, sketches, url_filter, warc
+from dermaspark.llm.storage import new_folder
+
+#: Hosts and path starts whose verdict is settled; the longest that fits decides.
+URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
+SHARDS = 8
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def _sha256(text: Column) -> Column:
+    return F.sha2(text.cast("binary"), 256)
+
+
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document lies in passages of ``benchmark``, and in how many of its items."""
     found = decontamination.find_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
     return found.select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
-        F.sha2(F.array_join("items", ",").cast("binary"), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+        _sha256(F.array_join("items", ",")).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
 
 
 def near_duplicate_groups(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of each document, and whether the document is the one to keep."""
     groups = near_duplicates.group_near_duplicates(_table(spark, folder, "documents"))
     return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def page_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether to crawl each page's URL."""
+    return url_filter.judge_urls(_table(spark, folder, "pages"), URL_RULES)
+
+
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of tokens of each document, with digests of its ids and of what they decode to.
+
+    The tokenizer is ``word_bpe_49k.json`` in the folder that TOKENIZER_DIR names.
+    """
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    tokens = bpe.decode(bpe.encode(_table(spark, folder, "documents"), tokenizer), tokenizer)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"), _sha256(F.col("text")).alias("decoded_sha256"))
+
+
+def page_archive(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive every page, read the archives back and tell which page holds each payload."""
+    archives = new_folder(spark, "archives")
+    warc.write_archives(_table(spark, folder, "pages"), archives)
+    return warc.resolve_revisits(warc.read_archives(spark, archives)).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's fingerprint, and how it tells an edited copy and the next document apart.
+
+    The edited copy has the last third of its characters replaced by the start of
+    the next document.
+    """
+    documents = sketches.with_next(_table(spark, folder, "documents"))
+    length = F.length("text")
+    cut = F.floor(length / 3).cast("int")
+    edited = F.concat(F.substring("text", F.lit(1), length - cut), F.substring("next_text", F.lit(1), cut))
+    documents = documents.select("doc_id", length.cast("long").alias("n_chars"), edited.alias("edited"), "sketch", "next_sketch")
+    documents = documents.withColumn("edited_sketch", sketches.sketch(F.col("edited")))
+    return documents.select(
+        "doc_id", "n_chars", _sha256(F.col("edited")).alias("edited_sha256"),
+        sketches.serialized(F.col("sketch")).alias("fingerprint"), sketches.serialized(F.col("edited_sketch")).alias("edited_fingerprint"),
+        sketches.likeness(F.col("sketch"), F.col("edited_sketch")).alias("near_edited"),
+        sketches.likeness(F.col("sketch"), F.col("next_sketch")).alias("near_next"))
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """The shard and slot of each document, and its shard once there is one more."""
+    tree = sharding.even_tree(SHARDS)
+    grown = [*tree, sharding.Shard(SHARDS, "added", "added")]
+    return sharding.assign_shards(_table(spark, folder, "documents"), tree, grown).select(
+        "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
