@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from dermaspark.llm.components import connected_components
 from dermaspark.llm.storage import hash_filter, may_hold, saved
-from dermaspark.llm.words import NON_SPACE, mix, shingle_sets, split_words
+from dermaspark.llm.words import NON_SPACE, mix, segments, shingle_sets, split_words
 
 SHINGLE, ROWS, BANDS = 5, 4, 36
 PERCENT = 75
@@ -36,15 +36,6 @@ CENTERS = 4
 _SEEDS = mix(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
 
 
-def _segments(values: np.ndarray, bounds: np.ndarray, pick: np.ufunc) -> np.ndarray:
-    """``pick`` over the values of each text; 0 for texts without any."""
-    out = np.zeros(len(bounds) - 1, dtype=np.uint64)
-    full = np.diff(bounds) > 0
-    if full.any():
-        out[full] = pick.reduceat(values, bounds[:-1][full])
-    return out
-
-
 def _bands(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """A row of ``BANDS`` hashes for each text."""
     half = ROWS * BANDS // 2
@@ -53,8 +44,8 @@ def _bands(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         x = sets ^ _SEEDS[i]
         x *= _SEEDS[half + i] | np.uint64(1)
         x ^= x >> np.uint64(32)
-        signature[i] = _segments(x, bounds, np.minimum)
-        signature[half + i] = _segments(x, bounds, np.maximum)
+        signature[i] = segments(x, bounds, np.minimum)
+        signature[half + i] = segments(x, bounds, np.maximum)
     out = np.repeat(np.arange(BANDS, dtype=np.uint64)[:, None], len(bounds) - 1, axis=1)
     for r in range(ROWS):
         out = mix(out + signature[r::ROWS])
@@ -66,7 +57,7 @@ def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for words in split_words(batch["text"], NON_SPACE):
             sets, bounds = shingle_sets(words, SHINGLE)
             n = len(bounds) - 1
-            sums = [_segments(mix(sets * np.uint64(odd)), bounds, np.add).view(np.int64) for odd in (3, 5)]
+            sums = [segments(mix(sets * np.uint64(odd)), bounds, np.add).view(np.int64) for odd in (3, 5)]
             wide = pa.array(np.arange(n + 1, dtype=np.int32) * np.int32(BANDS))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"].slice(words.first, n), pa.array(np.diff(bounds)), *map(pa.array, sums),

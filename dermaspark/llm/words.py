@@ -55,12 +55,22 @@ class Words:
     """Words of the texts ``first`` to ``first + len(bounds) - 1`` of a batch.
 
     ``hashes`` has one value per word; text i owns those from ``bounds[i]`` to
-    ``bounds[i + 1]``.
+    ``bounds[i + 1]``. ``starts`` has the same for each size of prefix asked for.
     """
 
     first: int
     hashes: np.ndarray
     bounds: np.ndarray
+    starts: list[np.ndarray]
+
+
+def segments(values: np.ndarray, bounds: np.ndarray, pick: np.ufunc) -> np.ndarray:
+    """``pick`` over the values between neighbouring ``bounds``; 0 where there are none."""
+    out = np.zeros(len(bounds) - 1, dtype=np.uint64)
+    full = np.diff(bounds) > 0
+    if full.any():
+        out[full] = pick.reduceat(values, bounds[:-1][full])
+    return out
 
 
 def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -73,24 +83,31 @@ def buffers(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return at, np.frombuffer(data, dtype=np.uint8) if data else np.zeros(0, dtype=np.uint8)
 
 
-def split_words(texts: pa.Array, kind: np.ndarray) -> Iterator[Words]:
+def chunks(offsets: np.ndarray) -> Iterator[tuple[int, int]]:
+    """Ranges of texts of about ``CHUNK_BYTES``, or of one longer text."""
+    first = 0
+    while first < len(offsets) - 1:
+        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
+        yield first, last
+        first = last
+
+
+def split_words(texts: pa.Array, kind: np.ndarray, prefixes: tuple[int, ...] = ()) -> Iterator[Words]:
     """Hash the words of all texts, about ``CHUNK_BYTES`` at a time.
 
-    ``kind`` is a table of the 256 bytes that tells which belong to words. A
+    ``kind`` is a table of the 256 bytes that tells which belong to words. For each
+    number in ``prefixes``, the first so many bytes of every word are hashed too. A
     text longer than a chunk is handled in one piece.
     """
     offsets, data = buffers(texts)
-    first = 0
-    while first < len(offsets) - 1:
-        last = max(first + 1, int(np.searchsorted(offsets, offsets[first] + CHUNK_BYTES, side="right")) - 1)
-        yield _chunk(first, offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]], kind)
-        first = last
+    for first, last in chunks(offsets):
+        yield _chunk(first, offsets[first : last + 1] - offsets[first], data[offsets[first] : offsets[last]], kind, prefixes)
 
 
-def _chunk(first: int, offsets: np.ndarray, data: np.ndarray, kind: np.ndarray) -> Words:
+def _chunk(first: int, offsets: np.ndarray, data: np.ndarray, kind: np.ndarray, prefixes: tuple[int, ...]) -> Words:
     n = len(data)
     if not n:
-        return Words(first, np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64))
+        return Words(first, np.zeros(0, dtype=np.uint64), np.zeros(len(offsets), dtype=np.int64), [np.zeros(0, dtype=np.uint64) for _ in prefixes])
     up, down = (_UP, _DOWN) if n < len(_UP) else (_powers(_BASE, n + 1), _powers(_BASE_INVERSE, n + 1))
     inside = kind[data]
     opens, closes = inside.copy(), inside.copy()
@@ -102,8 +119,8 @@ def _chunk(first: int, offsets: np.ndarray, data: np.ndarray, kind: np.ndarray)
     starts, ends = np.flatnonzero(opens), np.flatnonzero(closes) + 1
     sums = np.zeros(n + 1, dtype=np.uint64)
     np.cumsum(_BYTE_VALUES[data] * up[:n], out=sums[1:])
-    hashes = mix((sums[ends] - sums[starts]) * down[starts])
-    return Words(first, hashes, np.searchsorted(starts, offsets))
+    first_bytes = [mix((sums[np.minimum(ends, starts + size)] - sums[starts]) * down[starts] + np.uint64(size)) for size in prefixes]
+    return Words(first, mix((sums[ends] - sums[starts]) * down[starts]), np.searchsorted(starts, offsets), first_bytes)
 
 
 def shingles(words: Words, k: int) -> tuple[np.ndarray, np.ndarray]:
