@@ -11,12 +11,15 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dermaspark.llm import bpe, decontamination, near_duplicates, sharding, sketches, url_filter, warc
+from dermaspark.llm import bpe, decontamination, near_duplicates, quality, sharding, sketches, toxicity, url_filter, warc
+from dermaspark.llm.labelled import held_out
 from dermaspark.llm.storage import new_folder
 
 #: Hosts and path starts whose verdict is settled; the longest that fits decides.
 URL_RULES = {"org/": "allow", "example.org/es/": "block", "example.org/en/1": "block", "com/fr/": "allow", "com/de/": "block"}
 SHARDS = 8
+#: Documents with a lower quality score are rejected.
+LEAST_QUALITY = 0.3
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,3 +93,15 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     grown = [*tree, sharding.Shard(SHARDS, "added", "added")]
     return sharding.assign_shards(_table(spark, folder, "documents"), tree, grown).select(
         "doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality score of each document and whether it is good enough to keep."""
+    scores = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+
+
+def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """The toxicity score of each document and whether it counts as toxic."""
+    scores = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
