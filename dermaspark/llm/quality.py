@@ -18,6 +18,7 @@ from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, StructField, StructType
 
 from dermaspark.llm.labelled import training_labels
 from dermaspark.llm.storage import saved
@@ -34,26 +35,34 @@ STATISTICS = [*SHARES, "words", "word_bytes", "distinct_words", "repeats"]
 _TABLES = {name: np.isin(np.arange(256), list(own)).astype(np.uint32) for name, own in SHARES.items()}
 
 
-def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        offsets, data = buffers(batch["text"])
-        for (first, last), words in zip(chunks(offsets), split_words(batch["text"], NON_SPACE), strict=True):
-            at = offsets[first : last + 1] - offsets[first]
-            own, size = data[offsets[first] : offsets[last]], np.maximum(np.diff(at), 1)
-            count = np.diff(words.bounds)
-            some = np.maximum(count, 1)
-            repeats = np.zeros(len(words.hashes), dtype=np.uint32)
-            repeats[1:] = words.hashes[1:] == words.hashes[:-1]
-            repeats[words.bounds[:-1][count > 0]] = 0
-            values = [segments(table[own], at, np.add) / size for table in _TABLES.values()]
-            values += [np.log1p(count), np.diff(at) / some, np.diff(shingle_sets(words, 1)[1]) / some, segments(repeats, words.bounds, np.add) / some]
-            yield pa.RecordBatch.from_arrays([batch["doc_id"].slice(first, last - first), *(pa.array(v, pa.float64()) for v in values)], ["doc_id", *STATISTICS])
+def _statistics(texts: pa.Array) -> Iterator[tuple[int, pa.StructArray]]:
+    """The place of the first text and the statistics of some texts, until all are done."""
+    offsets, data = buffers(texts)
+    for (first, last), words in zip(chunks(offsets), split_words(texts, NON_SPACE), strict=True):
+        at = offsets[first : last + 1] - offsets[first]
+        own, size = data[offsets[first] : offsets[last]], np.maximum(np.diff(at), 1)
+        count = np.diff(words.bounds)
+        some = np.maximum(count, 1)
+        repeats = np.zeros(len(words.hashes), dtype=np.uint32)
+        repeats[1:] = words.hashes[1:] == words.hashes[:-1]
+        repeats[words.bounds[:-1][count > 0]] = 0
+        values = [segments(table[own], at, np.add) / size for table in _TABLES.values()]
+        values += [np.log1p(count), np.diff(at) / some, np.diff(shingle_sets(words, 1)[1]) / some, segments(repeats, words.bounds, np.add) / some]
+        yield first, pa.StructArray.from_arrays([pa.array(v, pa.float64()) for v in values], STATISTICS)
 
 
-def text_statistics(documents: DataFrame) -> DataFrame:
-    """``STATISTICS`` of every whole text; those of null, empty and blank texts are 0 where they count words."""
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        _statistics, ", ".join(["doc_id bigint", *(f"{name} double" for name in STATISTICS)]))
+def with_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of ``documents`` and ``STATISTICS`` of every whole text, as a struct ``_statistics``."""
+    own = documents.select(*keep, F.col("text").alias("_text"))
+    kind = StructType([*own.schema.fields[:-1], StructField("_statistics", StructType([StructField(n, DoubleType()) for n in STATISTICS]))])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, found in _statistics(batch[-1]):
+                part = batch.slice(first, len(found))
+                yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], [*keep, "_statistics"])
+
+    return own.mapInArrow(run, kind)
 
 
 @dataclass(frozen=True)
@@ -66,7 +75,8 @@ class Rule:
         """1.0 where all comparisons hold, else 0.0."""
         out = F.lit(True)
         for name, above, value in self.terms:
-            out = out & (F.col(name) > value if above else F.col(name) <= value)
+            own = F.col("_statistics")[name]
+            out = out & (own > value if above else own <= value)
         return out.cast("double")
 
 
@@ -90,7 +100,7 @@ class RuleEnsemble:
     weights: dict[Rule, float]
 
     def score(self) -> Column:
-        """A column expression over the statistics, from 0 to 1."""
+        """A column expression over ``_statistics``, from 0 to 1."""
         total = F.lit(self.intercept)
         for rule, weight in self.weights.items():
             total = total + rule.column() * weight
@@ -98,14 +108,14 @@ class RuleEnsemble:
 
 
 def fit_rules(examples: DataFrame) -> RuleEnsemble:
-    """Fit an ensemble on ``STATISTICS`` and ``label`` (0.0 or 1.0).
+    """Fit an ensemble on ``_statistics`` and ``label`` (0.0 or 1.0).
 
     With one label only, or none, there are no rules, and the score is that label or 0.5.
     """
     found = sorted(r["label"] for r in examples.select("label").distinct().collect())
     if len(found) < 2:
         return RuleEnsemble({0.0: -20.0, 1.0: 20.0}[found[0]] if found else 0.0, {})
-    vectors = examples.withColumn("features", array_to_vector(F.array(*STATISTICS)))
+    vectors = examples.withColumn("features", array_to_vector(F.array(*(F.col("_statistics")[n] for n in STATISTICS))))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(vectors)
     rules = sorted(set().union(*(tree_rules(t.toDebugString, STATISTICS) for t in forest.trees)), key=lambda r: r.terms)
     if not rules:
@@ -117,13 +127,13 @@ def fit_rules(examples: DataFrame) -> RuleEnsemble:
     return RuleEnsemble(lasso.intercept, {r: float(w) for r, w in zip(rules, lasso.coefficients, strict=True) if w})
 
 
-def score_quality(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """The quality ``score`` (0 to 1, higher is better) of every document.
+def score_quality(documents: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
+    """The columns ``keep`` of every document and its quality ``_score`` (0 to 1, higher is better).
 
     ``documents`` has doc_id and text; ``labels`` has doc_id and quality (0 or 1).
     Training takes a bounded sample of the labels, without held-out documents. Every
-    row gets a score, those with null or empty texts too. Other columns are ignored.
+    row gets a score, those with null or empty texts too. Scoring shuffles nothing.
     """
-    statistics = saved(text_statistics(documents), "statistics")
-    examples = saved(statistics.join(F.broadcast(training_labels(labels, "quality")), "doc_id").drop("doc_id"), "quality-examples")
-    return statistics.select("doc_id", fit_rules(examples).score().alias("score"))
+    labelled = documents.select("doc_id", "text").join(F.broadcast(training_labels(labels, "quality")), "doc_id")
+    rules = fit_rules(saved(with_statistics(labelled, ["label"]), "quality-examples"))
+    return with_statistics(documents, keep).withColumn("_score", rules.score()).drop("_statistics")

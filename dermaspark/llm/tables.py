@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dermaspark.llm import bpe, decontamination, near_duplicates, quality, sharding, sketches, toxicity, url_filter, warc
+from dermaspark.llm import bpe, decontamination, near_duplicates, personal_data, quality, sharding, sketches, toxicity, url_filter, warc
 from dermaspark.llm.labelled import held_out
 from dermaspark.llm.storage import new_folder
 
@@ -97,11 +97,25 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of each document and whether it is good enough to keep."""
-    scores = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
-    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
+    scores = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ["doc_id"])
+    score = F.col("_score")
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """The toxicity score of each document and whether it counts as toxic."""
     scores = toxicity.score_toxicity(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def _span_list(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"].cast("string"), s["end"].cast("string"))), ",")
+
+
+def document_personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """The personal data in each document: counts and a digest of fixed forms, and all spans."""
+    found = personal_data.find_personal_data(_table(spark, folder, "documents"))
+    fixed = F.filter("spans", lambda s: s["fixed"])
+    kinds = F.transform(fixed, lambda s: s["kind"])
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, kind))).cast("long").alias(f"n_{kind}") for kind in personal_data.KINDS]
+    return found.select("doc_id", *counts, _sha256(_span_list(fixed)).alias("base_sha256"), _span_list(F.col("spans")).alias("spans"))
