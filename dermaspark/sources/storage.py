@@ -12,6 +12,8 @@ from __future__ import annotations
 
 import hashlib
 import json
+import re
+import tempfile
 import time
 import uuid
 
@@ -180,9 +182,14 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Derived tables (catalog snapshots, result folders, stream checkpoints) live
-    below it so that every executor sees them. Raises when it is unset.
+    below it so that every executor sees them. Where it is unset, a session whose
+    executors all run in this process gets a new temporary folder; others raise.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    context = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not re.fullmatch(r"local(\[[^]]*\])?", context.master):
+            raise ValueError("set spark.checkpoint.dir to a folder shared by the cluster")
+        root = tempfile.mkdtemp(prefix="run-")
+        context.setCheckpointDir(root)
     return root.rstrip("/")
