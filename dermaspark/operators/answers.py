@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dermaspark.functions.jsonparse import NULL_ERROR, PARSE_ERROR, parsed_value, single_value_ok, strip_fences
+from dermaspark.functions.jsonparse import NULL_ERROR, PARSE_ERROR, single_value_ok, strip_fences
 
 ITEM_FIELDS = ("product_name", "brand_name", "skin_type", "concerns", "ingredients", "price", "justification")
 
@@ -20,11 +20,11 @@ def parsed_columns(answers: DataFrame) -> DataFrame:
     cleaned = strip_fences(text)
     ok = single_value_ok(cleaned)
     return (
-        answers.select("request_id", "response_text", ok.alias("ok"), parsed_value(cleaned).alias("_v"))
+        answers.select("request_id", "response_text", ok.alias("ok"), cleaned.alias("_cleaned"))
         .select(
             "request_id",
             "ok",
-            F.when(F.col("ok"), F.to_json("_v")).alias("answer"),
+            F.when(F.col("ok"), F.col("_cleaned")).alias("answer"),
             F.when(~F.col("ok"), text).alias("raw"),
             F.when(text.isNull(), F.lit(NULL_ERROR)).when(~F.col("ok"), F.lit(PARSE_ERROR)).alias("error"),
         )

@@ -38,7 +38,8 @@ def seeded_sample(catalog: DataFrame, n: int = DEFAULT_EXAMPLES, seed: int = DEF
 
 def plain_decimal(x) -> F.Column:
     """A double as plain decimal text without exponent or trailing zeros."""
-    s = F.col(x).cast("decimal(38,10)").cast("string")
+    own = F.col(x).cast("string")
+    s = F.when(own.contains("E"), F.col(x).cast("decimal(38,18)").cast("string")).otherwise(own)
     return F.regexp_replace(F.regexp_replace(s, r"(\.[0-9]*[1-9])0+$", "$1"), r"\.0+$", "")
 
 
@@ -63,18 +64,12 @@ def prompt_text() -> F.Column:
     has_terms = F.size("ingredients") > 0
     clause = F.when(
         has_terms,
-        F.concat(F.lit("\nOnly suggest products whose ingredient list contains these ingredients, spelled exactly: "),
-                 F.array_join("ingredients", ", "), F.lit(".")),
+        F.concat(F.lit("\nMust contain: "), F.array_join("ingredients", ", "), F.lit(" (leave out any product without them)")),
     ).otherwise(F.lit(""))
-    fields = "\n".join(f"- {f}" for f in ANSWER_FIELDS)
     return F.concat(
-        F.lit("You are a skincare adviser. Suggest 3 products for a customer with "),
-        F.col("skin_type"), F.lit(" skin and these concerns: "), F.array_join("concerns", ", "), F.lit("."),
-        clause,
-        F.lit("\n\nExample products:\n"), F.col("examples_text"),
-        F.lit("\n\nAnswer with a JSON array of 3 objects and nothing else. Each object has the fields:\n"),
-        F.lit(fields),
-        F.lit("\nprice is written like \"29.99 USD\"; justification says briefly why the product fits."),
+        F.lit("Catalog entries, for orientation:\n"), F.col("examples_text"),
+        F.lit("\n\nShopper profile\nSkin: "), F.col("skin_type"), F.lit("\nConcerns: "), F.array_join("concerns", ", "), clause,
+        F.lit(f"\n\nReply in JSON only: an array of 3 objects, one per recommended product, with the keys {', '.join(ANSWER_FIELDS)}."),
     )
 
 

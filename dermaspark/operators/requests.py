@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from dermaspark.functions.text import normalize_terms, trim_ws
 
 QUERY_INFIX = " skin with concerns: "
-BLANK_SKIN_TYPE = "Please enter your skin type."
+BLANK_SKIN_TYPE = "skin type is missing"
 
 
 def _skin(col) -> F.Column:

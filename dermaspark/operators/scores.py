@@ -29,13 +29,18 @@ def product_means(rows: DataFrame) -> DataFrame:
 
 
 def min_max_norms(means: DataFrame) -> DataFrame:
-    """Scale each mean to 0..1 across products; a constant mean gives 0."""
-    bounds = means.agg(*[e for m, _ in MEANS for e in (F.min(m).alias(f"_lo_{m}"), F.max(m).alias(f"_hi_{m}"))])
+    """Scale each mean to 0..1 across products; a constant mean gives 0.
+
+    Means are compared at 12 decimals, as sums over more rows of equal values
+    can differ in the last bit.
+    """
+    bounds = means.agg(*[e for m, _ in MEANS for e in (
+        F.min(F.round(m, 12)).alias(f"_lo_{m}"), F.max(F.round(m, 12)).alias(f"_hi_{m}"))])
     out = with_one_row(means, bounds)
     norms = []
     for m, n in MEANS:
         lo, hi = F.col(f"_lo_{m}"), F.col(f"_hi_{m}")
-        norms.append(F.when(hi == lo, F.lit(0.0)).otherwise((F.col(m) - lo) / (hi - lo)).alias(n))
+        norms.append(F.when(hi == lo, F.lit(0.0)).otherwise((F.round(m, 12) - lo) / (hi - lo)).alias(n))
     return out.select(*means.columns, *norms)
 
 

@@ -10,24 +10,23 @@ from pyspark.sql.streaming import DataStreamWriter
 from dermaspark.sources import schemas, storage
 
 
-def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1) -> DataFrame:
+def stream_table(spark: SparkSession, folder: str, name: str, max_files_per_trigger: int = 1000) -> DataFrame:
     """Arriving Parquet files of table ``name`` in ``folder`` as a stream.
 
-    Files named ``<name>.parquet`` or ``<name>*.parquet`` (for example one file
+    Files and folders of part files named ``<name>*.parquet`` (for example one
     per export delivery) are picked up as they appear, read with the table's
-    declared schema.
+    declared schema. A micro-batch takes up to ``max_files_per_trigger`` files.
     """
     return (
         spark.readStream.schema(schemas.BY_NAME[name])
-        .option("pathGlobFilter", f"{name}*.parquet")
         .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
+        .parquet(f"{folder}/{name}*.parquet")
     )
 
 
 # Layout version of stream checkpoints and outputs; bump when a streaming
 # plan changes in a way its old checkpoint cannot resume (stateful operators).
-STREAM_FORMAT = 4
+STREAM_FORMAT = 5
 
 
 def stream_location(spark: SparkSession, folder: str, job: str) -> str:

@@ -54,7 +54,7 @@ def streaming_parse_answers(spark: SparkSession, folder: str) -> DataFrame:
     parsed = answer_ops.parsed_columns(answers)
     run_until_caught_up(parsed.writeStream.format("parquet").outputMode("append"), f"{loc}/checkpoint",
                         f"{loc}/table")
-    return spark.read.parquet(f"{loc}/table")
+    return spark.read.schema(parsed.schema).parquet(f"{loc}/table")
 
 
 TOTALS_SCHEMA = ("product_id string, sum_sentiment double, sum_rating double, sum_recommend double, "

@@ -4,6 +4,12 @@ from __future__ import annotations
 
 import math
 
+import duckdb
+
+from dermaspark import oracles
+
+TABLES = ["products", "reviews", "dictionary_lines", "lexicon", "requests", "form_requests", "model_answers"]
+
 
 def _plain(v):
     if hasattr(v, "tolist"):
@@ -47,3 +53,13 @@ def assert_same_rows(actual_rows, expected_rows, columns, digits=9):
     assert len(a) == len(e), f"row count {len(a)} != {len(e)}"
     for x, y in zip(a, e):
         assert _close(x, y, tol), f"\nactual   {x}\nexpected {y}"
+
+
+def run_statement(folder, name):
+    """Rows of a job's SQL statement, run by DuckDB over the tables of ``folder``."""
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+    cur = con.execute(oracles.statement(name))
+    cols = [d[0] for d in cur.description]
+    return [dict(zip(cols, r)) for r in cur.fetchall()]

@@ -4,10 +4,13 @@ import os
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 import bruteforce as bf
 from helpers import assert_same_rows
 
+from dermaspark.functions.text import clean_title
+from dermaspark.operators.answers import parse_answers
 from dermaspark.plans import jobs
 
 FOLDERS = ["sf0.01", "odd"]
@@ -86,21 +89,22 @@ def test_answer_outcomes(spark, data_dir, sf):
     assert_same_rows(jobs.answer_outcomes(spark, f).collect(), exp, ["channel", "outcome", "requests"])
 
 
-@pytest.mark.parametrize("sf", FOLDERS)
-def test_clean_review_text(spark, data_dir, sf):
-    f = folder(data_dir, sf)
-    rv = bf.load(f, "reviews").drop_duplicates("review_seq")
-
-    def clean(t):
-        if t is None:
-            return ""
-        t = re.sub(r"[^a-z\s]", "", t.lower())
-        return re.sub(r"\s+", " ", t).strip()
-
-    exp = [{"review_seq": s, "clean_title": clean(t)} for s, t in zip(rv.review_seq, rv.review_title)]
-    got = jobs.clean_review_text(spark, f).collect()
-    assert_same_rows(got, exp, ["review_seq", "clean_title"])
-    assert all(re.fullmatch(r"([a-z]+( [a-z]+)*)?", r.clean_title) for r in got)
+@pytest.mark.parametrize("title,cleaned", [
+    ("LOVE it!!", "love it"), ("  so\t good ", "so good"), ("Crème 10/10", "crme"), ("don't", "dont"), ("...", ""), ("", ""),
+])
+def test_clean_title(spark, title, cleaned):
+    assert spark.createDataFrame([(title,)], "t string").select(clean_title(F.col("t"))).first()[0] == cleaned
+
+
+@pytest.mark.parametrize("text,ok", [
+    ('{"note":"end-of-answer"}', True), ("[1E400]", True), ("```json\n[1]\n```", True), ("[12345678901234567890.123]", True),
+    ("[1] [2]", False), ('[1],"x"', False), ("[1]`\r\n", False), ("{'a': 1}", False), ("", False),
+])
+def test_single_values(spark, text, ok):
+    answers = spark.createDataFrame([(1, text)], "request_id bigint, response_text string")
+    row = parse_answers(answers).first()
+    assert row.ok is ok
+    assert row.answer == (text.strip("`json\n") if ok else None)
 
 
 @pytest.mark.parametrize("sf", FOLDERS)

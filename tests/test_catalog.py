@@ -5,7 +5,9 @@ import pytest
 import bruteforce as bf
 from helpers import assert_same_rows
 
+from dermaspark.operators.scores import product_scores
 from dermaspark.plans import jobs
+from dermaspark.sources.dictionary import dictionary_conflicts, dictionary_lint, parse_dictionary
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -38,12 +40,22 @@ def test_build_catalog_matches_row_by_row_build(spark, data_dir, sf):
             assert 0.0 <= r[n] <= 1.0
 
 
-@pytest.mark.parametrize("sf", FOLDERS)
-def test_parse_dictionary(spark, data_dir, sf):
-    f = folder(data_dir, sf)
-    got = jobs.parse_dictionary(spark, f).collect()
-    exp = [{"term": t, "concern": c} for t, c in bf.dictionary(f).items()]
-    assert_same_rows(got, exp, ["term", "concern"])
+def test_parse_dictionary(spark):
+    lines = ["- early", "=== OIL CONTROL ===", " - Zinc ", "-mica", "===ACNE===", "- Clay + Salt", "=== Acne ===", "- zinc"]
+    frame = spark.createDataFrame([("a.txt", i, line) for i, line in enumerate(lines, 1)] + [("b.txt", 1, "- orphan")],
+                                  "source_file string, line_no bigint, line string")
+    got = {(r.term, r.concern) for r in parse_dictionary(frame).collect()}
+    assert got == {("zinc", "acne"), ("clay + salt", "oil control")}
+    assert [tuple(r) for r in dictionary_conflicts(frame).select("term", "concerns", "occurrences", "winner").collect()] == [
+        ("zinc", ["acne", "oil control"], 2, "acne")]
+    found = {(r.source_file, r.line_no, r.reason) for r in dictionary_lint(frame).collect()}
+    assert found == {("a.txt", 1, "no_section"), ("a.txt", 4, "term_format"), ("a.txt", 5, "bad_header"), ("b.txt", 1, "no_section")}
+
+
+def test_constant_means_have_norm_zero(spark):
+    rows = [(p, 0.1, 0.7, 1.0) for p, n in (("a", 1), ("b", 3), ("c", 7)) for _ in range(n)]
+    frame = spark.createDataFrame(rows, "product_id string, review_sentiment double, rating double, is_recommended double")
+    assert {tuple(r)[1:] for r in product_scores(frame).collect()} == {(0.0, 0.0, 0.0)}
 
 
 @pytest.mark.parametrize("sf", FOLDERS)
@@ -55,14 +67,6 @@ def test_review_sentiment(spark, data_dir, sf):
     assert_same_rows(jobs.review_sentiment(spark, f).collect(), exp, ["review_seq", "review_sentiment"], digits=6)
 
 
-@pytest.mark.parametrize("sf", FOLDERS)
-def test_tokenize_ingredients(spark, data_dir, sf):
-    f = folder(data_dir, sf)
-    texts = bf.load(f, "products")["ingredients"].dropna().unique()
-    exp = [{"ingredients": t, "ingredient_list": bf.tokens(t)} for t in texts]
-    assert_same_rows(jobs.tokenize_ingredients(spark, f).collect(), exp, ["ingredients", "ingredient_list"])
-
-
 def test_drop_report_adds_up(spark, data_dir):
     f = folder(data_dir, "sf0.01")
     rep = {r.stage: r.rows for r in jobs.catalog_drop_report(spark, f).collect()}

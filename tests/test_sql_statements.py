@@ -2,15 +2,12 @@
 
 import os
 
-import duckdb
 import pytest
 
-from helpers import assert_same_rows
+from helpers import assert_same_rows, run_statement
 
-from dermaspark import oracles
 from dermaspark.plans import jobs
 
-TABLES = ["products", "reviews", "dictionary_lines", "lexicon", "requests", "form_requests", "model_answers"]
 CASES = {
     "base_catalog": jobs.base_catalog,
     "catalog_drop_report": jobs.catalog_drop_report,
@@ -54,20 +51,10 @@ CASES = {
 }
 
 
-def duck(folder):
-    con = duckdb.connect()
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
-    return con
-
-
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
 def test_job_matches_sql(spark, data_dir, sf, name):
     folder = os.path.join(data_dir, sf)
-    con = duck(folder)
-    cur = con.execute(oracles.statement(name))
-    cols = [d[0] for d in cur.description]
-    expected = [dict(zip(cols, r)) for r in cur.fetchall()]
+    expected = run_statement(folder, name)
     got = CASES[name](spark, folder).collect()
-    assert_same_rows(got, expected, cols)
+    assert_same_rows(got, expected, list(expected[0]))

@@ -73,3 +73,13 @@ def test_recommend_stream_equals_batch(spark, landing):
     got = sj.streaming_recommend(spark, dst, catalog=catalog).collect()
     cols = ["request_id", "rank", "review_seq", "product_id", "sim_score", "total_score", "used_fallback"]
     assert_same_rows(got, jobs.recommend(spark, src).collect(), cols)
+
+
+def test_tables_of_several_files_are_read_in_full(spark, data_dir):
+    src = os.path.join(data_dir, "sf0.01")
+    dst = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for t in ("reviews", "model_answers"):
+        spark.read.parquet(f"{src}/{t}.parquet").repartition(3).write.parquet(f"{dst}/{t}.parquet")
+    assert sj.streaming_review_ingest(spark, dst).count() == jobs.ingest_reviews(spark, src).count()
+    got = sj.streaming_parse_answers(spark, dst).collect()
+    assert_same_rows(got, jobs.parse_model_answers(spark, src).collect(), ["request_id", "ok", "answer", "raw"])
