@@ -62,7 +62,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha2(payload.cast("binary"), 256).alias("payload_digest"))
     pages = pages.withColumn("record_id", _record_id(F.col("page_id"), F.col("payload_digest")))
     headers = saved(pages.drop("payload", "url"), "warc-headers")
-    files = (headers.agg(F.sum("payload_bytes")).first()[0] or 0) // ARCHIVE_BYTES + 1
+    # With fewer partitions than a shuffle usually has, the join would shuffle the payloads again.
+    files = max((headers.agg(F.sum("payload_bytes")).first()[0] or 0) // ARCHIVE_BYTES + 1,
+                int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{_END}Content-Type: text/html; charset=utf-8{_END}Content-Length: "), F.col("payload_bytes"), F.lit(2 * _END))
     revisit = F.col("original").isNotNull()
@@ -81,7 +83,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     header = F.concat_ws("", *(F.concat(F.lit(f"{name}: "), value, F.lit(_END)) for name, value in fields))
     record = F.concat(F.lit(f"WARC/1.1{_END}"), header, F.lit(_END), http, F.when(revisit, "").otherwise(F.col("payload")))
     (
-        pages.repartition(files, "record_id").join(find_revisits(headers), "record_id", "left")
+        pages.repartition(files, "record_id").join(find_revisits(headers).repartition(files, "record_id"), "record_id", "left")
         .select(record.alias("value")).write.option("compression", "gzip").option("lineSep", 2 * _END).text(folder)
     )
 
