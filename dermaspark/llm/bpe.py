@@ -31,8 +31,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WORD_END = "</w>"
-#: Distinct strings between white space whose encodings a task keeps; it starts afresh beyond that.
-CACHED_WORDS = 1_000_000
+#: Distinct strings between white space whose encodings a task keeps, and derived arcs; it starts afresh beyond that.
+CACHED_WORDS, CACHED_ARCS = 250_000, 500_000
 CHUNK_BYTES = 1 << 20
 
 _NEVER = 1 << 40
@@ -134,8 +134,6 @@ class WordTokenizer:
         model = json.loads(description)
         self.automaton = Automaton(model["model"]["vocab"], [tuple(m) for m in model["model"]["merges"]])
         self.special = {t["content"]: t["id"] for t in model["added_tokens"]}
-        labels = {**model["model"]["vocab"], **self.special}
-        self.labels = pa.array(sorted(labels, key=labels.get), pa.string())
         pattern = next(p["pattern"]["Regex"] for p in model["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split")
         self.split = regex.compile(pattern).findall
         self.spaced = regex.compile(r"\S+").findall
@@ -161,6 +159,8 @@ class WordTokenizer:
         """Token ids of each text; strings of special tokens become those tokens."""
         if len(self.words) > CACHED_WORDS:
             self.words = _Words(self._encode_spaced)
+        if len(self.automaton.removed) > CACHED_ARCS:
+            self.automaton.removed.clear()
         own = [np.fromiter(self._numbers(text), dtype=np.int64) for text in texts]
         numbers = np.concatenate([np.zeros(0, dtype=np.int64), *own])
         tokens, ends = np.array(self.words.tokens, dtype=np.int32, copy=False), np.array(self.words.ends, dtype=np.int64, copy=False)
@@ -170,11 +170,18 @@ class WordTokenizer:
         bounds = after[np.cumsum([0, *map(len, own)])]
         return pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids))
 
-    def decode(self, ids: pa.ListArray) -> pa.Array:
-        """The tokens of each list with single spaces between them, special tokens included."""
-        flat = self.labels.take(ids.flatten())
-        bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
-        return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), flat), " ")
+
+def arc_labels(description: str) -> pa.Array:
+    """The string of every token, by its id."""
+    model = json.loads(description)
+    tokens = {**model["model"]["vocab"], **{t["content"]: t["id"] for t in model["added_tokens"]}}
+    return pa.array(sorted(tokens, key=tokens.get), pa.string())
+
+
+def spell(ids: pa.ListArray, labels: pa.Array) -> pa.Array:
+    """The labels of each list with single spaces between them, special tokens included."""
+    bounds = np.concatenate([[0], np.cumsum(pc.fill_null(pc.list_value_length(ids), 0).to_numpy())])
+    return pc.binary_join(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), labels.take(ids.flatten())), " ")
 
 
 _loaded: dict[str, WordTokenizer] = {}
@@ -220,9 +227,9 @@ def decode(encoded: DataFrame, tokenizer: str) -> DataFrame:
     description = encoded.sparkSession.sparkContext.broadcast(Path(tokenizer).read_text(encoding="utf-8"))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = _tokenizer(description)
+        labels = arc_labels(description.value)
         for batch in batches:
             for part in _pieces(batch, 1):
-                yield pa.RecordBatch.from_arrays([part[0], part[1], model.decode(part[1])], ["doc_id", "ids", "text"])
+                yield pa.RecordBatch.from_arrays([part[0], part[1], spell(part[1], labels)], ["doc_id", "ids", "text"])
 
     return encoded.select("doc_id", "ids").mapInArrow(run, "doc_id bigint, ids array<int>, text string")
