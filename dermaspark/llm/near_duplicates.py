@@ -8,7 +8,7 @@ likeness s agree in some band with probability 1 - (1 - s**ROWS)**BANDS, which
 is above 0.999998 at 0.75. Candidates are confirmed on their full sets.
 
 Documents with equal sets are one node. The nodes that agree in a band are not all
-compared with each other. First a few central ones are compared with the rest,
+compared with each other. First a central one is compared with the rest,
 which joins most groups. Nodes of groups that still span several components
 share common passages without being alike as a whole; among them, two sets can
 only be alike enough if they share one of their rarest shingles, and those that
@@ -30,7 +30,7 @@ from dermaspark.llm.words import NON_SPACE, mix, segments, shingle_sets, split_w
 
 SHINGLE, ROWS, BANDS = 5, 4, 36
 PERCENT = 75
-#: Nodes of a group that are compared with the rest at first; four times as many each time after.
+#: Nodes of a group that are compared with the rest after the first one; four times as many each time after.
 CENTERS = 4
 
 _SEEDS = mix(np.arange(1, ROWS * BANDS + 1, dtype=np.uint64) * np.uint64(0xA0761D6478BD642F))
@@ -198,7 +198,7 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     sets = saved(_sets_of(documents, weight.select(F.col("node").alias("id"), F.xxhash64("node").alias("key"))), "shingles")
     groups = saved(groups.join(weight, "node").select("key", "node", "n_shingles", F.col("n_shingles").alias("rest"), "weight", F.lit(True).alias("central"), F.col("node").alias("component")), "groups")
 
-    links = _links(groups, _centers(groups, CENTERS), sets)
+    links = _links(groups, _centers(groups, 1), sets)
     components = connected_components(links)
     rest = _open(_labelled(groups, components)).select("node", "n_shingles", "weight", "component").distinct()
     groups, centers = _open(_by_rare_shingles(rest, sets)), CENTERS
