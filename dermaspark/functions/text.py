@@ -48,6 +48,16 @@ def ingredient_tokens(col: Column) -> Column:
     return F.when(col.isNull(), empty_strings()).otherwise(cleaned)
 
 
+def cleaned_term(col: Column) -> Column:
+    """A whole ingredient term cleaned like a token: 'Zinc PCA (fine)*' gives 'zinc pca'.
+
+    Commas do not split it, and it is trimmed once more at the end.
+    """
+    no_notes = F.regexp_replace(F.lower(col), r"\([^\n]*?\)", "")
+    spaced = F.trim(F.regexp_replace(no_notes, WS_RUN, " "))
+    return F.trim(F.regexp_replace(spaced, "[^a-z0-9 ]", ""))
+
+
 def clean_title(col: Column) -> Column:
     """Lowercase ASCII letters and single spaces; NULL gives ''."""
     lowered = F.lower(col)

@@ -1,4 +1,4 @@
-"""Shared helpers: catalog order, bounded broadcasts and one-row joins."""
+"""Shared helpers: catalog order and one-row joins."""
 
 from __future__ import annotations
 
@@ -9,31 +9,12 @@ from pyspark.sql import functions as F
 # product fan-out rows apart. Fully identical rows are interchangeable.
 CATALOG_ORDER = ("review_seq", "product_name", "brand_name", "price_usd")
 
-# Default row bound under which a dimension-like side is broadcast.
-DEFAULT_BROADCAST_ROWS = 1_000_000
-
 
 def catalog_order_cols(prefix: str | None = None) -> list[Column]:
     """Ascending sort columns of the catalog order."""
     return [F.col(f"{prefix}.{c}" if prefix else c).asc() for c in CATALOG_ORDER]
 
 
-def row_count_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows (reads at most max_rows + 1)."""
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def sized_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when its row count is proven small.
-
-    Beyond the bound the frame is returned unchanged, so the join falls back to
-    a shuffle join (sort-merge, with adaptive skew splitting).
-    """
-    if row_count_at_most(df, max_rows):
-        return F.broadcast(df)
-    return df
-
-
 def with_one_row(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a single-row aggregate to every row of ``df``.
 

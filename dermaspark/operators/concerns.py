@@ -9,8 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dermaspark.functions.hashing import DEFAULT_DIM, dense_embedding
-from dermaspark.functions.text import ingredient_tokens, python_repr_list
+from dermaspark.functions.text import cleaned_term, ingredient_tokens, python_repr_list
 from dermaspark.operators.matching import contained_pairs
 
 UNKNOWN = "unknown"
@@ -59,13 +58,18 @@ def concern_text(concerns):
     return python_repr_list(concerns)
 
 
-def ingredient_features(texts: DataFrame, dictionary: DataFrame, dim: int = DEFAULT_DIM) -> DataFrame:
-    """Per distinct ingredient text: tokens, concern tags, concern text and embedding."""
-    tagged = tag_concerns(tokenize_ingredients(texts), dictionary)
-    return (
-        tagged.withColumn("concern_text", concern_text(F.col("concerns")))
-        .withColumn("embedding", dense_embedding(F.col("concern_text"), dim))
-    )
+def retag_concerns(token_lists: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """``(ingredients, concerns, gained)`` with terms matched both as they stand and cleaned.
+
+    Tokens keep no punctuation, so a dictionary term with any can only match once it
+    is cleaned in the same way. ``gained`` lists the concerns found only so.
+    """
+    cleaned = dictionary.select(cleaned_term(F.col("term")).alias("term"), "concern")
+    both = dictionary.select("term", "concern").unionByName(cleaned).where("term <> ''").distinct()
+    before = tag_concerns(token_lists, dictionary).select("ingredients", F.col("concerns").alias("_before"))
+    gained = F.array_remove(F.array_except("concerns", "_before"), UNKNOWN)
+    return tag_concerns(token_lists, both).join(before, "ingredients").select(
+        "ingredients", "concerns", gained.alias("gained"))
 
 
 def dead_terms(token_lists: DataFrame, dictionary: DataFrame) -> DataFrame:

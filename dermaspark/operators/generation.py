@@ -10,6 +10,7 @@ recomputation do not repeat paid calls.
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import Callable, Iterator
 
 import pandas as pd
@@ -18,6 +19,7 @@ from pyspark.sql import functions as F
 
 from dermaspark.functions.text import python_repr_list
 from dermaspark.operators.common import catalog_order_cols, with_one_row
+from dermaspark.sources import storage
 
 DEFAULT_SEED = 42
 DEFAULT_EXAMPLES = 3
@@ -79,12 +81,12 @@ def build_prompts(normalized: DataFrame, examples: DataFrame) -> DataFrame:
         "request_id", prompt_text().alias("prompt"), (F.size("ingredients") > 0).alias("has_ingredient_clause"))
 
 
-def batch_generate(prompts: DataFrame, client_factory: Callable[[], object], model_name: str = "model") -> DataFrame:
-    """Answer every distinct prompt once; ``(request_id, prompt, response_text, error, model_name)``.
+def answer_prompts(prompts: DataFrame, client_factory: Callable[[], object], concurrency: int) -> DataFrame:
+    """Answer every distinct prompt once; ``(prompt, response_text, error)``.
 
-    ``client_factory`` is called once per task and must return an object with a
-    ``generate(prompt: str) -> str`` method. A failed call gives NULL
-    ``response_text`` and the error text, never a failed job.
+    The prompts are dealt to ``concurrency`` tasks. ``client_factory`` is called once
+    per task and must return an object with a ``generate(prompt: str) -> str`` method.
+    A failed call gives NULL ``response_text`` and the error text, never a failed job.
     """
 
     def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -100,6 +102,24 @@ def batch_generate(prompts: DataFrame, client_factory: Callable[[], object], mod
                     errors.append(f"{type(exc).__name__}: {exc}")
             yield pd.DataFrame({"prompt": batch["prompt"], "response_text": texts, "error": errors})
 
-    distinct = prompts.select("prompt").distinct()
-    answered = distinct.mapInPandas(call, "prompt string, response_text string, error string")
-    return prompts.select("request_id", "prompt").join(answered, "prompt").withColumn("model_name", F.lit(model_name))
+    dealt = prompts.select("prompt").distinct().repartition(concurrency, "prompt")
+    return dealt.mapInPandas(call, "prompt string, response_text string, error string")
+
+
+def batch_generate(prompts: DataFrame, client_factory: Callable[[], object], location: str,
+                   model_name: str = "model", concurrency: int = 16) -> DataFrame:
+    """One answer or error per request: ``(request_id, prompt, response_text, error, model_name)``.
+
+    Answers are published at ``location`` before they are joined to the requests. A
+    later run with the same ``location`` calls the model only for prompts that have
+    no answer there yet.
+    """
+    spark = prompts.sparkSession
+    asked = prompts.select("prompt").distinct()
+    earlier = [spark.read.parquet(path).where("error IS NULL") for path, _ in storage.published(spark, location)]
+    if earlier:
+        asked = asked.join(reduce(DataFrame.unionByName, earlier), "prompt", "left_anti")
+    new = spark.read.parquet(storage.publish(spark, answer_prompts(asked, client_factory, concurrency), location))
+    answers = reduce(DataFrame.unionByName, earlier, new)
+    return prompts.join(answers, "prompt").select(
+        "request_id", "prompt", "response_text", "error", F.lit(model_name).alias("model_name"))

@@ -7,9 +7,10 @@ share of all reviews does not overload one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from dermaspark.functions.text import trim_ws
 from dermaspark.operators.common import with_one_row
 
 MEANS = (("avg_sentiment", "sentiment_score_norm"),
@@ -18,9 +19,9 @@ MEANS = (("avg_sentiment", "sentiment_score_norm"),
 NORM_COLUMNS = tuple(n for _, n in MEANS)
 
 
-def product_means(rows: DataFrame) -> DataFrame:
-    """Unweighted means over every catalog row of a product (repeats count)."""
-    return rows.groupBy("product_id").agg(
+def product_means(rows: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Unweighted means over every catalog row of a product (repeats count), per value of ``within``."""
+    return rows.groupBy(*within, "product_id").agg(
         F.avg("review_sentiment").alias("avg_sentiment"),
         F.avg("rating").alias("avg_rating"),
         F.avg("is_recommended").alias("recommend_ratio"),
@@ -28,15 +29,15 @@ def product_means(rows: DataFrame) -> DataFrame:
     )
 
 
-def min_max_norms(means: DataFrame) -> DataFrame:
-    """Scale each mean to 0..1 across products; a constant mean gives 0.
+def min_max_norms(means: DataFrame, within: tuple[str, ...] = ()) -> DataFrame:
+    """Scale each mean to 0..1 across products (of the same ``within``); a constant mean gives 0.
 
     Means are compared at 12 decimals, as sums over more rows of equal values
     can differ in the last bit.
     """
-    bounds = means.agg(*[e for m, _ in MEANS for e in (
+    bounds = means.groupBy(*within).agg(*[e for m, _ in MEANS for e in (
         F.min(F.round(m, 12)).alias(f"_lo_{m}"), F.max(F.round(m, 12)).alias(f"_hi_{m}"))])
-    out = with_one_row(means, bounds)
+    out = means.join(bounds, list(within)) if within else with_one_row(means, bounds)
     norms = []
     for m, n in MEANS:
         lo, hi = F.col(f"_lo_{m}"), F.col(f"_hi_{m}")
@@ -81,3 +82,20 @@ def product_profiles(catalog: DataFrame) -> DataFrame:
         "product_id", "_first.product_name", "_first.brand_name", "_first.skin_type", "concerns",
         "avg_sentiment", "avg_rating", "recommend_ratio", "n_rows", *NORM_COLUMNS,
     )
+
+
+def skin_type_leaders(catalog: DataFrame, k: int = 3) -> DataFrame:
+    """The ``k`` best products per skin type and concern, judged by reviewers of that skin type alone.
+
+    The score weighs sentiment 0.3, rating 0.2 and recommendations 0.1, each scaled
+    among the products of the skin type. Rows without a skin type do not count.
+    """
+    rows = catalog.withColumn("skin_type", F.lower(trim_ws(F.col("skin_type")))).where("skin_type <> ''")
+    scored = min_max_norms(product_means(rows, ("skin_type",)), ("skin_type",)).select(
+        "skin_type", "product_id", F.col("n_rows").alias("reviews"),
+        (0.3 * F.col("sentiment_score_norm") + 0.2 * F.col("rating_norm") + 0.1 * F.col("recommend_norm")).alias("score"))
+    concerns = rows.select("skin_type", "product_id", F.explode("concerns").alias("concern")).distinct()
+    best = Window.partitionBy("skin_type", "concern").orderBy(F.round("score", 9).desc(), "product_id")
+    return (concerns.join(scored, ["skin_type", "product_id"])
+            .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
+            .select("skin_type", "concern", "rank", "product_id", "score", "reviews"))

@@ -13,7 +13,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from dermaspark.operators.common import catalog_order_cols
+from dermaspark.functions.text import cleaned_term
+from dermaspark.operators.common import CATALOG_ORDER, catalog_order_cols
 from dermaspark.operators.matching import contained_pairs
 
 SEARCH_COLUMNS = ("product_name", "brand_name", "skin_type", "concerns", "ingredients", "price_usd")
@@ -98,6 +99,36 @@ def multi_ingredient_search(catalog: DataFrame | SearchIndex, request_terms: Dat
     return rt.join(found, "term", "left").select("request_id", "term", "rank", "review_seq", *SEARCH_COLUMNS)
 
 
+def find_products(catalog: DataFrame, terms: DataFrame, k: int = DEFAULT_K) -> DataFrame:
+    """Up to ``k`` different products per term of ``terms``, and how many match in all.
+
+    Terms are cleaned like ingredient tokens, so punctuation does not matter. A
+    product is shown by its first matching row in catalog order; a term without a
+    match gives one row with ``products`` 0. Texts are joined by their hash, and
+    the shown columns only join the ``k`` rows that are kept.
+    """
+    text = F.md5("ingredients").alias("_text")
+    tokens = catalog.select(text, "ingredient_list").distinct().select(
+        "_text", F.explode("ingredient_list").alias("token")).distinct()
+    firsts = catalog.groupBy("product_id", text).agg(
+        F.min(F.struct(*CATALOG_ORDER, "skin_type", "concerns", "ingredients")).alias("_row"))
+    asked = terms.select("term").distinct().withColumn("_cleaned", cleaned_term(F.col("term")))
+
+    texts = (contained_pairs(tokens, "token", asked, "_cleaned").join(tokens, "token")
+             .select("_cleaned", "_text").distinct())
+    order = F.struct(*[F.col(f"_row.{c}") for c in CATALOG_ORDER], "_text").alias("_first")
+    found = (texts.join(firsts.select("product_id", "_text", order), "_text")
+             .groupBy("_cleaned", "product_id").agg(F.min("_first").alias("_first")))
+    counts = found.groupBy("_cleaned").agg(F.count(F.lit(1)).alias("products"))
+    ranked = Window.partitionBy("_cleaned").orderBy("_first", "product_id")
+    top = (found.withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
+           .select("_cleaned", "rank", "product_id", F.col("_first._text").alias("_text"))
+           .join(firsts, ["product_id", "_text"]))
+    return asked.join(counts, "_cleaned", "left").join(top, "_cleaned", "left").select(
+        "term", F.coalesce("products", F.lit(0)).cast("bigint").alias("products"), "rank", "product_id",
+        "_row.review_seq", *[f"_row.{c}" for c in SEARCH_COLUMNS])
+
+
 def term_demand(catalog: DataFrame | SearchIndex, asked: DataFrame) -> DataFrame:
     """Per term: requests asking for it and catalog rows/products that satisfy it.
 

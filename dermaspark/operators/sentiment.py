@@ -15,11 +15,12 @@ Scores depend only on the title text, so each distinct title is scored once.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dermaspark.functions.text import lookup_token, split_ws
-from dermaspark.operators.common import sized_broadcast
 
 CAPS_BOOST = 0.733
 NEGATION_FACTOR = -0.74
@@ -61,8 +62,7 @@ def score_texts(texts: DataFrame, text: str, lexicon: DataFrame, out: str = "sen
         (F.upper(t) != t).alias("has_lower"),
     ).withColumn("token", lookup_token(F.col("raw")))
 
-    lex = sized_broadcast(lexicon_entries(lexicon))
-    joined = staged.join(lex, "token", "left")
+    joined = staged.join(lexicon_entries(lexicon), "token", "left")
 
     w = Window.partitionBy(text).orderBy("pos")
     sign = F.signum(F.col("word_valence"))
@@ -91,9 +91,13 @@ def score_texts(texts: DataFrame, text: str, lexicon: DataFrame, out: str = "sen
 
 
 def attach_sentiment(rows: DataFrame, lexicon: DataFrame, title: str = "review_title",
-                     out: str = "review_sentiment") -> DataFrame:
-    """Add ``out`` to ``rows`` from their title; NULL or blank titles score 0."""
-    scores = score_texts(rows, title, lexicon, "_score")
+                     out: str = "review_sentiment", save: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """Add ``out`` to ``rows`` from their title; NULL or blank titles score 0.
+
+    ``save`` may write the scores of the distinct titles and read them back: the
+    join then stands alone, so that Spark can split a title that many rows share.
+    """
+    scores = save(score_texts(rows, title, lexicon, "_score"))
     return (
         rows.join(scores, title, "left")
         .withColumn(out, F.coalesce(F.col("_score"), F.lit(0.0)))

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from dermaspark.functions.text import clean_title
-from dermaspark.operators.common import sized_broadcast
 from dermaspark.operators.sentiment import ALPHA
 
 POLAR_THRESHOLD = 0.05
@@ -29,8 +28,7 @@ def polar_words(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
         "review_seq", "is_recommended",
         F.explode(F.split(clean_title(F.col("review_title")), " ")).alias("word"),
     ).where(F.col("word") != "")
-    valences = sized_broadcast(
-        lexicon.where(F.col("kind") == "word").groupBy("token").agg(F.max("valence").alias("valence")))
+    valences = lexicon.where(F.col("kind") == "word").groupBy("token").agg(F.max("valence").alias("valence"))
     v = F.coalesce(F.col("valence"), F.lit(0.0))
     score = v / F.sqrt(v * v + F.lit(ALPHA))
     scored = words.join(valences, words["word"] == valences["token"], "left")
@@ -43,7 +41,7 @@ def polar_words(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 def polar_word_counts(polar: DataFrame, lexicon: DataFrame, top_n: int = DEFAULT_TOP_N) -> DataFrame:
     """Top ``top_n`` words per polarity by occurrences, stop words removed."""
-    stops = sized_broadcast(lexicon.where(F.col("kind") == "stop").select(F.col("token").alias("word")).distinct())
+    stops = lexicon.where(F.col("kind") == "stop").select(F.col("token").alias("word")).distinct()
     counts = polar.join(stops, "word", "left_anti").groupBy("polarity", "word").agg(
         F.count(F.lit(1)).alias("occurrences"))
     w = Window.partitionBy("polarity").orderBy(F.col("occurrences").desc(), F.col("word").asc())

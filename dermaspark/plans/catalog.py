@@ -1,17 +1,18 @@
-"""Catalog build: the whole review-level catalog as one lazy plan and a write.
-
-Plan shape. Ingredient tokens and concern tags are computed once per distinct
-ingredient text (product-sized) and ride along the single review x product
-join; embeddings are keyed by concern set, a table with one row per distinct
-set, attached by a join that adaptive execution broadcasts after measuring
-it. Sentiment is scored once per distinct title, on the review side before the
-product join. Product means use partial aggregation, the min/max bounds are a
-one-row aggregate, and the per-product norms are joined back on the product
-partitioning (broadcast when the product table is small).
+"""Catalog build: the whole review-level catalog, saved in steps.
+
+Ingredient tokens and concern tags are computed once per distinct ingredient text
+(product-sized) and ride along the single review x product join; sentiment is
+scored once per distinct title. A build saves the title scores, the joined rows
+and the product scores one after another, so that every join reads saved tables
+and stands alone: adaptive execution then broadcasts its small side or splits a
+product or title that holds a large share of the reviews. Embeddings are attached
+last, by concern set.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,10 +57,19 @@ def enrich_ingredients(rows: DataFrame, products: DataFrame, dictionary: DataFra
     return tagged.join(emb.select("concerns", "embedding"), "concerns", "left")
 
 
+def scored_rows(reviews: DataFrame, products: DataFrame, tags: DataFrame, lexicon: DataFrame,
+                category: str = DEFAULT_CATEGORY, save: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """Catalog rows with title sentiment, ingredient tokens and concerns, before norms and embeddings."""
+    titled = attach_sentiment(reviews.where(F.col("review_title").isNotNull()), lexicon, save=save)
+    return base_catalog(titled, products.join(tags, "ingredients", "left"), category,
+                        extra=("ingredient_list", "concerns"), review_extra=("review_sentiment",))
+
+
 def catalog_frame(reviews: DataFrame, products: DataFrame, dictionary_lines: DataFrame,
                   lexicon: DataFrame, category: str = DEFAULT_CATEGORY, dim: int = DEFAULT_DIM,
-                  dictionary: DataFrame | None = None) -> DataFrame:
-    """The full catalog as a lazy DataFrame (see the module docstring).
+                  dictionary: DataFrame | None = None,
+                  save: Callable[[DataFrame], DataFrame] = lambda df: df) -> DataFrame:
+    """The full catalog (see the module docstring), lazy unless ``save`` writes its steps.
 
     ``dictionary`` may pass an already parsed (and persisted) term table.
     """
@@ -67,14 +77,8 @@ def catalog_frame(reviews: DataFrame, products: DataFrame, dictionary_lines: Dat
         dictionary = parse_dictionary(dictionary_lines)
     tags = ingredient_tags(products, dictionary)
     emb = concern_embeddings(tags, dim)
-    product_side = products.join(tags, "ingredients", "left")
-    # Titles are scored on the review side first, so the review rows are
-    # shuffled by title once and then by product id once: the product join,
-    # the per-product aggregate and the norms join share that partitioning.
-    titled = attach_sentiment(reviews.where(F.col("review_title").isNotNull()), lexicon)
-    scored = base_catalog(titled, product_side, category, extra=("ingredient_list", "concerns"),
-                          review_extra=("review_sentiment",))
-    normed = attach_norms(scored, product_scores(scored))
+    scored = save(scored_rows(reviews, products, tags, lexicon, category, save))
+    normed = attach_norms(scored, save(product_scores(scored)))
     # One row per distinct concern set: adaptive execution broadcasts it at run time.
     with_emb = normed.join(emb.select("concerns", "embedding"), "concerns", "left")
     return with_emb.select(*CATALOG_COLUMNS)
@@ -108,9 +112,11 @@ def build_catalog(inputs: Inputs, location: str, category: str = DEFAULT_CATEGOR
         shards = [r[0] for r in reviews.select("shard").distinct().collect() if r[0] is not None]
     dictionary = parse_dictionary(inputs.dictionary_lines()).persist()
     try:
-        frame = catalog_frame(reviews, inputs.products(), inputs.dictionary_lines(), inputs.lexicon(), category,
-                              dictionary=dictionary)
-        path = storage.publish(spark, frame, location, {"kind": "catalog", "shards": sorted(int(s) for s in shards)})
+        with storage.steps(spark, location) as save:
+            frame = catalog_frame(reviews, inputs.products(), inputs.dictionary_lines(), inputs.lexicon(), category,
+                                  dictionary=dictionary, save=save)
+            path = storage.publish(spark, frame, location,
+                                   {"kind": "catalog", "shards": sorted(int(s) for s in shards)})
     finally:
         dictionary.unpersist()
     return spark.read.parquet(path)
@@ -154,15 +160,14 @@ def append_review_shard(inputs: Inputs, location: str, shard: int, category: str
     tags = ingredient_tags(products, dictionary)
     emb = concern_embeddings(tags)
     new_reviews = inputs.reviews().where(F.col("shard") == F.lit(int(shard)))
-    titled = attach_sentiment(new_reviews.where(F.col("review_title").isNotNull()), inputs.lexicon())
-    new_base = base_catalog(titled, products.join(tags, "ingredients", "left"), category,
-                            extra=("ingredient_list", "concerns"), review_extra=("review_sentiment",))
-    new_rows = new_base.join(emb.select("concerns", "embedding"), "concerns", "left")
-
     unnormed = [c for c in CATALOG_COLUMNS if c not in NORM_COLUMNS]
-    rows = spark.read.parquet(path).select(*unnormed).unionByName(new_rows.select(*unnormed))
-    normed = attach_norms(rows, product_scores(rows)).select(*CATALOG_COLUMNS)
-    new_path = storage.publish(spark, normed, location, {"kind": "catalog", "shards": sorted(applied | {int(shard)})})
+    with storage.steps(spark, location) as save:
+        new_base = save(scored_rows(new_reviews, products, tags, inputs.lexicon(), category, save))
+        new_rows = new_base.join(emb.select("concerns", "embedding"), "concerns", "left")
+        rows = spark.read.parquet(path).select(*unnormed).unionByName(new_rows.select(*unnormed))
+        normed = attach_norms(rows, save(product_scores(rows))).select(*CATALOG_COLUMNS)
+        new_path = storage.publish(spark, normed, location,
+                                   {"kind": "catalog", "shards": sorted(applied | {int(shard)})})
     return spark.read.parquet(new_path)
 
 

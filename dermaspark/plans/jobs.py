@@ -19,6 +19,7 @@ from dermaspark.operators import requests as request_ops
 from dermaspark.operators.common import materialize
 from dermaspark.operators.scores import (attach_norms, first_attributes, product_means, product_profiles,
                                          product_scores)
+from dermaspark.operators.scores import skin_type_leaders as leaders_by_skin_type
 from dermaspark.operators.sentiment import attach_sentiment
 from dermaspark.functions.hashing import dense_embedding
 from dermaspark.plans import catalog as catalog_plan
@@ -203,12 +204,29 @@ def concern_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return concern_ops.coverage(saved_catalog(spark, folder))
 
 
-def min_rating_filter(spark: SparkSession, folder: str, min_rating: float = 4.0) -> DataFrame:
+def min_rating_filter(spark: SparkSession, folder: str, min_rating: float = 0.0) -> DataFrame:
     """Catalog rows whose review rating is at least ``min_rating``."""
     cat = saved_catalog(spark, folder)
     return cat.where(F.col("rating") >= F.lit(min_rating)).select("review_seq", "product_id", "product_name", "rating")
 
 
+def well_rated_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Catalog rows rated four stars or more."""
+    return min_rating_filter(spark, folder, 4.0)
+
+
+def retag_concerns(spark: SparkSession, folder: str) -> DataFrame:
+    """Concern tags per ingredient text with punctuated dictionary terms cleaned first, and what that adds."""
+    i = Inputs(spark, folder)
+    return concern_ops.retag_concerns(concern_ops.tokenize_ingredients(i.products()),
+                                      dictionary_ops.parse_dictionary(i.dictionary_lines()))
+
+
+def skin_type_leaders(spark: SparkSession, folder: str) -> DataFrame:
+    """Per skin type and concern, the three products that reviewers with that skin type rate best."""
+    return leaders_by_skin_type(saved_catalog(spark, folder))
+
+
 def product_profiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """One browsing row per catalog product: first attributes, concern tags, means and norms."""
     return product_profiles(saved_catalog(spark, folder))
@@ -341,6 +359,11 @@ def multi_ingredient_search(spark: SparkSession, folder: str) -> DataFrame:
     return search.multi_ingredient_search(saved_search_index(spark, folder), _request_terms(_api(spark, folder)))
 
 
+def find_products(spark: SparkSession, folder: str) -> DataFrame:
+    """Per requested ingredient term: up to three different products containing it, however it is punctuated."""
+    return search.find_products(saved_catalog(spark, folder), _request_terms(normalize_requests(spark, folder)))
+
+
 def ingredient_term_demand(spark: SparkSession, folder: str) -> DataFrame:
     """Per requested ingredient term: requests asking for it, catalog rows and products containing it."""
     asked = _request_terms(normalize_requests(spark, folder))

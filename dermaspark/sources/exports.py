@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dermaspark.sources import schemas
+from dermaspark.sources import schemas, storage
 
 # Field texts read as missing: pandas' default missing-value markers, so that
 # exports read here match how they read elsewhere. The empty string comes first.
@@ -35,10 +35,7 @@ def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
         if field.name in present:
             text = F.col(f"`{field.name}`")
             value = F.when(text.isin(*NA_MARKERS), F.lit(None)).otherwise(text)
-            if isinstance(field.dataType, T.StringType):
-                cols.append(F.when(text.isin(*NA_MARKERS[1:]), F.lit(None)).otherwise(text).alias(field.name))
-            else:
-                cols.append(value.try_cast(field.dataType).alias(field.name))
+            cols.append(value.try_cast(field.dataType).alias(field.name))
         else:
             cols.append(F.lit(None).cast(field.dataType).alias(field.name))
     return raw.select(*cols)
@@ -60,12 +57,20 @@ def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_review_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """Union of review shard files in list order; ``shard`` is the 1-based position
-    in ``paths`` unless the file carries its own ``shard`` column."""
+    """Union of review shard files in list order, with ``row_no``, the record's position in its file.
+
+    ``shard`` is the 1-based position in ``paths`` and ``review_seq`` grows with shard
+    and position, unless the file carries its own. Each path must be a single file:
+    one task reads it from start to end, and the position is what the lower 33 bits of
+    Spark's row id count in a task. Save the result before anything joins on the numbers.
+    """
     frames = []
     for i, p in enumerate(paths, start=1):
         df = read_export_csv(spark, p, schemas.REVIEWS)
-        frames.append(df.withColumn("shard", F.coalesce(F.col("shard"), F.lit(i))))
+        row_no = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
+        numbered = df.withColumn("shard", F.coalesce(F.col("shard"), F.lit(i))).withColumn("row_no", row_no)
+        own = F.shiftleft(F.col("shard").cast("bigint"), 34) + F.col("row_no")
+        frames.append(numbered.withColumn("review_seq", F.coalesce("review_seq", own)))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
 
 
@@ -82,6 +87,11 @@ def read_dictionary_files(spark: SparkSession, path: str) -> DataFrame:
     return lines.select("source_file", (F.col("i") + 1).cast("bigint").alias("line_no"), "line")
 
 
+def convert_review_exports(spark: SparkSession, paths: list[str], location: str) -> DataFrame:
+    """Publish CSV review exports as one typed, numbered review table at ``location`` and return it."""
+    return spark.read.parquet(storage.publish(spark, read_review_shards(spark, paths), location))
+
+
 def convert_exports(spark: SparkSession, products_csv: str, review_csvs: list[str], dictionary_path: str,
                     out_folder: str) -> None:
     """Write the raw exports as the Parquet input folder every job reads.
@@ -94,7 +104,7 @@ def convert_exports(spark: SparkSession, products_csv: str, review_csvs: list[st
     """
     base = out_folder.rstrip("/")
     read_products_csv(spark, products_csv).write.mode("errorifexists").parquet(f"{base}/products.parquet")
-    (read_review_shards(spark, review_csvs).sortWithinPartitions("shard", "review_seq")
+    (read_review_shards(spark, review_csvs).drop("row_no").sortWithinPartitions("shard", "review_seq")
      .write.mode("errorifexists").parquet(f"{base}/reviews.parquet"))
     read_dictionary_files(spark, dictionary_path).write.mode("errorifexists").parquet(
         f"{base}/dictionary_lines.parquet")

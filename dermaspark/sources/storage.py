@@ -16,6 +16,8 @@ import re
 import tempfile
 import time
 import uuid
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -153,6 +155,30 @@ def publish(spark: SparkSession, df: DataFrame, location: str, metadata: dict |
     return data
 
 
+@contextmanager
+def steps(spark: SparkSession, location: str) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that writes a DataFrame below ``location`` and reads it back.
+
+    A long job saves its intermediate tables so: each is computed once, survives
+    lost executors, and has a known size in later joins. They are removed when the
+    block ends.
+    """
+    base = f"{location.rstrip('/')}/steps-{new_version_id()}"
+    saved: list[str] = []
+
+    def save(df: DataFrame) -> DataFrame:
+        path = f"{base}/{len(saved)}"
+        saved.append(path)
+        df.write.mode("errorifexists").parquet(path)
+        return spark.read.parquet(path)
+
+    try:
+        yield save
+    finally:
+        fs, p = _fs(spark, base)
+        fs.delete(p, True)
+
+
 def read_latest(spark: SparkSession, location: str, fmt: str = "parquet", schema=None) -> DataFrame:
     """Rows of the newest published version at ``location``."""
     found = latest(spark, location)

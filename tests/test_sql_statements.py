@@ -29,7 +29,7 @@ CASES = {
     "embed_queries": jobs.embed_queries,
     "candidate_pool": jobs.candidate_pool,
     "recommend": jobs.recommend,
-    "min_rating_filter": jobs.min_rating_filter,
+    "min_rating_filter": jobs.well_rated_reviews,
     "recommend_strict": jobs.recommend_strict,
     "ingredient_filter": jobs.ingredient_filter,
     "build_catalog": jobs.refresh_catalog_snapshot,
