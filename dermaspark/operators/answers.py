@@ -46,7 +46,10 @@ def _field_text(item, name: str):
 
 
 def flatten_answers(parsed: DataFrame) -> DataFrame:
-    """One row per suggested product; failures give one row with NULL fields."""
+    """One row per suggested product; failures give one row with NULL fields.
+
+    A null in a list of concerns is kept as the text ``null``.
+    """
     v = F.parse_json(F.col("answer"))
     kind = F.schema_of_variant(v)
     staged = parsed.select(
@@ -63,7 +66,7 @@ def flatten_answers(parsed: DataFrame) -> DataFrame:
         "request_id", F.expr("posexplode(cast(_v as array<variant>))").alias("pos", "item"))
     is_obj = F.schema_of_variant(F.col("item")).startswith("OBJECT")
     concerns_list = F.try_variant_get(F.col("item"), "$.concerns", "array<string>")
-    concerns = F.when(concerns_list.isNotNull(), F.array_join(concerns_list, ", ")).otherwise(
+    concerns = F.when(concerns_list.isNotNull(), F.array_join(concerns_list, ", ", "null")).otherwise(
         _field_text(F.col("item"), "concerns"))
     fields = []
     for f in ITEM_FIELDS:

@@ -11,12 +11,11 @@ from __future__ import annotations
 from typing import Callable
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dermaspark.functions.hashing import dense_to_sparse
-from dermaspark.functions.text import python_repr_list
 from dermaspark.operators import retrieval
 
 DEFAULT_BATCH = 32
@@ -24,26 +23,15 @@ DEFAULT_BATCH = 32
 PredictFn = Callable[[np.ndarray], np.ndarray]
 
 
-def embed_texts(texts: DataFrame, text_col: str, make_predict_fn: Callable[[], PredictFn],
-                batch_size: int = DEFAULT_BATCH) -> DataFrame:
-    """``(text_col, embedding)`` per distinct text.
+def text_encoder(make_predict_fn: Callable[[], PredictFn], batch_size: int = DEFAULT_BATCH) -> Callable[[Column], Column]:
+    """The model as a function from a text column to its embedding.
 
     ``make_predict_fn`` is called once per Python worker and returns a function
     mapping a 1-d array of strings to a 2-d float array (one row per text).
     """
     from pyspark.ml.functions import predict_batch_udf
 
-    encode = predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
-    distinct = texts.select(text_col).where(F.col(text_col).isNotNull()).distinct()
-    return distinct.withColumn("embedding", encode(F.col(text_col)))
-
-
-def reembed_catalog(catalog: DataFrame, make_predict_fn: Callable[[], PredictFn],
-                    batch_size: int = DEFAULT_BATCH) -> DataFrame:
-    """The catalog with ``embedding`` replaced by the model's embedding of its concern text."""
-    with_text = catalog.withColumn("_concern_text", python_repr_list(F.col("concerns")))
-    vectors = embed_texts(with_text, "_concern_text", make_predict_fn, batch_size)
-    return with_text.drop("embedding").join(vectors, "_concern_text").drop("_concern_text")
+    return predict_batch_udf(make_predict_fn, return_type=T.ArrayType(T.FloatType()), batch_size=batch_size)
 
 
 def recommend_with_encoder(requests: DataFrame, catalog: DataFrame, make_predict_fn: Callable[[], PredictFn],
@@ -54,8 +42,9 @@ def recommend_with_encoder(requests: DataFrame, catalog: DataFrame, make_predict
     Ranking rules are those of ``retrieval.recommend_rows``; only the vectors
     change.
     """
-    cat = reembed_catalog(catalog, make_predict_fn, batch_size)
-    reqs = requests.withColumn("terms_key", F.to_json("terms"))
-    qv = embed_texts(reqs, "query_text", make_predict_fn, batch_size)
-    pools = retrieval.exact_pools(reqs, cat, pool, query_entries=dense_to_sparse(qv, "query_text", "embedding"))
-    return retrieval.recommend_rows(requests, cat, pool, top_k, pools=pools)
+    encode = text_encoder(make_predict_fn, batch_size)
+    index = retrieval.index_of(catalog, pool, encode)
+    texts = requests.select("query_text").where("query_text IS NOT NULL").distinct()
+    vectors = texts.withColumn("embedding", encode(F.col("query_text")))
+    pools = retrieval.exact_pools(requests, index, pool, query_entries=dense_to_sparse(vectors, "query_text", "embedding"))
+    return retrieval.recommend_rows(requests, index, pool, top_k, pools=pools)

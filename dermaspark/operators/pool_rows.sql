@@ -12,7 +12,7 @@ WITH qe AS (
     FROM qe, catalog_rows r
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY request_id
-                                 ORDER BY sim_score DESC, review_seq, product_name, brand_name, price_usd) AS pool_rank
+                                 ORDER BY round(sim_score, 12) DESC, review_seq, product_name, brand_name, price_usd) AS pool_rank
     FROM scored
 )
 SELECT * FROM ranked WHERE pool_rank <= 100

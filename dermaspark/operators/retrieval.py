@@ -24,12 +24,13 @@ never rescans the catalog.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dermaspark.functions.hashing import DEFAULT_DIM, dense_to_sparse, sparse_entries
+from dermaspark.functions.hashing import DEFAULT_DIM, dense_embedding, dense_to_sparse, sparse_entries
 from dermaspark.functions.text import contains_any, python_repr_list
 from dermaspark.operators.common import CATALOG_ORDER, catalog_order_cols, materialize
 
@@ -48,10 +49,13 @@ def with_set_key(catalog: DataFrame) -> DataFrame:
     return catalog.withColumn("set_key", python_repr_list(F.col("concerns")))
 
 
-def set_vectors(catalog: DataFrame) -> DataFrame:
-    """``(set_key, n_rows, embedding)`` per distinct concern set of the catalog."""
-    return with_set_key(catalog).groupBy("set_key").agg(
-        F.count(F.lit(1)).alias("n_rows"), F.first("embedding").alias("embedding"))
+def set_vectors(catalog: DataFrame, encode: Callable[[Column], Column] = dense_embedding) -> DataFrame:
+    """``(set_key, n_rows, embedding)`` per distinct concern set of the catalog.
+
+    ``encode`` runs once per set, so no embedding of the catalog's rows is read.
+    """
+    sets = with_set_key(catalog).groupBy("set_key").agg(F.count(F.lit(1)).alias("n_rows"))
+    return sets.withColumn("embedding", encode(F.col("set_key")))
 
 
 def set_heads(catalog: DataFrame, pool: int = POOL_SIZE) -> DataFrame:
@@ -86,10 +90,11 @@ class RetrievalIndex:
         return {"sets": self.sets, "heads": self.heads, "first_rows": self.first_rows}
 
 
-def index_of(catalog: DataFrame, pool: int = POOL_SIZE) -> RetrievalIndex:
+def index_of(catalog: DataFrame, pool: int = POOL_SIZE,
+             encode: Callable[[Column], Column] = dense_embedding) -> RetrievalIndex:
     """The retrieval index of a catalog, as lazy DataFrames."""
     first_rows = with_set_key(catalog).select("set_key", *ROW_FIELDS).orderBy(*catalog_order_cols()).limit(2 * pool)
-    return RetrievalIndex(set_vectors(catalog), set_heads(catalog, pool), first_rows, pool)
+    return RetrievalIndex(set_vectors(catalog, encode), set_heads(catalog, pool), first_rows, pool)
 
 
 def cosine_pairs(query_entries: DataFrame, set_entries: DataFrame) -> DataFrame:
@@ -150,6 +155,11 @@ def exact_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool: i
     return rank_pool(positive.unionByName(zero), pool)
 
 
+def similarity_order() -> Column:
+    """``sim`` without its last bits, in which equal cosines can differ."""
+    return F.round("sim", 12)
+
+
 def candidate_rows(sized: DataFrame, index: RetrievalIndex, pool: int) -> DataFrame:
     """Rows of scored sets that can still enter each query's pool.
 
@@ -157,10 +167,11 @@ def candidate_rows(sized: DataFrame, index: RetrievalIndex, pool: int) -> DataFr
     if strictly better sets hold fewer than ``pool`` rows (tied sets all stay),
     and it contributes only its first ``pool - rows in better sets`` rows.
     """
-    by_sim = Window.partitionBy("query_text").orderBy(F.col("sim").desc()).rangeBetween(Window.unboundedPreceding, 0)
-    ties = Window.partitionBy("query_text", "sim")
+    by_sim = Window.partitionBy("query_text").orderBy(F.col("_order").desc()).rangeBetween(Window.unboundedPreceding, 0)
+    ties = Window.partitionBy("query_text", "_order")
     kept = (
-        sized.withColumn("_better", F.sum("n_rows").over(by_sim) - F.sum("n_rows").over(ties))
+        sized.withColumn("_order", similarity_order())
+        .withColumn("_better", F.sum("n_rows").over(by_sim) - F.sum("n_rows").over(ties))
         .where(F.col("_better") < pool)
         .select("query_text", "set_key", "sim", "_better")
     )
@@ -173,7 +184,7 @@ def candidate_rows(sized: DataFrame, index: RetrievalIndex, pool: int) -> DataFr
 
 def rank_pool(cands: DataFrame, pool: int) -> DataFrame:
     """Number candidates per query by (sim desc, catalog order) and keep ``pool``."""
-    w = Window.partitionBy("query_text").orderBy(F.col("sim").desc(), *catalog_order_cols())
+    w = Window.partitionBy("query_text").orderBy(similarity_order().desc(), *catalog_order_cols())
     return (
         cands.withColumn("pool_rank", F.row_number().over(w))
         .where(F.col("pool_rank") <= pool)
@@ -248,6 +259,6 @@ def request_pools(requests: DataFrame, catalog: DataFrame | RetrievalIndex, pool
 
 
 def first_row_per_product(catalog: DataFrame) -> DataFrame:
-    """One catalog row per product: the first in catalog order."""
-    first = F.min(F.struct(*[F.col(c) for c in CATALOG_ORDER], F.struct(*catalog.columns).alias("_row")))
+    """What ranking reads of one catalog row per product: the first in catalog order."""
+    first = F.min(F.struct(*[F.col(c) for c in CATALOG_ORDER], F.struct(*ROW_FIELDS).alias("_row")))
     return catalog.groupBy("product_id").agg(first.alias("_f")).select("_f._row.*")

@@ -121,6 +121,16 @@ def published(spark: SparkSession, location: str) -> list[tuple[str, dict]]:
     return out
 
 
+def _batch_marker(location: str, batch_id: int) -> str:
+    return f"{location.rstrip('/')}/{MARKERS}/batch-{batch_id:012d}.json"
+
+
+def batch_output(spark: SparkSession, location: str, batch_id: int) -> str | None:
+    """Where the output of a stream micro-batch lies, or None before it is published."""
+    marker = _batch_marker(location, batch_id)
+    return json.loads(read_text(spark, marker))["path"] if exists(spark, marker) else None
+
+
 def publish_batch(spark: SparkSession, df: DataFrame, location: str, batch_id: int) -> None:
     """Publish the output of one stream micro-batch exactly once.
 
@@ -128,7 +138,7 @@ def publish_batch(spark: SparkSession, df: DataFrame, location: str, batch_id: i
     after a failure is skipped when its output is already published; output of
     an attempt that died before publishing stays invisible.
     """
-    marker = f"{location.rstrip('/')}/{MARKERS}/batch-{batch_id:012d}.json"
+    marker = _batch_marker(location, batch_id)
     if exists(spark, marker):
         return
     data = f"{location.rstrip('/')}/batch-{batch_id:012d}-{uuid.uuid4().hex[:8]}"

@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from dermaspark.sources import schemas
 
+#: Session setting that names the version of the input tables for all jobs.
+VERSION_SETTING = "spark.dermaspark.inputVersion"
+
 
 def nan_to_null(df: DataFrame, columns) -> DataFrame:
     """Replace NaN by NULL in the given double columns, keeping column order."""
@@ -25,8 +28,9 @@ class Inputs:
     """The raw tables of one data set, stored as ``<folder>/<name>.parquet``.
 
     ``version`` optionally names the data set's version (for example an export
-    date). When given, derived snapshots are keyed by it instead of by a listing
-    of the input files, which is slow on object stores holding many files.
+    date); by default it is the session's ``VERSION_SETTING``. When there is one,
+    derived snapshots are keyed by it instead of by a listing of the input files,
+    which is slow on object stores holding many files.
     """
 
     spark: SparkSession
@@ -37,8 +41,9 @@ class Inputs:
         """Key of derived tables: the caller's version, else a hash of the files' listing."""
         from dermaspark.sources import storage
 
-        if self.version is not None:
-            return hashlib.md5(f"{self.folder.rstrip('/')}@{self.version}".encode("utf-8")).hexdigest()[:16]
+        version = self.version or self.spark.conf.get(VERSION_SETTING, None)
+        if version:
+            return hashlib.md5(f"{self.folder.rstrip('/')}@{version}".encode("utf-8")).hexdigest()[:16]
         return storage.input_fingerprint(self.spark, [self.path(n) for n in names])
 
     def path(self, name: str) -> str:

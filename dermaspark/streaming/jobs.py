@@ -76,31 +76,30 @@ def streaming_product_scores(spark: SparkSession, folder: str) -> DataFrame:
     lexicon = inputs.lexicon()
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        marker = f"{storage.MARKERS}/batch-{batch_id:012d}.json"
-        if not storage.exists(spark, f"{loc}/totals/{marker}"):
+        if not storage.batch_output(spark, f"{loc}/totals", batch_id):
             typed = nan_to_null(batch, schemas.NAN_COLUMNS["reviews"])
             rows = attach_sentiment(catalog_ops.base_catalog(typed, products), lexicon)
             partial = rows.groupBy("product_id").agg(
                 F.sum("review_sentiment").alias("sum_sentiment"), F.sum("rating").alias("sum_rating"),
                 F.sum("is_recommended").alias("sum_recommend"), F.count(F.lit(1)).alias("n_rows"))
-            earlier = [p for p, m in storage.published(spark, f"{loc}/totals") if m["batch_id"] < batch_id]
+            earlier = storage.latest(spark, f"{loc}/totals")
             if earlier:
-                partial = spark.read.schema(TOTALS_SCHEMA).parquet(earlier[-1]).unionByName(partial)
+                partial = spark.read.schema(TOTALS_SCHEMA).parquet(earlier[0]).unionByName(partial)
             totals = partial.groupBy("product_id").agg(
                 *[F.sum(c).alias(c) for c in ("sum_sentiment", "sum_rating", "sum_recommend", "n_rows")])
             storage.publish_batch(spark, totals, f"{loc}/totals", batch_id)
-        if not storage.exists(spark, f"{loc}/scores/{marker}"):
-            mine = [p for p, m in storage.published(spark, f"{loc}/totals") if m["batch_id"] == batch_id][0]
+        if not storage.batch_output(spark, f"{loc}/scores", batch_id):
+            mine = storage.batch_output(spark, f"{loc}/totals", batch_id)
             storage.publish_batch(spark, current_scores(spark.read.schema(TOTALS_SCHEMA).parquet(mine)),
                                   f"{loc}/scores", batch_id)
 
     run_until_caught_up(stream_table(spark, folder, "reviews").writeStream.foreachBatch(per_batch),
                         f"{loc}/checkpoint")
-    done = storage.published(spark, f"{loc}/totals")
+    done = storage.latest(spark, f"{loc}/totals")
     if not done:
         return spark.createDataFrame([], "product_id string, sentiment_score_norm double, rating_norm double, "
                                          "recommend_norm double")
-    return current_scores(spark.read.schema(TOTALS_SCHEMA).parquet(done[-1][0]))
+    return current_scores(spark.read.schema(TOTALS_SCHEMA).parquet(done[0]))
 
 
 def current_scores(totals: DataFrame) -> DataFrame:
@@ -129,9 +128,13 @@ def streaming_recommend(spark: SparkSession, folder: str, catalog=None) -> DataF
     requests = stream_table(spark, folder, "requests").dropDuplicates(["request_id"])
 
     def per_batch(batch: DataFrame, batch_id: int) -> None:
-        reqs = request_ops.ranking_requests(request_ops.normalize_api(batch))
-        rows = retrieval.recommend_rows(reqs, catalog).select(*RECOMMEND_COLUMNS)
-        storage.publish_batch(spark, rows, f"{loc}/answers", batch_id)
+        batch = batch.persist()  # ranking reads it more than once, and de-duplication should run once
+        try:
+            reqs = request_ops.ranking_requests(request_ops.normalize_api(batch))
+            rows = retrieval.recommend_rows(reqs, catalog).select(*RECOMMEND_COLUMNS)
+            storage.publish_batch(spark, rows, f"{loc}/answers", batch_id)
+        finally:
+            batch.unpersist()
 
     run_until_caught_up(requests.writeStream.foreachBatch(per_batch), f"{loc}/checkpoint")
     return _union_published(spark, f"{loc}/answers", RECOMMEND_SCHEMA)

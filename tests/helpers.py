@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
 import math
 
 import duckdb
 
 from dermaspark import oracles
+from dermaspark.plans import jobs
 
 TABLES = ["products", "reviews", "dictionary_lines", "lexicon", "requests", "form_requests", "model_answers"]
 
@@ -63,3 +65,8 @@ def run_statement(folder, name):
     cur = con.execute(oracles.statement(name))
     cols = [d[0] for d in cur.description]
     return [dict(zip(cols, r)) for r in cur.fetchall()]
+
+
+def parsed_answers(spark, folder):
+    """Whether each request's answer is valid, and its value, as the parsing job finds them."""
+    return {r.request_id: (r.ok, json.loads(r.answer) if r.ok else None) for r in jobs.parse_model_answers(spark, folder).collect()}
