@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -122,12 +123,12 @@ def stretches(text: str) -> Iterator[Stretch]:
     for found in _STRETCH.finditer(text):
         own = found[0]
         edges = [0, *(m.end() for m in _UNIT.finditer(own))]
-        place = {edge: i for i, edge in enumerate(edges)}
         out = Stretch(found.start(), edges)
         for i, start in enumerate(edges[:-1]):
             for kind, form in enumerate(_FORMS):
                 longest = form.match(own, start, edges[min(i + LONGEST, len(edges) - 1)])
-                for j in range(place.get(longest.end(), 0) if longest else 0, i, -1):
+                # The longest match can end inside a unit, such as the next number.
+                for j in range(bisect_right(edges, longest.end()) - 1 if longest else 0, i, -1):
                     if _valid(kind, form, own[start : edges[j]]):
                         out.segments.append((i, j, kind))
                         out.features.append(_features(own, start, edges[j]))

@@ -120,6 +120,16 @@ def test_personal_data_and_redaction(spark):
     assert clean[2] is None and clean[1] == "é [email] 10.0.0.300 [ip] [phone] or [card]"
 
 
+def test_adjacent_card_numbers_are_all_found(spark):
+    first, second = "7536784127813050", "4845168114407329"  # made up for the test, like all numbers below
+    alone = [(i, f"paid by {n} today") for i, n in enumerate([first, second, "4111111111111111", "5500000000000004"])]
+    docs = documents(spark, [*alone, (10, f"from {first} {second} to"), (11, f"card {second} 2024 x")])
+    got = {r.doc_id: [(s.kind, s.start, s.end) for s in r.spans] for r in personal_data.find_personal_data(docs).where("doc_id >= 10").collect()}
+    assert got == {10: [("card", 5, 21), ("card", 22, 38)], 11: [("card", 5, 21)]}
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).where("doc_id >= 10").collect()}
+    assert clean == {10: "from [card] [card] to", 11: "card [card] 2024 x"}
+
+
 @pytest.mark.parametrize("score,label,column", [
     (lambda d, n: quality.score_quality(d, n, ["doc_id"]), "quality", "_score"), (toxicity.score_toxicity, "toxic", "score")])
 def test_classifiers_on_held_out_documents(spark, data_dir, score, label, column):
