@@ -4,7 +4,8 @@ Fixed forms are found by patterns. A semi-Markov conditional random field adds w
 they miss, such as two card numbers in a row. It looks at stretches of words with
 digits or ``@``, scores every candidate segment of bounded length by features of the
 whole span, and chooses boundaries and kinds together by dynamic programming. It
-learns from the fixed forms in a bounded sample of documents.
+learns from the fixed forms in a bounded sample: up to ``TRAINING_STRETCHES``
+different stretches out of up to ``TRAINING_TEXTS`` documents.
 """
 
 from __future__ import annotations
@@ -21,8 +22,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 KINDS = ("email", "ip", "card", "phone")
-#: Documents that the field learns from, and the longest stretch that it learns from.
-TRAINING_TEXTS, TRAINING_CHARS = 20_000, 200
+#: Documents whose stretches the field can learn from, how many different stretches it
+#: learns from at most, and the longest of them.
+TRAINING_TEXTS, TRAINING_STRETCHES, TRAINING_CHARS = 20_000, 1_000, 200
 #: Units (runs of letters and digits, or single other characters) of a segment.
 LONGEST = 40
 
@@ -208,8 +210,12 @@ def _example(text: str) -> tuple[Stretch, set[tuple[int, int, int]]] | None:
     return found, {s for s in found.segments if (s[2], found.start + found.edges[s[0]], found.start + found.edges[s[1]]) in fixed}
 
 
-def train_field(documents: DataFrame) -> SegmentField:
-    """Learn from the fixed forms in up to ``TRAINING_TEXTS`` documents, picked by a hash of their ids."""
+def train_field(documents: DataFrame, training_stretches: int = TRAINING_STRETCHES) -> SegmentField:
+    """Learn from the fixed forms in up to ``training_stretches`` different stretches.
+
+    They are picked by their hash from up to ``TRAINING_TEXTS`` documents, which are
+    picked by a hash of their ids.
+    """
     chosen = documents.select("doc_id").distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_TEXTS)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -219,7 +225,7 @@ def train_field(documents: DataFrame) -> SegmentField:
             yield pa.RecordBatch.from_arrays([pa.array(own, pa.string())], ["stretch"])
 
     found = documents.join(F.broadcast(chosen), "doc_id").select("text").mapInArrow(cut, "stretch string").distinct()
-    texts = sorted(r["stretch"] for r in found.orderBy(F.xxhash64("stretch")).limit(TRAINING_TEXTS // 20).collect())
+    texts = sorted(r["stretch"] for r in found.orderBy(F.xxhash64("stretch")).limit(training_stretches).collect())
     return SegmentField().fit([e for e in map(_example, texts) if e])
 
 
@@ -239,17 +245,17 @@ def find_spans(text: str, model: SegmentField) -> list[tuple[str, int, int, bool
 _SPANS = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64()), ("fixed", pa.bool_())]))
 
 
-def find_personal_data(documents: DataFrame) -> DataFrame:
+def find_personal_data(documents: DataFrame, training_stretches: int = TRAINING_STRETCHES) -> DataFrame:
     """The personal data in every document.
 
     ``documents`` has doc_id (whole numbers) and text. Returns ``doc_id``, ``text`` and
     ``spans``: an array of kind, start, end (code points, end exclusive) and ``fixed``,
     sorted by kind (email, ip, card, phone) and start. Added spans overlap no others.
     Null texts are empty; texts without findings have an empty array. Other columns
-    are ignored.
+    are ignored. The field learns from up to ``training_stretches`` stretches.
     """
     documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    weights = train_field(documents).weights
+    weights = train_field(documents, training_stretches).weights
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = SegmentField(weights)
@@ -260,13 +266,14 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return documents.mapInArrow(run, "doc_id bigint, text string, spans array<struct<kind string, start bigint, end bigint, fixed boolean>>")
 
 
-def redact(documents: DataFrame) -> DataFrame:
+def redact(documents: DataFrame, training_stretches: int = TRAINING_STRETCHES) -> DataFrame:
     """``documents`` with each piece of personal data in ``text`` replaced by its kind, like ``[email]``.
 
     All columns stay as they are but ``text``, and null texts stay null. Where fixed
-    forms of two kinds overlap, the first one names the whole.
+    forms of two kinds overlap, the first one names the whole. The field learns from up
+    to ``training_stretches`` stretches.
     """
-    weights = train_field(documents.select("doc_id", "text")).weights
+    weights = train_field(documents.select("doc_id", "text"), training_stretches).weights
     place = documents.columns.index("text")
 
     def clean(text: str | None, model: SegmentField) -> str | None:

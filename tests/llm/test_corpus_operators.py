@@ -128,6 +128,8 @@ def test_adjacent_card_numbers_are_all_found(spark):
     assert got == {10: [("card", 5, 21), ("card", 22, 38)], 11: [("card", 5, 21)]}
     clean = {r.doc_id: r.text for r in personal_data.redact(docs).where("doc_id >= 10").collect()}
     assert clean == {10: "from [card] [card] to", 11: "card [card] 2024 x"}
+    untrained = personal_data.find_personal_data(docs, training_stretches=0).where("doc_id >= 10")
+    assert [r.spans for r in untrained.collect()] == [[], []]
 
 
 @pytest.mark.parametrize("score,label,column", [
