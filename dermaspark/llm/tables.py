@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dermaspark.llm import bpe, decontamination, near_duplicates, personal_data, quality, sharding, sketches, toxicity, url_filter, warc
+from dermaspark.llm import bpe, byte_bpe, decontamination, divergence, near_duplicates, personal_data, quality, sharding, sketches, toxicity, url_filter, warc
 from dermaspark.llm.labelled import held_out
 from dermaspark.llm.storage import new_folder
 
@@ -61,6 +61,23 @@ def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
         _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"), _sha256(F.col("text")).alias("decoded_sha256"))
 
 
+def document_byte_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Number of byte-level tokens of each document, with digests of its ids and of what they decode to.
+
+    The ranks are those of ``byte_bpe_50k.tiktoken`` in the folder that TOKENIZER_DIR names.
+    """
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
+    tokens = byte_bpe.decode(byte_bpe.encode(_table(spark, folder, "documents"), ranks), ranks)
+    return tokens.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        _sha256(F.array_join(F.col("ids").cast("array<string>"), " ")).alias("ids_sha256"), F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source of ``documents`` are from the other sources of its language, and which words stand out."""
+    return divergence.audit_sources(_table(spark, folder, "documents"))
+
+
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Archive every page, read the archives back and tell which page holds each payload."""
     archives = new_folder(spark, "archives")
