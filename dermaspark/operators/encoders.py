@@ -15,8 +15,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from dermaspark.functions.hashing import dense_to_sparse
 from dermaspark.operators import retrieval
+from dermaspark.operators.dense import dense_pools
 
 DEFAULT_BATCH = 32
 
@@ -46,5 +46,4 @@ def recommend_with_encoder(requests: DataFrame, catalog: DataFrame, make_predict
     index = retrieval.index_of(catalog, pool, encode)
     texts = requests.select("query_text").where("query_text IS NOT NULL").distinct()
     vectors = texts.withColumn("embedding", encode(F.col("query_text")))
-    pools = retrieval.exact_pools(requests, index, pool, query_entries=dense_to_sparse(vectors, "query_text", "embedding"))
-    return retrieval.recommend_rows(requests, index, pool, top_k, pools=pools)
+    return retrieval.recommend_rows(requests, index, pool, top_k, pools=dense_pools(vectors, index, pool))

@@ -35,16 +35,20 @@ WITH ws AS (
            sign(word_valence) AS s
     FROM joined
     WINDOW w AS (PARTITION BY review_seq ORDER BY pos)
+), own AS (
+    SELECT *, word_valence + CASE WHEN upper(raw_tok) = raw_tok AND lower(raw_tok) <> raw_tok AND has_lower
+                                  THEN 0.733 * s ELSE 0 END AS v
+    FROM ctx WHERE word_valence IS NOT NULL
+), near1 AS (
+    SELECT * REPLACE ((v + sign(v) * b1) * CASE WHEN n1 THEN -0.74 ELSE 1 END AS v) FROM own
+), near2 AS (
+    SELECT * REPLACE ((v + sign(v) * b2 * 0.95) * CASE WHEN n2 THEN -0.74 ELSE 1 END AS v) FROM near1
+), near3 AS (
+    SELECT * REPLACE ((v + sign(v) * b3 * 0.9) * CASE WHEN n3 THEN -0.74 ELSE 1 END AS v) FROM near2
 ), contrib AS (
     SELECT review_seq,
-           ((((word_valence + CASE WHEN upper(raw_tok) = raw_tok AND lower(raw_tok) <> raw_tok AND has_lower
-                                   THEN 0.733 * s ELSE 0 END
-               + b1 * 1.0 * s) * CASE WHEN n1 THEN -0.74 ELSE 1 END
-               + b2 * 0.95 * s) * CASE WHEN n2 THEN -0.74 ELSE 1 END
-               + b3 * 0.9 * s) * CASE WHEN n3 THEN -0.74 ELSE 1 END)
-           * CASE WHEN but_at >= 0 AND pos < but_at THEN 0.5 WHEN but_at >= 0 AND pos > but_at THEN 1.5 ELSE 1 END
-           AS c
-    FROM ctx WHERE word_valence IS NOT NULL
+           v * CASE WHEN but_at >= 0 AND pos < but_at THEN 0.5 WHEN but_at >= 0 AND pos > but_at THEN 1.5 ELSE 1 END AS c
+    FROM near3
 ), sums AS (
     SELECT review_seq, sum(c) AS s FROM contrib GROUP BY review_seq
 ), scored AS (

@@ -4,8 +4,8 @@ Rules: a title is split on white space; each token is stripped of edge
 punctuation and lowercased for lookup. A ``word`` token starts at its valence,
 gains 0.733 in its sign when written in capitals inside a title that also has
 lower-case letters, then for each of the three preceding tokens (nearest first)
-gains ``booster amount x (1, 0.95, 0.9)`` in its sign or is multiplied by
--0.74 for a negation. With a ``but`` token, words before the first ``but``
+gains ``booster amount x (1, 0.95, 0.9)`` in the sign that it then has, or is
+multiplied by -0.74 for a negation: "really not good" is worse than "not good". With a ``but`` token, words before the first ``but``
 weigh 0.5 and words after it 1.5. The sum ``s``, when non-zero, gains 0.292 per
 ``!`` (at most four) and 0.18 per ``?`` for two or three of them (0.96 beyond)
 in its sign. The score is ``s / sqrt(s^2 + 15)`` rounded to 4 places.
@@ -45,6 +45,13 @@ def _count_char(text: Column, ch: str) -> Column:
     return F.length(text) - F.length(F.replace(text, F.lit(ch), F.lit("")))
 
 
+def punctuation_boost(text: Column) -> Column:
+    """What the exclamation and question marks of a text add to its sum."""
+    q = _count_char(text, "?")
+    return F.least(_count_char(text, "!"), F.lit(BANG_MAX)) * F.lit(BANG_BOOST) + (
+        F.when(q > 3, F.lit(QUESTION_MAX)).when(q > 1, q * F.lit(QUESTION_BOOST)).otherwise(0.0))
+
+
 def compound(s: Column) -> Column:
     """Squash a summed valence into -1..1 and round half away from zero to 4 places."""
     return F.round(s / F.sqrt(s * s + F.lit(ALPHA)), 4)
@@ -65,11 +72,10 @@ def score_texts(texts: DataFrame, text: str, lexicon: DataFrame, out: str = "sen
     joined = staged.join(lexicon_entries(lexicon), "token", "left")
 
     w = Window.partitionBy(text).orderBy("pos")
-    sign = F.signum(F.col("word_valence"))
     is_caps = (F.upper("raw") == F.col("raw")) & (F.lower("raw") != F.col("raw"))
-    v = F.col("word_valence") + F.when(is_caps & F.col("has_lower"), F.lit(CAPS_BOOST) * sign).otherwise(0.0)
+    v = F.col("word_valence") + F.when(is_caps & F.col("has_lower"), F.lit(CAPS_BOOST) * F.signum("word_valence")).otherwise(0.0)
     for d, scale in enumerate(DISTANCE_SCALE, start=1):
-        boost = F.coalesce(F.lag("booster", d).over(w), F.lit(0.0)) * F.lit(scale) * sign
+        boost = F.coalesce(F.lag("booster", d).over(w), F.lit(0.0)) * F.lit(scale) * F.signum(v)
         negate = F.when(F.coalesce(F.lag("negation", d).over(w), F.lit(False)), F.lit(NEGATION_FACTOR)).otherwise(1.0)
         v = (v + boost) * negate
     but_at = F.col("but_at")
@@ -81,11 +87,8 @@ def score_texts(texts: DataFrame, text: str, lexicon: DataFrame, out: str = "sen
     contributions = joined.select(text, F.when(F.col("word_valence").isNotNull(), v * weight).alias("c"))
     sums = contributions.groupBy(text).agg(F.coalesce(F.sum("c"), F.lit(0.0)).alias("s"))
 
-    bangs = F.least(_count_char(t, "!"), F.lit(BANG_MAX)) * F.lit(BANG_BOOST)
-    q = _count_char(t, "?")
-    questions = F.when(q > 3, F.lit(QUESTION_MAX)).when(q > 1, q * F.lit(QUESTION_BOOST)).otherwise(0.0)
     s = F.col("s")
-    boosted = F.when(s != 0, s + F.signum(s) * (bangs + questions)).otherwise(s)
+    boosted = F.when(s != 0, s + F.signum(s) * punctuation_boost(t)).otherwise(s)
     scored = distinct.join(sums, text, "left").select(text, compound(F.coalesce(boosted, F.lit(0.0))).alias(out))
     return scored
 

@@ -68,6 +68,17 @@ MODEL_ANSWERS = T.StructType([
     T.StructField("answered_at", T.TimestampType()),
 ])
 
+SCORER_LEXICON = T.StructType([
+    T.StructField("entry", T.StringType()),
+    T.StructField("kind", T.StringType()),
+    T.StructField("valence", T.DoubleType()),
+])
+
+ENCODER_PIECES = T.StructType([
+    T.StructField("piece", T.StringType()),
+    T.StructField("weights", T.ArrayType(T.FloatType())),
+])
+
 BY_NAME = {
     "products": PRODUCTS,
     "reviews": REVIEWS,
@@ -76,6 +87,8 @@ BY_NAME = {
     "requests": REQUESTS,
     "form_requests": FORM_REQUESTS,
     "model_answers": MODEL_ANSWERS,
+    "scorer_lexicon": SCORER_LEXICON,
+    "encoder_pieces": ENCODER_PIECES,
 }
 
 # Double columns whose NaN means "missing" and becomes NULL on ingest.

@@ -48,7 +48,7 @@ LEXICON = [("good", "word", 2.0), ("love", "word", 3.0), ("terrible", "word", -2
 @pytest.mark.parametrize("title,score", [
     ("terrible", -0.5423), ("not good", -0.357), ("arrived on monday", 0.0), ("good", 0.4588),
     ("very good", 0.5095), ("LOVE it!", 0.7206), ("good but greasy", -0.128), ("   ", 0.0),
-    ("good!!!!!!", 0.6331), ("good??", 0.5204), ("not very good", -0.4013),
+    ("good!!!!!!", 0.6331), ("good??", 0.5204), ("not very good", -0.4013), ("very not good", -0.4134),
 ])
 def test_title_scores(spark, title, score):
     lex = spark.createDataFrame(LEXICON, "token string, kind string, valence double")
