@@ -51,18 +51,13 @@ def _statistics(texts: pa.Array) -> Iterator[tuple[int, pa.StructArray]]:
         yield first, pa.StructArray.from_arrays([pa.array(v, pa.float64()) for v in values], STATISTICS)
 
 
-def with_statistics(documents: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of ``documents`` and ``STATISTICS`` of every whole text, as a struct ``_statistics``."""
-    own = documents.select(*keep, F.col("text").alias("_text"))
-    kind = StructType([*own.schema.fields[:-1], StructField("_statistics", StructType([StructField(n, DoubleType()) for n in STATISTICS]))])
+def _of_texts(texts: pa.Array) -> pa.Array:
+    return pa.concat_arrays([pa.array([], pa.struct([(n, pa.float64()) for n in STATISTICS])), *(found for _, found in _statistics(texts))])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, found in _statistics(batch[-1]):
-                part = batch.slice(first, len(found))
-                yield pa.RecordBatch.from_arrays([*part.columns[:-1], found], [*keep, "_statistics"])
 
-    return own.mapInArrow(run, kind)
+def statistics(text: Column) -> Column:
+    """``STATISTICS`` of every whole text, as a struct."""
+    return F.arrow_udf(_of_texts, StructType([StructField(n, DoubleType()) for n in STATISTICS]))(text)
 
 
 @dataclass(frozen=True)
@@ -71,11 +66,11 @@ class Rule:
 
     terms: tuple[tuple[str, bool, float], ...]
 
-    def column(self) -> Column:
-        """1.0 where all comparisons hold, else 0.0."""
+    def column(self, found: Column) -> Column:
+        """1.0 where all comparisons hold for the statistics ``found``, else 0.0."""
         out = F.lit(True)
         for name, above, value in self.terms:
-            own = F.col("_statistics")[name]
+            own = found[name]
             out = out & (own > value if above else own <= value)
         return out.cast("double")
 
@@ -99,41 +94,44 @@ class RuleEnsemble:
     intercept: float
     weights: dict[Rule, float]
 
-    def score(self) -> Column:
-        """A column expression over ``_statistics``, from 0 to 1."""
+    def score(self, found: Column) -> Column:
+        """A column expression over the statistics ``found``, from 0 to 1."""
         total = F.lit(self.intercept)
         for rule, weight in self.weights.items():
-            total = total + rule.column() * weight
+            total = total + rule.column(found) * weight
         return 1 / (1 + F.exp(-total))
 
 
 def fit_rules(examples: DataFrame) -> RuleEnsemble:
-    """Fit an ensemble on ``_statistics`` and ``label`` (0.0 or 1.0).
+    """Fit an ensemble on ``found`` (statistics) and ``label`` (0.0 or 1.0).
 
     With one label only, or none, there are no rules, and the score is that label or 0.5.
     """
     found = sorted(r["label"] for r in examples.select("label").distinct().collect())
     if len(found) < 2:
         return RuleEnsemble({0.0: -20.0, 1.0: 20.0}[found[0]] if found else 0.0, {})
-    vectors = examples.withColumn("features", array_to_vector(F.array(*(F.col("_statistics")[n] for n in STATISTICS))))
+    vectors = examples.withColumn("features", array_to_vector(F.array(*(F.col("found")[n] for n in STATISTICS))))
     forest = RandomForestClassifier(numTrees=TREES, maxDepth=DEPTH, seed=1).fit(vectors)
     rules = sorted(set().union(*(tree_rules(t.toDebugString, STATISTICS) for t in forest.trees)), key=lambda r: r.terms)
     if not rules:
         share = examples.agg(F.avg("label")).first()[0]
         return RuleEnsemble(float(np.log(share / (1 - share))), {})
-    fired = examples.select("label", array_to_vector(F.array(*(r.column() for r in rules))).alias("features"))
+    fired = examples.select("label", array_to_vector(F.array(*(r.column(F.col("found")) for r in rules))).alias("features"))
     fired = saved(fired, "rule-examples")
     lasso = LogisticRegression(elasticNetParam=1.0, regParam=PENALTY, standardization=False, maxIter=100).fit(fired)
     return RuleEnsemble(lasso.intercept, {r: float(w) for r, w in zip(rules, lasso.coefficients, strict=True) if w})
 
 
-def score_quality(documents: DataFrame, labels: DataFrame, keep: list[str]) -> DataFrame:
-    """The columns ``keep`` of every document and its quality ``_score`` (0 to 1, higher is better).
+def quality_score(documents: DataFrame, labels: DataFrame) -> Column:
+    """A column expression over ``text`` that scores quality, from 0 to 1, higher is better.
 
     ``documents`` has doc_id and text; ``labels`` has doc_id and quality (0 or 1).
-    Training takes a bounded sample of the labels, without held-out documents. Every
-    row gets a score, those with null or empty texts too. Scoring shuffles nothing.
+    Training takes a bounded sample of the labels, without held-out documents. The
+    expression fits any table with a ``text``, whatever other columns it has: only the
+    text is sent to Python, and nothing is shuffled. Null and empty texts get a score
+    like all others. With one label only, or none, the score is that label or 0.5.
     """
     labelled = documents.select("doc_id", "text").join(F.broadcast(training_labels(labels, "quality")), "doc_id")
-    rules = fit_rules(saved(with_statistics(labelled, ["label"]), "quality-examples"))
-    return with_statistics(documents, keep).withColumn("_score", rules.score()).drop("_statistics")
+    rules = fit_rules(saved(labelled.select("label", statistics(F.col("text")).alias("found")), "quality-examples"))
+    # Bound once to a variable, as many rules read the statistics.
+    return F.transform(F.array(statistics(F.col("text"))), rules.score)[0]

@@ -114,9 +114,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """The quality score of each document and whether it is good enough to keep."""
-    scores = quality.score_quality(_table(spark, folder, "documents"), _table(spark, folder, "labels"), ["doc_id"])
-    score = F.col("_score")
-    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), score.alias("score"), (score >= LEAST_QUALITY).cast("int").alias("predicted"))
+    documents = _table(spark, folder, "documents")
+    scores = documents.select("doc_id", quality.quality_score(documents, _table(spark, folder, "labels")).alias("score"))
+    return scores.select("doc_id", held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= LEAST_QUALITY).cast("int").alias("predicted"))
 
 
 def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:

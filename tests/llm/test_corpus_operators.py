@@ -133,7 +133,7 @@ def test_adjacent_card_numbers_are_all_found(spark):
 
 
 @pytest.mark.parametrize("score,label,column", [
-    (lambda d, n: quality.score_quality(d, n, ["doc_id"]), "quality", "_score"), (toxicity.score_toxicity, "toxic", "score")])
+    (lambda d, n: d.select("doc_id", quality.quality_score(d, n).alias("score")), "quality", "score"), (toxicity.score_toxicity, "toxic", "score")])
 def test_classifiers_on_held_out_documents(spark, data_dir, score, label, column):
     docs, labels = (spark.read.parquet(f"{data_dir}/sf0.01/{t}.parquet") for t in ("documents", "labels"))
     scored = score(docs, labels)
