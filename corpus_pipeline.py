@@ -27,17 +27,19 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
     An empty document is judged by its score like any other.
     """
-    scores = quality.score_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"), docs.columns)
-    return scores.where(F.col("_score") >= LEAST_QUALITY).drop("_score")
+    return docs.where(quality.quality_score(docs, spark.read.parquet(f"{folder}/labels.parquet")) >= LEAST_QUALITY)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Of each group of near duplicates keep the document with the smallest doc_id.
 
-    Rows that repeat its doc_id are the same document and stay as they are. Texts
-    without words are no duplicates of each other.
+    Of rows that repeat its doc_id one stays. Texts without words are no duplicates of
+    each other, and rows without a doc_id stay.
     """
-    return _without(docs, near_duplicates.group_near_duplicates(docs).where("doc_id <> component_id"))
+    groups = saved(near_duplicates.group_near_duplicates(docs), "near-duplicate-groups")
+    repeated = groups.where("doc_id = component_id").groupBy("doc_id").agg(F.count("*").alias("rows")).where("rows > 1")
+    once = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return _without(docs, groups.where("doc_id <> component_id").select("doc_id").union(repeated.select("doc_id"))).union(once)
 
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
