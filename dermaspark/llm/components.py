@@ -29,3 +29,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         labels = after.select("id", "component")
         if after.where("component < before").isEmpty():
             return labels
+
+
+def with_links(components: DataFrame, links: DataFrame) -> DataFrame:
+    """``components`` (id, component) after more ``links`` (a, b), which may bring new ids.
+
+    Only the components that the links join are worked on, not their members.
+    """
+    ends = links.select(F.col("a").alias("id")).union(links.select("b"))
+    known = components.union(ends.select("id", F.col("id").alias("component"))).groupBy("id").agg(F.min("component").alias("component"))
+    known = saved(known, "labels")
+    a, b = (known.select(F.col("id").alias(end), F.col("component").alias(f"{end}_component")) for end in ("a", "b"))
+    joined = links.join(a, "a").join(b, "b").select(F.col("a_component").alias("a"), F.col("b_component").alias("b"))
+    after = connected_components(joined).select(F.col("id").alias("component"), F.col("component").alias("further"))
+    return saved(known.join(after, "component", "left").select("id", F.coalesce("further", "component").alias("component")), "labels")

@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dermaspark.llm.components import connected_components
+from dermaspark.llm.components import connected_components, with_links
 from dermaspark.llm.storage import hash_filter, may_hold, saved
 from dermaspark.llm.words import NON_SPACE, mix, segments, shingle_sets, split_words
 
@@ -198,14 +198,13 @@ def group_near_duplicates(documents: DataFrame) -> DataFrame:
     sets = saved(_sets_of(documents, weight.select(F.col("node").alias("id"), F.xxhash64("node").alias("key"))), "shingles")
     groups = saved(groups.join(weight, "node").select("key", "node", "n_shingles", F.col("n_shingles").alias("rest"), "weight", F.lit(True).alias("central"), F.col("node").alias("component")), "groups")
 
-    links = _links(groups, _centers(groups, 1), sets)
-    components = connected_components(links)
+    components = connected_components(_links(groups, _centers(groups, 1), sets))
     rest = _open(_labelled(groups, components)).select("node", "n_shingles", "weight", "component").distinct()
     groups, centers = _open(_by_rare_shingles(rest, sets)), CENTERS
     while not groups.isEmpty():
         chosen = _centers(groups, centers)
-        links = links.union(_links(groups, chosen, sets))
-        components = connected_components(links)
+        links = _links(groups, chosen, sets)
+        components = components if links.isEmpty() else with_links(components, links)
         done = chosen.select("key", F.col("center_node").alias("node"))
         groups = _open(_labelled(groups.join(done, ["key", "node"], "left_anti"), components))
         centers *= 4
