@@ -171,6 +171,37 @@ def append_review_shard(inputs: Inputs, location: str, shard: int, category: str
     return spark.read.parquet(new_path)
 
 
+def apply_product_changes(inputs: Inputs, location: str, delivery: DataFrame, product_ids: DataFrame,
+                          category: str = DEFAULT_CATEGORY) -> DataFrame:
+    """Bring the published catalog at ``location`` up to date with changed product listings.
+
+    ``delivery`` holds the new rows of the products in ``product_ids`` (product_id) and
+    replaces all their older ones; a product without new rows is deleted. Only reviews
+    of these products are joined, scored and tagged again, the rows of all others are
+    reused. Norms are recomputed over all rows, because any product can move the global
+    range. The new version appears at once when it is complete; applying a delivery
+    again, or after a stopped run, gives the same rows.
+    """
+    spark = inputs.spark
+    found = storage.latest(spark, location)
+    if found is None:
+        raise FileNotFoundError(f"no catalog published at {location}")
+    path, meta = found
+    ids = product_ids.select("product_id").distinct()
+    products = delivery.join(ids, "product_id", "left_semi")
+    tags = ingredient_tags(products, parse_dictionary(inputs.dictionary_lines()))
+    reviews = inputs.reviews().where(F.col("shard").isin(meta["shards"])).join(ids, "product_id", "left_semi")
+    unnormed = [c for c in CATALOG_COLUMNS if c not in NORM_COLUMNS]
+    with storage.steps(spark, location) as save:
+        changed = save(scored_rows(reviews, products, tags, inputs.lexicon(), category, save))
+        changed = changed.join(concern_embeddings(tags).select("concerns", "embedding"), "concerns", "left")
+        kept = spark.read.parquet(path).join(ids, "product_id", "left_anti")
+        rows = kept.select(*unnormed).unionByName(changed.select(*unnormed))
+        normed = attach_norms(rows, save(product_scores(rows))).select(*CATALOG_COLUMNS)
+        new_path = storage.publish(spark, normed, location, {"kind": "catalog", "shards": meta["shards"]})
+    return spark.read.parquet(new_path)
+
+
 def saved_index(spark: SparkSession, catalog_location: str, pool: int = POOL_SIZE):
     """The retrieval index of the newest catalog version, built and published once.
 
