@@ -15,30 +15,34 @@ def _skin(col) -> F.Column:
     return F.coalesce(trim_ws(col), F.lit(""))
 
 
+def _shaped(rows: DataFrame, channel: str, concerns, ingredients, keep: tuple[str, ...]) -> DataFrame:
+    return rows.select(
+        F.lit(channel).alias("channel"),
+        "request_id",
+        _skin(F.col("skin_type")).alias("skin_type"),
+        normalize_terms(concerns).alias("concerns"),
+        normalize_terms(ingredients).alias("ingredients"),
+        *keep,
+    )
+
+
+def shape_api(requests: DataFrame, *keep: str) -> DataFrame:
+    """JSON requests row by row in the common shape, with the columns ``keep`` unchanged."""
+    return _shaped(requests, "api", F.col("concerns"), F.col("ingredients"), keep)
+
+
 def normalize_api(requests: DataFrame) -> DataFrame:
     """``(channel='api', request_id, skin_type, concerns, ingredients)``, one row per id.
 
     Rows repeating a request_id are re-delivered copies, so a plain distinct
     over the used columns removes them.
     """
-    return requests.select("request_id", "skin_type", "concerns", "ingredients").distinct().select(
-        F.lit("api").alias("channel"),
-        "request_id",
-        _skin(F.col("skin_type")).alias("skin_type"),
-        normalize_terms(F.col("concerns")).alias("concerns"),
-        normalize_terms(F.col("ingredients")).alias("ingredients"),
-    )
+    return shape_api(requests.select("request_id", "skin_type", "concerns", "ingredients").distinct())
 
 
-def normalize_form(forms: DataFrame) -> DataFrame:
-    """Form strings split on commas, then normalised like API arrays (ids are unique)."""
-    return forms.select(
-        F.lit("form").alias("channel"),
-        "request_id",
-        _skin(F.col("skin_type")).alias("skin_type"),
-        normalize_terms(F.split(F.col("concerns"), ",")).alias("concerns"),
-        normalize_terms(F.split(F.col("ingredients"), ",")).alias("ingredients"),
-    )
+def normalize_form(forms: DataFrame, *keep: str) -> DataFrame:
+    """Form strings split on commas, then normalised like API arrays (ids are unique); ``keep`` stays unchanged."""
+    return _shaped(forms, "form", F.split(F.col("concerns"), ","), F.split(F.col("ingredients"), ","), keep)
 
 
 def normalize_requests(requests: DataFrame, forms: DataFrame) -> DataFrame:

@@ -22,6 +22,7 @@ from dermaspark.operators.scores import (attach_norms, first_attributes, product
 from dermaspark.operators.scores import skin_type_leaders as leaders_by_skin_type
 from dermaspark.operators.sentiment import attach_sentiment
 from dermaspark.functions.hashing import dense_embedding
+from dermaspark.functions.text import trim_ws
 from dermaspark.plans import catalog as catalog_plan
 from dermaspark.sources import dictionary as dictionary_ops
 from dermaspark.sources import storage
@@ -448,6 +449,14 @@ def records_export(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema("request_id bigint, records string").json(path)
 
 
+def _ai_results(answers: DataFrame, requests: DataFrame) -> DataFrame:
+    """``(request_id, ai_result)``: the parsed model answer of each of ``requests`` that has one, as JSON text."""
+    parsed = answer_ops.parse_answers(answers.join(requests.select("request_id"), "request_id", "left_semi"))
+    # A failed answer keeps its original text in ``raw``.
+    failure = F.to_json(F.array(F.struct(F.col("error"), F.col("raw"))), {"ignoreNullFields": "false"})
+    return parsed.select("request_id", F.when(F.col("ok"), F.col("answer")).otherwise(failure).alias("ai_result"))
+
+
 RESPONSE_SCHEMA = (
     "request_id bigint, ai_result string, "
     "grounded_result array<struct<product_name:string,brand_name:string,concerns:array<string>,"
@@ -461,10 +470,7 @@ def recommend_api_response(spark: SparkSession, folder: str) -> DataFrame:
     """The whole API answer per JSON request, published as JSON lines."""
     i = Inputs(spark, folder)
     api = _api(spark, folder)
-    parsed = answer_ops.parse_answers(i.model_answers().join(api.select("request_id"), "request_id", "left_semi"))
-    # A failed answer keeps its original text in ``raw``.
-    failure = F.to_json(F.array(F.struct(F.col("error"), F.col("raw"))), {"ignoreNullFields": "false"})
-    ai = parsed.select("request_id", F.when(F.col("ok"), F.col("answer")).otherwise(failure).alias("ai_result"))
+    ai = _ai_results(i.model_answers(), api)
 
     grounded = _grouped(_recommend(spark, folder), ["request_id"], GROUNDED_FIELDS, "grounded_result")
 
@@ -515,3 +521,32 @@ def form_recommend(spark: SparkSession, folder: str) -> DataFrame:
                 F.lit(None).cast("array<string>").alias("ingredient_list"), F.lit(True).alias("no_match"))
     )
     return rows.unionByName(empty)
+
+
+FORM_FIELDS = ("product_name", "concerns", "ingredient_list")
+
+
+def form_response(spark: SparkSession, folder: str) -> DataFrame:
+    """What the form page shows for each form request: the error, or else prompt, model answer and top products.
+
+    The prompts of accepted requests are published as a table of their own, on which the
+    text model can be run. A rejected request has nothing but its error.
+    """
+    i = Inputs(spark, folder)
+    checked = request_ops.validate_forms(_forms(spark, folder))
+    accepted = checked.where("accepted")
+    prompts = generation.build_prompts(accepted, fewshot_examples(spark, folder)).select("request_id", "prompt")
+    prompts = spark.read.parquet(storage.publish(spark, prompts, _results(spark, i, "form_prompts")))
+    ranked = retrieval.recommend_rows(request_ops.ranking_requests(accepted), saved_index(spark, folder))
+    found = _grouped(ranked, ["request_id"], FORM_FIELDS, "found")
+
+    own = [F.coalesce(trim_ws(F.col(c)), F.lit("")).alias(c) for c in ("skin_type", "concerns", "ingredients")]
+    none = F.array().cast("array<struct<product_name:string,concerns:array<string>,ingredient_list:array<string>>>")
+    return (
+        checked.select("request_id", "accepted", "error")
+        .join(i.form_requests().select("request_id", *own), "request_id")
+        .join(prompts, "request_id", "left").join(_ai_results(i.model_answers(), accepted), "request_id", "left").join(found, "request_id", "left")
+        .select("request_id", "error", *[F.when(F.col("accepted"), F.col(c)).alias(c) for c in ("skin_type", "concerns", "ingredients")],
+                "prompt", "ai_result", F.when(F.col("accepted"), F.coalesce("found", none)).alias("rag_result"),
+                F.when(F.col("accepted") & F.col("found").isNull(), F.lit(NO_MATCH_MESSAGE)).alias("no_match_message"))
+    )
