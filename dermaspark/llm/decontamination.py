@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from dermaspark.llm.storage import hash_filter, may_hold, saved
@@ -110,6 +110,13 @@ def _run(equal: Column) -> Column:
     return F.aggregate(equal, F.lit(0), lambda n, same: F.when(same, n + 1).otherwise(0))
 
 
+def _covered(spans: DataFrame) -> DataFrame:
+    """``n_hit``, the different places that the spans (first, last) of each ``row`` cover."""
+    earlier = Window.partitionBy("row").orderBy("first", "last").rowsBetween(Window.unboundedPreceding, -1)
+    new = F.greatest("first", F.max("last").over(earlier) + 1)  # ``greatest`` skips nulls
+    return spans.select("row", F.greatest(F.col("last") - new + 1, F.lit(0)).alias("added")).groupBy("row").agg(F.sum("added").alias("n_hit"))
+
+
 def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW, gram: int = GRAM) -> DataFrame:
     """Words of ``documents`` (doc_id, text) that lie in passages of ``benchmark`` (item_id, text).
 
@@ -124,28 +131,35 @@ def find_passages(documents: DataFrame, benchmark: DataFrame, window: int = WIND
     """
     row = F.monotonically_increasing_id().alias("row")
     items = _marked(benchmark.select(row, F.col("item_id").alias("id"), "text"), window, gram, list(range(1, window)), None, 1)
+    # Short items are found by their hash alone.
+    context = F.when(F.col("mark.size") == 0, F.col("mark.around")).otherwise(F.array().cast("array<bigint>"))
+    place = ["mark.size", "mark.hash"]
     items = saved(
         items.select(F.col("id").cast("string").alias("item"), "n_words", F.explode("marks").alias("mark"))
-        .where("mark.size = 0 or mark.size = n_words")
-        .select("item", "mark.size", "mark.hash", F.col("mark.around").alias("item_around")).distinct(),
+        .where("mark.size = 0 or mark.size = n_words").select("item", *place, context.alias("item_around")).distinct(),
         "benchmark-marks")
     short = sorted(r["size"] for r in items.where("size > 0").select("size").distinct().collect())  # fewer than ``window``
     marked = saved(
         _marked(documents.select(row, F.col("doc_id").alias("id"), "text"), window, gram, short, hash_filter(items, "hash"), 0),
         "document-marks")
+
+    # Each different piece of text is compared once, in however many documents and items it stands.
+    marks = marked.select("row", F.explode("marks").alias("mark")).select("row", *place, "mark.at", context.alias("around"))
     reach = window - gram
     same = F.zip_with("around", "item_around", lambda a, b: a == b)
     left, right = _run(F.slice(same, 1, reach)), _run(F.reverse(F.slice(same, reach + gram + 1, reach)))
-    hits = (
-        marked.select("row", F.explode("marks").alias("mark")).select("row", "mark.*")
-        .join(items, ["size", "hash"])
-        .select("row", "item", "size", "at", left.alias("left"), right.alias("right"), F.forall(F.slice(same, reach + 1, gram), lambda x: x).alias("equal"))
-        .where(f"size > 0 or equal and left + right >= {reach}")
-        .select("row", "item", F.expr(f"if(size > 0, sequence(at, at + size - 1), sequence(at - left, at + {gram - 1} + right))").alias("words"))
-        .groupBy("row")
-        .agg(F.size(F.array_distinct(F.flatten(F.collect_list("words")))).cast("long").alias("n_hit"),
-             F.sort_array(F.collect_set("item")).alias("items"))
-    )
-    return marked.select("row", "id", "n_words").join(hits, "row", "left").select(
-        F.col("id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0).cast("long")).alias("n_hit"),
+    equal = F.forall(F.slice(same, reach + 1, gram), lambda x: x)
+    alike = saved(
+        marks.select("size", "hash", "around").distinct().join(items.select("size", "hash", "item_around").distinct(), ["size", "hash"])
+        .select("size", "hash", "around", "item_around", left.alias("left"), right.alias("right"), equal.alias("equal"))
+        .where(f"size > 0 or equal and left + right >= {reach}"),
+        "shared-passages")
+    texts = ["size", "hash", "around"]
+    widest = alike.groupBy(texts).agg(F.max("left").alias("left"), F.max("right").alias("right"))
+    length = F.when(F.col("size") > 0, F.col("size")).otherwise(gram)
+    spans = marks.join(widest, texts).select("row", (F.col("at") - F.col("left")).alias("first"), (F.col("at") + length - 1 + F.col("right")).alias("last"))
+    named = alike.join(items, ["size", "hash", "item_around"]).select(*texts, "item").distinct()
+    found = marks.select("row", *texts).distinct().join(named, texts).groupBy("row").agg(F.sort_array(F.collect_set("item")).alias("items"))
+    return marked.select("row", "id", "n_words").join(_covered(spans), "row", "left").join(found, "row", "left").select(
+        F.col("id").alias("doc_id"), "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("items", F.array().cast("array<string>")).alias("items"))

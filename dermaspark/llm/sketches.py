@@ -12,11 +12,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dermaspark.llm.storage import saved
+
 SHINGLE = 5
 #: Share of all hashes that a sketch keeps.
 FRACTION = 0.25
-#: Documents in one sorted block, and the most blocks.
-BLOCK_ROWS, MOST_BLOCKS = 5_000, 500
+#: Documents in one sorted block.
+BLOCK_ROWS = 5_000
+#: Ranges that the ids are first cut into, and the most blocks in each of them.
+RANGES = 500
 
 
 def sketch(text: Column, fraction: float = FRACTION, size: int = SHINGLE) -> Column:
@@ -57,7 +61,13 @@ def serialized(hashes: Column) -> Column:
     return F.array_join(F.transform(hashes, lambda h: F.lpad(F.hex(h), 16, "0")), "")
 
 
-def with_next(documents: DataFrame) -> DataFrame:
+def _cuts(parts: int) -> Column:
+    """Aggregate: sorted ids among ``key`` that cut the rows into about ``parts`` equal blocks, the largest id last."""
+    shares = F.percentile_approx("key", [i / parts for i in range(1, parts + 1)], 100 * RANGES)
+    return F.array_sort(F.array_distinct(F.array_append(shares, F.max("key"))))
+
+
+def with_next(documents: DataFrame, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """Each document with its sketch and with the text and sketch of the next one.
 
     ``documents`` has doc_id (whole numbers) and text. Documents follow each other by
@@ -65,19 +75,30 @@ def with_next(documents: DataFrame) -> DataFrame:
     follows the last. Returns ``doc_id``, ``text``, ``sketch``, ``next_text`` and
     ``next_sketch``; null texts are empty.
 
-    The rows are cut into blocks at ids that occur, and the rows of such an id also
-    go to the block that they follow. So one shuffle brings neighbours together.
+    The rows are cut into blocks of about ``block_rows`` at ids that occur, and the rows
+    of such an id also go to the block that they follow. So one shuffle brings neighbours
+    together. The ids are cut into ranges first and each range into blocks, so a row is
+    only compared with the cuts of its own range, and those of all ranges, at most
+    ``RANGES`` squared, can be broadcast.
     """
     least = -(2**63)
     rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.col("doc_id").cast("long"), F.lit(least)).alias("key"))
-    blocks = min(MOST_BLOCKS, rows.count() // BLOCK_ROWS + 1)
-    cuts = rows.agg(F.percentile_approx("key", [i / blocks for i in range(1, blocks + 1)], 100 * MOST_BLOCKS), F.max("key")).first()
-    cuts = sorted({*(cuts[0] or []), *([cuts[1]] if cuts[1] is not None else [])})
-    last = F.lit(len(cuts) and cuts[-1])
-    edges = F.array(*map(F.lit, cuts)).cast("array<bigint>")
-    block = F.size(F.filter(edges, lambda cut: cut < F.col("key")))
-    visits = F.when(F.array_contains(edges, F.col("key")), F.array(block, F.when(F.col("key") == last, 0).otherwise(block + 1))).otherwise(F.array(block))
-    dealt = rows.select("*", F.posexplode(visits).alias("visit", "block")).repartition("block")
+    blocks = rows.count() // block_rows + 1
+    ranges = rows.agg(_cuts(min(RANGES, blocks)).alias("cuts")).first()["cuts"] or []
+    ranges = [cut for cut in ranges if cut is not None]
+
+    def below(cuts: Column) -> Column:
+        return F.size(F.filter(cuts, lambda cut: cut < F.col("key")))
+
+    rows = rows.withColumn("range", below(F.array(*map(F.lit, ranges)).cast("array<bigint>")))
+    cuts = rows.groupBy("range").agg(_cuts(min(RANGES, -(-blocks // RANGES))).alias("cuts"))
+    earlier = Window.orderBy("range").rowsBetween(Window.unboundedPreceding, -1)  # over at most RANGES rows
+    cuts = saved(cuts.withColumn("before", F.coalesce(F.sum(F.size("cuts")).over(earlier), F.lit(0))), "id-cuts")
+
+    block = F.col("before") + below(F.col("cuts"))
+    last = F.lit(ranges[-1] if ranges else None)
+    visits = F.when(F.array_contains("cuts", F.col("key")), F.array(block, F.when(F.col("key") == last, 0).otherwise(block + 1))).otherwise(F.array(block))
+    dealt = rows.join(F.broadcast(cuts), "range").select("doc_id", "text", "key", F.posexplode(visits).alias("visit", "block")).repartition("block")
     order = Window.partitionBy("block").orderBy("visit", F.desc("key"), "text")
     return (
         dealt.withColumn("sketch", sketch(F.col("text")))

@@ -108,7 +108,44 @@ def test_sketches_estimate_containment(spark, texts):
     assert row.c == 1 and abs(row.l - 0.1) < 0.04
     ordered = sorted(texts, reverse=True)
     following = {i: ordered[(n + 1) % len(ordered)][1] or "" for n, (i, _) in enumerate(ordered)}
-    assert {r.doc_id: r.next_text for r in sketches.with_next(documents(spark, texts)).collect()} == following
+    for rows in (sketches.BLOCK_ROWS, 7, 1):
+        assert {r.doc_id: r.next_text for r in sketches.with_next(documents(spark, texts), rows).collect()} == following
+
+
+def test_ids_are_cut_into_ranges_and_blocks(spark, monkeypatch):
+    monkeypatch.setattr(sketches, "RANGES", 4)
+    ids = [*range(0, 60, 3), 7, 7, 7, None]
+    ordered = sorted(((-(2**63) if i is None else i, f"t{n}") for n, i in enumerate(ids)), key=lambda r: (-r[0], r[1]))
+    got = sketches.with_next(documents(spark, [(i, f"t{n}") for n, i in enumerate(ids)]), 2).collect()
+    assert {r.text: r.next_text for r in got} == {text: ordered[(n + 1) % len(ordered)][1] for n, (_, text) in enumerate(ordered)} and len(got) == len(ids)
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_passages_equal_a_search_at_every_word(spark, seed):
+    pick = random.Random(seed)
+    shared = [f"w{pick.randrange(30)}" for _ in range(60)]
+
+    def piece(most):
+        start = pick.randrange(60)
+        return shared[start:start + pick.randrange(most)]
+
+    items = [(i, " ".join(piece(25))) for i in range(25)] + [(25, "w1"), (26, "W1!"), (None, "w2 w3")]
+    docs = [(i, " ".join(w for _ in range(pick.randrange(6)) for w in [*piece(40), pick.choice("xyz")])) for i in range(40)]
+    want = []
+    for doc, text in docs:
+        words, hit, found = text.split(), set(), set()
+        for item, passage in items:
+            theirs = re.findall(r"[a-z0-9]+", passage.lower())
+            width = min(10, len(theirs))
+            windows = {tuple(theirs[k:k + width]) for k in range(len(theirs) - width + 1)} if theirs else set()
+            for k in range(len(words) - width + 1):
+                if tuple(words[k:k + width]) in windows:
+                    hit |= set(range(k, k + width))
+                    found |= {str(item)} - {"None"}
+        want.append((doc, len(words), len(hit), sorted(found)))
+    benchmark = spark.createDataFrame(items, "item_id bigint, text string")
+    got = decontamination.find_passages(documents(spark, docs), benchmark).collect()
+    assert sorted(map(tuple, got)) == want and any(r.n_hit for r in got)
 
 
 def test_personal_data_and_redaction(spark):
