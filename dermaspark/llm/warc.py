@@ -2,8 +2,8 @@
 
 Only headers are shuffled by payload digest: among records with equal payloads the
 one with the smallest id is the original response, and the others become revisit
-records that name it and carry no payload. Archives are gzip files of WARC 1.1
-records with fresh record headers.
+records that name it and carry no payload. Archives hold WARC 1.1 records with fresh
+headers, each compressed on its own, so that readers can start at any of them.
 """
 
 from __future__ import annotations
@@ -49,8 +49,19 @@ def find_revisits(headers: DataFrame) -> DataFrame:
     )
 
 
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Each ``record`` as a gzip member that lacks the zero byte at its end.
+
+    A member ends with the size of its content, whose last byte is zero below 16 MB. A
+    larger one is complete, and readers skip the zero byte that then follows as padding.
+    """
+    for batch in batches:
+        members = (gzip.compress(record.as_py(), 6, mtime=0) for record in batch["record"])
+        yield pa.RecordBatch.from_arrays([pa.array([m[:-1] if m[-1] == 0 else m for m in members], pa.binary())], ["member"])
+
+
 def write_archives(pages: DataFrame, folder: str) -> None:
-    """Write a record for every page (page_id, url, html) to gzip files in the new ``folder``.
+    """Write a record for every page (page_id, url, html) to archives in the new ``folder``.
 
     A null html is an empty payload and a null url is written as ``about:blank``.
     Rows that repeat both the id and the payload of another are all written in full.
@@ -81,11 +92,13 @@ def write_archives(pages: DataFrame, folder: str) -> None:
         ("Content-Length", (F.octet_length(http) + F.when(revisit, 0).otherwise(F.col("payload_bytes"))).cast("string")),
     ]
     header = F.concat_ws("", *(F.concat(F.lit(f"{name}: "), value, F.lit(_END)) for name, value in fields))
-    record = F.concat(F.lit(f"WARC/1.1{_END}"), header, F.lit(_END), http, F.when(revisit, "").otherwise(F.col("payload")))
-    (
+    record = F.concat(F.lit(f"WARC/1.1{_END}"), header, F.lit(_END), http, F.when(revisit, "").otherwise(F.col("payload")), F.lit(2 * _END))
+    records = (
         pages.repartition(files, "record_id").join(find_revisits(headers).repartition(files, "record_id"), "record_id", "left")
-        .select(record.alias("value")).write.option("compression", "gzip").option("lineSep", 2 * _END).text(folder)
+        .select(record.cast("binary").alias("record"))
     )
+    # The text writer puts the zero byte after each member and writes the rest as it is.
+    records.mapInArrow(_compress, "member binary").select(F.col("member").cast("string")).write.option("lineSep", "\0").text(folder)
 
 
 def _records(archive: bytes) -> Iterator[tuple[dict[bytes, bytes], bytes]]:
@@ -103,7 +116,7 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for content in batch["content"]:
             rows = []
-            for fields, payload in _records(gzip.decompress(content.as_buffer())):
+            for fields, payload in _records(gzip.GzipFile(fileobj=pa.BufferReader(content.as_buffer())).read()):
                 whole = fields[b"WARC-Type"] == b"response"
                 refers = fields.get(b"WARC-Refers-To")
                 rows.append((
@@ -124,7 +137,7 @@ def read_archives(spark: SparkSession, folder: str) -> DataFrame:
     Returns ``page_id``, ``record_type``, ``record_id``, ``original`` (the record id
     that a revisit names) and, for responses, the size, SHA-256 and text of the payload.
     """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.gz").load(folder).select("content")
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(folder).select("content")
     return files.mapInArrow(_parse, ", ".join(f"{n} {'bigint' if t == pa.int64() else 'string'}" for n, t in zip(_NAMES, _TYPES, strict=True)))
 
 

@@ -1,8 +1,10 @@
 """Corpus operators against plain restatements, on small rows made up for the tests."""
 
+import glob
 import os
 import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,6 +81,23 @@ def test_archives_hold_each_payload_once(spark):
     assert got == {1: ("response", None, 0), 2: ("response", None, size), 3: ("revisit", 2, size), 4: ("response", None, 5), 5: ("response", None, 5)}
 
 
+def test_each_record_is_a_gzip_member(spark):
+    pages = [(i, f"http://a/{i}", f"page {i} é") for i in range(40)] + [(40, "http://a/long", "x" * (17 << 20))]
+    folder = new_folder(spark, "archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id bigint, url string, html string"), folder)
+    members = []
+    for path in glob.glob(f"{folder}/part-*"):
+        with open(path, "rb") as file:
+            rest = file.read()
+        while rest := rest.lstrip(b"\0"):
+            member = zlib.decompressobj(31)
+            members.append(member.decompress(rest))
+            assert member.eof
+            rest = member.unused_data
+    assert len(members) == 41 and all(m.startswith(b"WARC/1.1\r\n") and m.endswith(b"\r\n\r\n") for m in members)
+    assert {r.page_id: r.payload for r in warc.read_archives(spark, folder).collect()} == {i: html for i, _, html in pages}
+
+
 def test_url_rules_and_model(spark):
     rules = {"org/": "allow", "example.org/es/": "block"}
     urls = ["https://A.Example.ORG/es/1?x", "http://example.org", "ftp://notorg/", "no scheme", None, "http://org/#a"]
