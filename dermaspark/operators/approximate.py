@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from dermaspark.functions.hashing import DEFAULT_DIM, dense_to_sparse, sparse_entries
 from dermaspark.operators.common import catalog_order_cols, materialize
-from dermaspark.operators.retrieval import POOL_SIZE, RetrievalIndex, candidate_rows, index_of, rank_pool
+from dermaspark.operators.retrieval import POOL_SIZE, RetrievalIndex, candidate_rows, computed, index_of, rank_pool
 
 DEFAULT_CLUSTERS = 32
 DEFAULT_PROBES = 6
@@ -48,7 +48,7 @@ def approx_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool:
                  n_clusters: int = DEFAULT_CLUSTERS, n_probe: int = DEFAULT_PROBES, dim: int = DEFAULT_DIM,
                  seed: int = DEFAULT_SEED) -> DataFrame:
     """Approximate top ``pool`` rows per distinct ``query_text``; same columns as exact pools."""
-    index = catalog if isinstance(catalog, RetrievalIndex) else index_of(catalog, pool)
+    index = catalog if isinstance(catalog, RetrievalIndex) else computed(index_of(catalog, pool))
     texts = materialize(queries.select("query_text").distinct())
     q_entries = sparse_entries(texts, "query_text", "query_text", dim)
     s_entries = dense_to_sparse(index.sets, "set_key", "embedding")
@@ -80,4 +80,5 @@ def approx_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool:
             F.col("dot") / (F.col("_query_text_norm") * F.col("_set_key_norm")), F.lit(0.0)).alias("sim"))
     )
     sized = scored.join(index.sets.select("set_key", "n_rows"), "set_key")
-    return rank_pool(candidate_rows(sized, index, pool), pool)
+    count = texts.count()
+    return rank_pool(candidate_rows(sized, index, pool, count), index, pool, count)

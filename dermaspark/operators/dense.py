@@ -1,57 +1,12 @@
-"""Exact pools by dense vectors whose cosines may be negative.
-
-Queries and concern sets are laid out in blocks, and each pair of blocks is scored by
-one matrix product. A block passes on only the sets that can still reach the pool, so
-what is merged per query stays small however many sets there are.
-"""
+"""Exact pools by dense vectors whose cosines may be negative."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from dermaspark.operators.blocks import scored_sets
 from dermaspark.operators.retrieval import POOL_SIZE, RetrievalIndex, candidate_rows, rank_pool
 
-#: Vectors in a block, about.
-BLOCK = 1000
-
-
-def _blocks(vectors: DataFrame, key: str, *extra: str) -> DataFrame:
-    """``vectors`` (key, embedding) in rows of about ``BLOCK`` of them."""
-    number = -(-vectors.count() // BLOCK)
-    columns = [F.collect_list(F.struct(key, *extra, "embedding")).alias("_all")]
-    rows = vectors.groupBy(F.pmod(F.xxhash64(key), F.lit(max(number, 1))).alias("_block")).agg(*columns)
-    return rows.select(*(F.col("_all")[c].alias(c) for c in (key, *extra)), F.flatten(F.col("_all")["embedding"]).alias(f"{key}_vectors"))
-
-
-def _matrix(values: pa.ListScalar, rows: int) -> np.ndarray:
-    """Vectors of length 1 from their flattened values; a null vector stays null."""
-    matrix = values.values.to_numpy(zero_copy_only=False).astype(np.float64).reshape(rows, -1)
-    size = np.linalg.norm(matrix, axis=1, keepdims=True)
-    return matrix / np.where(size > 0, size, 1)
-
-
-def _score(pool: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for i in range(batch.num_rows):
-                texts, sets, rows = (batch[c][i].values for c in ("query_text", "set_key", "n_rows"))
-                scores = _matrix(batch["query_text_vectors"][i], len(texts)) @ _matrix(batch["set_key_vectors"][i], len(sets)).T
-                order = np.argsort(-scores, axis=1)
-                own = rows.to_numpy()[order]
-                # The last set that may reach the pool, and all that are about as similar.
-                last = np.count_nonzero(np.cumsum(own, axis=1) - own < pool, axis=1) - 1
-                every = np.arange(len(texts))
-                query, kept = np.nonzero(scores >= scores[every, order[every, last]][:, None] - 1e-9)
-                yield pa.RecordBatch.from_arrays(
-                    [texts.take(pa.array(query)), sets.take(pa.array(kept)), pa.array(scores[query, kept]), rows.take(pa.array(kept))],
-                    ["query_text", "set_key", "sim", "n_rows"])
-    return run
-
 
 def dense_pools(queries: DataFrame, index: RetrievalIndex, pool: int = POOL_SIZE) -> DataFrame:
     """The ``pool`` catalog rows most similar to each query, as ``retrieval.exact_pools`` gives them.
@@ -59,6 +14,5 @@ def dense_pools(queries: DataFrame, index: RetrievalIndex, pool: int = POOL_SIZE
     ``queries`` has ``query_text``, each once, and ``embedding``; the index's sets have
     embeddings of the same length. Rows of every cosine count, negative ones too.
     """
-    pairs = _blocks(queries, "query_text").crossJoin(_blocks(index.sets, "set_key", "n_rows"))
-    scored = pairs.mapInArrow(_score(pool), "query_text string, set_key string, sim double, n_rows bigint")
-    return rank_pool(candidate_rows(scored, index, pool), pool)
+    texts = queries.count()
+    return rank_pool(candidate_rows(scored_sets(queries, texts, index.sets, pool), index, pool, texts), index, pool, texts)

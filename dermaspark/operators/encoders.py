@@ -43,7 +43,7 @@ def recommend_with_encoder(requests: DataFrame, catalog: DataFrame, make_predict
     change.
     """
     encode = text_encoder(make_predict_fn, batch_size)
-    index = retrieval.index_of(catalog, pool, encode)
+    index = retrieval.computed(retrieval.index_of(catalog, pool, encode))
     texts = requests.select("query_text").where("query_text IS NOT NULL").distinct()
     vectors = texts.withColumn("embedding", encode(F.col("query_text")))
     return retrieval.recommend_rows(requests, index, pool, top_k, pools=dense_pools(vectors, index, pool))

@@ -5,19 +5,20 @@ catalog embedding of a row depends only on its concern set, so:
 
 1. Catalog rows are grouped into concern sets; each set keeps only its first
    ``pool`` rows in catalog order (no other row of the set can enter a pool).
-2. Query and set vectors are joined on shared non-zero buckets (a sparse,
-   inverted-index join), giving the cosine of every (query, set) pair that is
-   not 0. Pairs sharing no bucket have cosine 0 and are never materialised.
-3. Per query, a set is kept only if strictly better sets hold fewer than
-   ``pool`` rows (ties all stay), and a kept set offers only its first
-   ``pool - rows in better sets`` rows to the final ranking.
+2. Queries are scored against sets in blocks. A set is kept only if its cosine
+   is not 0 and strictly better sets hold fewer than ``pool`` rows (ties all
+   stay), so the table of all pairs is never written.
+3. A kept set offers only its first ``pool - rows in better sets`` rows to the
+   final ranking. Rows are ranked by their place in the heads (set and rank in
+   it); names, ingredients and the like are attached to what is left.
 4. When the positive sets hold fewer than ``pool`` rows, the rest of the pool
    has cosine 0 and comes first in catalog order; those rows always lie within
    the first ``2 x pool`` catalog rows, a fixed-size table.
 
 The result equals scoring every row and sorting by (sim desc, catalog order).
 All work is per distinct query text and per concern set; requests join the
-finished pools by query text. The per-set tables of steps 1 and 4 form a
+finished pools by query text. The number of tasks grows with the texts, so that
+each ranks the candidates of about ``BLOCK`` texts. The per-set tables of steps 1 and 4 form a
 ``RetrievalIndex`` that is published once per catalog version, so ranking
 never rescans the catalog.
 """
@@ -25,13 +26,14 @@ never rescans the catalog.
 from __future__ import annotations
 
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dermaspark.functions.hashing import DEFAULT_DIM, dense_embedding, dense_to_sparse, sparse_entries
+from dermaspark.functions.hashing import DEFAULT_DIM, dense_embedding, sparse_entries
 from dermaspark.functions.text import contains_any, python_repr_list
+from dermaspark.operators.blocks import block_count, dense_vectors, scored_sets
 from dermaspark.operators.common import CATALOG_ORDER, catalog_order_cols, materialize
 
 POOL_SIZE = 100
@@ -42,11 +44,12 @@ WEIGHTS = (0.4, 0.3, 0.2, 0.1)
 ROW_FIELDS = ("review_seq", "product_id", "product_name", "brand_name", "price_usd", "skin_type",
               "ingredients", "concerns", "ingredient_list",
               "sentiment_score_norm", "rating_norm", "recommend_norm")
+SCORE_FIELDS = ROW_FIELDS[-3:]
 
 
 def with_set_key(catalog: DataFrame) -> DataFrame:
     """Add ``set_key``: the concern set rendered as text, the key of a catalog vector."""
-    return catalog.withColumn("set_key", python_repr_list(F.col("concerns")))
+    return catalog.withColumn("set_key", F.coalesce(python_repr_list(F.col("concerns")), F.lit("")))
 
 
 def set_vectors(catalog: DataFrame, encode: Callable[[Column], Column] = dense_embedding) -> DataFrame:
@@ -61,12 +64,21 @@ def set_vectors(catalog: DataFrame, encode: Callable[[Column], Column] = dense_e
 def set_heads(catalog: DataFrame, pool: int = POOL_SIZE) -> DataFrame:
     """The first ``pool`` rows of each concern set in catalog order.
 
-    The row_number filter is planned as a group limit applied before the shuffle,
-    so a set holding most of the catalog ships only ``pool`` rows per partition.
+    Review numbers alone tell which rows can be among them, so whole rows are sorted
+    only for these. The row_number filter is planned as a group limit applied before the
+    shuffle, so a set holding most of the catalog ships only ``pool`` rows per partition.
     """
+    rows = with_set_key(catalog).select("set_key", *ROW_FIELDS)
+    numbers = Window.partitionBy("set_key").orderBy("review_seq")
+    last = (
+        rows.select("set_key", "review_seq").withColumn("_n", F.row_number().over(numbers))
+        .where(F.col("_n") <= pool).groupBy("set_key").agg(F.max("review_seq").alias("_last"))
+    )
     w = Window.partitionBy("set_key").orderBy(*catalog_order_cols())
+    # One number per concern set.
     return (
-        with_set_key(catalog).select("set_key", *ROW_FIELDS)
+        rows.join(F.broadcast(last), "set_key")
+        .where(F.col("review_seq").isNull() | (F.col("review_seq") <= F.col("_last"))).drop("_last")
         .withColumn("set_rank", F.row_number().over(w)).where(F.col("set_rank") <= pool)
     )
 
@@ -97,22 +109,18 @@ def index_of(catalog: DataFrame, pool: int = POOL_SIZE,
     return RetrievalIndex(set_vectors(catalog, encode), set_heads(catalog, pool), first_rows, pool)
 
 
-def cosine_pairs(query_entries: DataFrame, set_entries: DataFrame) -> DataFrame:
-    """``(query_text, set_key, sim)`` for every pair with a positive dot product.
+def computed(index: RetrievalIndex) -> RetrievalIndex:
+    """The index with its tables computed once, so that a place in the heads always means the same row."""
+    return replace(index, **{name: materialize(table) for name, table in index.tables().items()})
+
+
+def cosine_pairs(query_entries: DataFrame, texts: int, sets: DataFrame, pool: int, dim: int = DEFAULT_DIM) -> DataFrame:
+    """``(query_text, set_key, sim, n_rows)`` for every pair with a positive cosine that can reach the pool.
 
-    Inputs are sparse ``(key, bucket, weight)`` tables; the cosine is computed
-    in double as dot / (|q| * |s|).
+    ``query_entries`` is a sparse ``(query_text, bucket, weight)`` table of about ``texts``
+    texts; the cosine is computed in double as dot / (|q| * |s|).
     """
-    qn = query_entries.groupBy("query_text").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("qn"))
-    sn = set_entries.groupBy("set_key").agg(F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("sn"))
-    q = query_entries.select("query_text", "bucket", F.col("weight").alias("wq"))
-    s = set_entries.select("set_key", "bucket", F.col("weight").alias("ws"))
-    dots = q.join(s, "bucket").groupBy("query_text", "set_key").agg(F.sum(F.col("wq") * F.col("ws")).alias("dot"))
-    return (
-        dots.where(F.col("dot") != 0)
-        .join(qn, "query_text").join(sn, "set_key")
-        .select("query_text", "set_key", (F.col("dot") / (F.col("qn") * F.col("sn"))).alias("sim"))
-    )
+    return scored_sets(dense_vectors(query_entries, dim), texts, sets, pool, above=0.0)
 
 
 def exact_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool: int = POOL_SIZE,
@@ -122,37 +130,38 @@ def exact_pools(queries: DataFrame, catalog: DataFrame | RetrievalIndex, pool: i
     ``catalog`` is the catalog or its retrieval index (built for a pool at
     least as large). ``query_entries`` gives sparse query vectors; by default
     the query text is encoded with the hashed encoder of ``dim`` buckets.
-    Returns ``(query_text, pool_rank, sim_score, *ROW_FIELDS)``.
+    Returns ``(query_text, pool_rank, sim_score, set_key, set_rank, *ROW_FIELDS)``.
     """
-    index = catalog if isinstance(catalog, RetrievalIndex) else index_of(catalog, pool)
+    index = catalog if isinstance(catalog, RetrievalIndex) else computed(index_of(catalog, pool))
     if index.pool < pool:
         raise ValueError(f"index built for pool {index.pool}, asked for {pool}")
     texts = queries.select("query_text").distinct()
+    count = texts.count()
     if query_entries is None:
-        query_entries = sparse_entries(texts, "query_text", "query_text", dim)
-    sets = index.sets
+        query_entries = sparse_entries(texts.repartition(block_count(count), "query_text"), "query_text", "query_text", dim)
     # Read by three branches below (kept sets, pool totals, zero-score fill):
-    # computed once, bounded by distinct queries x concern sets.
-    pairs = materialize(cosine_pairs(query_entries, dense_to_sparse(sets, "set_key", "embedding")))
+    # computed once, a few sets per query.
+    pairs = materialize(cosine_pairs(query_entries, count, index.sets, pool, dim))
+    positive = candidate_rows(pairs, index, pool, count)
 
-    sized = pairs.join(sets.select("set_key", "n_rows"), "set_key")
-    positive = candidate_rows(sized, index, pool)
-
-    totals = sized.groupBy("query_text").agg(F.sum("n_rows").alias("_positive_rows"))
+    totals = pairs.groupBy("query_text").agg(F.sum("n_rows").alias("_positive_rows"))
     needy = (
         texts.join(totals, "query_text", "left")
         .where(F.coalesce(F.col("_positive_rows"), F.lit(0)) < pool)
         .select("query_text")
     )
     # At most 2 x pool rows: a proven bound, safe to broadcast.
-    first_rows = index.first_rows.drop("set_rank").orderBy(*catalog_order_cols()).limit(2 * pool)
+    in_set = Window.partitionBy("set_key").orderBy(*catalog_order_cols())
+    first_rows = (index.first_rows.select("set_key", *CATALOG_ORDER).orderBy(*catalog_order_cols()).limit(2 * pool)
+                  .withColumn("set_rank", F.row_number().over(in_set)))
+    # A query short of rows has kept all its sets with a positive cosine.
     zero = (
         needy.crossJoin(F.broadcast(first_rows))
         .join(pairs.select("query_text", "set_key"), ["query_text", "set_key"], "left_anti")
         .withColumn("sim", F.lit(0.0))
     )
 
-    return rank_pool(positive.unionByName(zero), pool)
+    return rank_pool(positive.unionByName(zero), index, pool, count)
 
 
 def similarity_order() -> Column:
@@ -160,36 +169,45 @@ def similarity_order() -> Column:
     return F.round("sim", 12)
 
 
-def candidate_rows(sized: DataFrame, index: RetrievalIndex, pool: int) -> DataFrame:
+def candidate_rows(sized: DataFrame, index: RetrievalIndex, pool: int, texts: int) -> DataFrame:
     """Rows of scored sets that can still enter each query's pool.
 
-    ``sized`` holds ``(query_text, set_key, sim, n_rows)``. A set is kept only
+    ``sized`` holds ``(query_text, set_key, sim, n_rows)`` of about ``texts`` texts. A set is kept only
     if strictly better sets hold fewer than ``pool`` rows (tied sets all stay),
-    and it contributes only its first ``pool - rows in better sets`` rows.
+    and it contributes only its first ``pool - rows in better sets`` rows, of which
+    the result has the place in the heads and the catalog order.
     """
     by_sim = Window.partitionBy("query_text").orderBy(F.col("_order").desc()).rangeBetween(Window.unboundedPreceding, 0)
     ties = Window.partitionBy("query_text", "_order")
     kept = (
-        sized.withColumn("_order", similarity_order())
+        sized.repartition(block_count(texts), "query_text").withColumn("_order", similarity_order())
         .withColumn("_better", F.sum("n_rows").over(by_sim) - F.sum("n_rows").over(ties))
         .where(F.col("_better") < pool)
         .select("query_text", "set_key", "sim", "_better")
     )
     return (
-        kept.join(index.heads, "set_key")
+        kept.join(index.heads.select("set_key", "set_rank", *CATALOG_ORDER), "set_key")
         .where(F.col("set_rank") <= F.lit(pool) - F.col("_better"))
-        .drop("_better", "set_rank")
+        .drop("_better")
     )
 
 
-def rank_pool(cands: DataFrame, pool: int) -> DataFrame:
-    """Number candidates per query by (sim desc, catalog order) and keep ``pool``."""
+def with_row_fields(places: DataFrame, index: RetrievalIndex, *fields: str) -> DataFrame:
+    """``places`` (set_key, set_rank) with these fields of the catalog rows that stand there."""
+    return places.join(index.heads.select("set_key", "set_rank", *fields), ["set_key", "set_rank"])
+
+
+def rank_pool(cands: DataFrame, index: RetrievalIndex, pool: int, texts: int) -> DataFrame:
+    """Number candidates of about ``texts`` queries by (sim desc, catalog order) and keep ``pool`` per query."""
     w = Window.partitionBy("query_text").orderBy(similarity_order().desc(), *catalog_order_cols())
-    return (
-        cands.withColumn("pool_rank", F.row_number().over(w))
+    ranked = (
+        cands.repartition(block_count(texts), "query_text")
+        .withColumn("pool_rank", F.row_number().over(w))
         .where(F.col("pool_rank") <= pool)
-        .select("query_text", "pool_rank", F.col("sim").alias("sim_score"), *ROW_FIELDS)
+        .select("query_text", "pool_rank", F.col("sim").alias("sim_score"), "set_key", "set_rank")
     )
+    return with_row_fields(ranked, index, *ROW_FIELDS).select(
+        "query_text", "pool_rank", "sim_score", "set_key", "set_rank", *ROW_FIELDS)
 
 
 def total_score():
@@ -203,16 +221,19 @@ def filter_pool(pools: DataFrame, combos: DataFrame) -> DataFrame:
     """Pool rows of each (query_text, terms) combination with ingredient match flags.
 
     Adds ``matched`` (some term inside some token), ``any_match`` and
-    ``used_fallback`` (terms exist and nothing matched).
+    ``used_fallback`` (terms exist and nothing matched). Of the row's fields only
+    those that ranking reads stay; ``with_row_fields`` gives the others.
     """
-    x = combos.join(pools, "query_text")
     has_terms = F.size("terms") > 0
     matched = F.when(has_terms, contains_any(F.col("ingredient_list"), F.col("terms"))).otherwise(F.lit(True))
     w = Window.partitionBy("query_text", "terms_key")
+    flagged = combos.join(pools, "query_text").select(
+        "query_text", "terms_key", "pool_rank", "sim_score", "set_key", "set_rank", *SCORE_FIELDS,
+        has_terms.alias("_has_terms"), matched.alias("matched"))
     return (
-        x.withColumn("matched", matched)
+        flagged.repartition(block_count(combos.count()), "query_text", "terms_key")
         .withColumn("any_match", F.max("matched").over(w))
-        .withColumn("used_fallback", has_terms & ~F.col("any_match"))
+        .withColumn("used_fallback", F.col("_has_terms") & ~F.col("any_match")).drop("_has_terms")
     )
 
 
@@ -246,10 +267,13 @@ def recommend_rows(requests: DataFrame, catalog: DataFrame | RetrievalIndex, poo
     """
     reqs = requests.withColumn("terms_key", F.to_json("terms"))
     combos = materialize(combos_of(reqs))
+    index = catalog if isinstance(catalog, RetrievalIndex) else computed(index_of(catalog, pool))
     if pools is None:
-        pools = exact_pools(combos, catalog, pool)
+        pools = exact_pools(combos, index, pool)
     ranked = rerank(filter_pool(pools, combos), top_k, strict)
-    return reqs.select("request_id", "query_text", "terms_key").join(ranked.drop("terms"), ["query_text", "terms_key"])
+    fields = [c for c in ROW_FIELDS if c not in SCORE_FIELDS]
+    rows = with_row_fields(ranked, index, *fields).drop("set_key", "set_rank")
+    return reqs.select("request_id", "query_text", "terms_key").join(rows, ["query_text", "terms_key"])
 
 
 def request_pools(requests: DataFrame, catalog: DataFrame | RetrievalIndex, pool: int = POOL_SIZE) -> DataFrame:
