@@ -61,11 +61,9 @@ def score_texts(texts: DataFrame, text: str, lexicon: DataFrame, out: str = "sen
     """``(text, out)`` for each distinct non-blank text of ``texts[text]``."""
     t = F.col(text)
     distinct = texts.select(text).where(t.isNotNull()).distinct()
-    toks = split_ws(t)
     staged = distinct.select(
         text,
-        F.posexplode(toks).alias("pos", "raw"),
-        (F.array_position(F.transform(toks, lookup_token), "but") - 1).alias("but_at"),
+        F.posexplode(split_ws(t)).alias("pos", "raw"),
         (F.upper(t) != t).alias("has_lower"),
     ).withColumn("token", lookup_token(F.col("raw")))
 
@@ -78,10 +76,11 @@ def score_texts(texts: DataFrame, text: str, lexicon: DataFrame, out: str = "sen
         boost = F.coalesce(F.lag("booster", d).over(w), F.lit(0.0)) * F.lit(scale) * F.signum(v)
         negate = F.when(F.coalesce(F.lag("negation", d).over(w), F.lit(False)), F.lit(NEGATION_FACTOR)).otherwise(1.0)
         v = (v + boost) * negate
-    but_at = F.col("but_at")
+    # Null without a ``but``. Found among the tokens at hand: a look at the whole title would be repeated for each of them.
+    but_at = F.min(F.when(F.col("token") == "but", F.col("pos"))).over(Window.partitionBy(text))
     weight = (
-        F.when((but_at >= 0) & (F.col("pos") < but_at), F.lit(BUT_BEFORE))
-        .when((but_at >= 0) & (F.col("pos") > but_at), F.lit(BUT_AFTER))
+        F.when(F.col("pos") < but_at, F.lit(BUT_BEFORE))
+        .when(F.col("pos") > but_at, F.lit(BUT_AFTER))
         .otherwise(1.0)
     )
     contributions = joined.select(text, F.when(F.col("word_valence").isNotNull(), v * weight).alias("c"))

@@ -2,8 +2,8 @@
 
 Ingredient tokens and concern tags are computed once per distinct ingredient text
 (product-sized) and ride along the single review x product join; sentiment is
-scored once per distinct title. A build saves the title scores, the joined rows
-and the product scores one after another, so that every join reads saved tables
+scored once per distinct title. A build saves the tags, the title scores, the joined
+rows and the product scores one after another, so that every join reads saved tables
 and stands alone: adaptive execution then broadcasts its small side or splits a
 product or title that holds a large share of the reviews. Embeddings are attached
 last, by concern set.
@@ -75,7 +75,7 @@ def catalog_frame(reviews: DataFrame, products: DataFrame, dictionary_lines: Dat
     """
     if dictionary is None:
         dictionary = parse_dictionary(dictionary_lines)
-    tags = ingredient_tags(products, dictionary)
+    tags = save(ingredient_tags(products, dictionary))
     emb = concern_embeddings(tags, dim)
     scored = save(scored_rows(reviews, products, tags, lexicon, category, save))
     normed = attach_norms(scored, save(product_scores(scored)))

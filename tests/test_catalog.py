@@ -6,8 +6,11 @@ import bruteforce as bf
 from helpers import assert_same_rows
 
 from dermaspark.operators.scores import product_scores
+from dermaspark.operators.sentiment import score_texts
+from dermaspark.plans import catalog as catalog_plan
 from dermaspark.plans import jobs
 from dermaspark.sources.dictionary import dictionary_conflicts, dictionary_lint, parse_dictionary
+from dermaspark.sources.tables import Inputs
 
 FOLDERS = ["sf0.01", "odd"]
 
@@ -72,3 +75,27 @@ def test_drop_report_adds_up(spark, data_dir):
     rep = {r.stage: r.rows for r in jobs.catalog_drop_report(spark, f).collect()}
     assert set(rep) == {"no_product", "category", "incomplete", "kept"}
     assert rep["kept"] == len(bf.base_rows(f))
+
+
+def test_build_tags_ingredients_once(spark, data_dir):
+    """The tags are saved before two later steps read them."""
+    inputs = Inputs(spark, os.path.join(data_dir, "sf0.001"))
+    saved = []
+
+    def save(df):
+        saved.append(df.columns)
+        return df
+
+    catalog_plan.catalog_frame(inputs.reviews(), inputs.products(), inputs.dictionary_lines(), inputs.lexicon(), save=save)
+    assert saved.count(["ingredients", "ingredient_list", "concerns"]) == 1
+
+
+def test_title_is_not_scanned_again_for_each_word(spark):
+    """Made-up titles: words before the first ``but`` weigh half, those after it one and a half."""
+    titles = spark.createDataFrame([("good but good",), ("good but bad but good",), ("good good",)], "review_title string")
+    lexicon = spark.createDataFrame([("word", "good", 2.0), ("word", "bad", -2.0)], "kind string, token string, valence double")
+    scored = score_texts(titles, "review_title", lexicon)
+    assert {r.review_title: r.sentiment for r in scored.collect()} == {
+        t: round(s / (s * s + 15) ** 0.5, 4) for t, s in
+        (("good but good", 4.0), ("good but bad but good", 1.0), ("good good", 4.0))}
+    assert "array_position" not in scored._jdf.queryExecution().optimizedPlan().toString()
