@@ -8,8 +8,8 @@ missing-value markers become NULL. Review shards are read one file at a time
 and unioned by name in list order, so shards whose column order or column set
 differ still line up; each row keeps the number of the shard it came from.
 
-Because quoted fields may span lines, a CSV file cannot be split: convert the
-exports to Parquet once (``ingest``) and run every job on that.
+Because quoted fields may span lines, a CSV file is read twice to find its records
+(``csv_records``): convert the exports to Parquet once and run every job on that.
 """
 
 from __future__ import annotations
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from dermaspark.sources import schemas, storage
+from dermaspark.sources.csv_records import read_records
 
 # Field texts read as missing: pandas' default missing-value markers, so that
 # exports read here match how they read elsewhere. The empty string comes first.
@@ -28,9 +29,9 @@ NA_MARKERS = ("", "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-na
               "<NA>", "N/A", "NA", "NULL", "NaN", "None", "n/a", "nan", "null")
 
 
-def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
+def _typed(raw: DataFrame, schema: T.StructType, *extra: str) -> DataFrame:
     present = set(raw.columns)
-    cols = []
+    cols = list(extra)
     for field in schema.fields:
         if field.name in present:
             text = F.col(f"`{field.name}`")
@@ -43,12 +44,7 @@ def _typed(raw: DataFrame, schema: T.StructType) -> DataFrame:
 
 def read_export_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """One CSV export file (or folder) as a typed DataFrame of ``schema``."""
-    raw = (
-        spark.read.option("header", True).option("multiLine", True).option("escape", '"')
-        .option("quote", '"').option("inferSchema", False).option("mode", "PERMISSIVE")
-        .csv(path)
-    )
-    return _typed(raw, schema)
+    return _typed(read_records(spark, path), schema)
 
 
 def read_products_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -60,15 +56,13 @@ def read_review_shards(spark: SparkSession, paths: list[str]) -> DataFrame:
     """Union of review shard files in list order, with ``row_no``, the record's position in its file.
 
     ``shard`` is the 1-based position in ``paths`` and ``review_seq`` grows with shard
-    and position, unless the file carries its own. Each path must be a single file:
-    one task reads it from start to end, and the position is what the lower 33 bits of
-    Spark's row id count in a task. Save the result before anything joins on the numbers.
+    and position, unless the file carries its own. A path may also be a folder of files
+    that continue each other in the order of their names.
     """
     frames = []
     for i, p in enumerate(paths, start=1):
-        df = read_export_csv(spark, p, schemas.REVIEWS)
-        row_no = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1)) + 1
-        numbered = df.withColumn("shard", F.coalesce(F.col("shard"), F.lit(i))).withColumn("row_no", row_no)
+        df = _typed(read_records(spark, p), schemas.REVIEWS, "_record").withColumnRenamed("_record", "row_no")
+        numbered = df.withColumn("shard", F.coalesce(F.col("shard"), F.lit(i)))
         own = F.shiftleft(F.col("shard").cast("bigint"), 34) + F.col("row_no")
         frames.append(numbered.withColumn("review_seq", F.coalesce("review_seq", own)))
     return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), frames)
